@@ -7,6 +7,7 @@ Scoring is a projection with the model shipped to the executors.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Model
@@ -28,10 +29,19 @@ CANDIDATE_MODELS = ["logistic_regression", "random_forest", "naive_bayes"]
 
 
 def logistic_regression(
-    features_col: str = "features", label_col: str = "label", max_iter: int = 100, tol: float = 1e-6
+    features_col: str = "features",
+    label_col: str = "label",
+    max_iter: int = 100,
+    tol: float = 1e-6,
+    weight_col: str | None = None,
 ) -> LogisticRegression:
-    """Unpenalised logistic regression with an intercept, threshold 0.5."""
+    """Unpenalised logistic regression with an intercept, threshold 0.5.
+
+    A row weight of k gives the same objective as k copies of the row.
+    """
+    extra = {"weightCol": weight_col} if weight_col else {}
     return LogisticRegression(
+        **extra,
         featuresCol=features_col,
         labelCol=label_col,
         regParam=0.0,
@@ -56,9 +66,18 @@ def random_forest(
     )
 
 
-def naive_bayes(features_col: str = "features", label_col: str = "label", smoothing: float = 1.0) -> NaiveBayes:
-    """Multinomial naive Bayes; features must be non-negative."""
-    return NaiveBayes(featuresCol=features_col, labelCol=label_col, smoothing=smoothing, modelType="multinomial")
+def naive_bayes(
+    features_col: str = "features", label_col: str = "label", smoothing: float = 1.0, weight_col: str | None = None
+) -> NaiveBayes:
+    """Multinomial naive Bayes; features must be non-negative.
+
+    A row weight of k adds to the class counts and feature sums exactly as k
+    copies of the row would.
+    """
+    extra = {"weightCol": weight_col} if weight_col else {}
+    return NaiveBayes(
+        **extra, featuresCol=features_col, labelCol=label_col, smoothing=smoothing, modelType="multinomial"
+    )
 
 
 def decision_tree(
@@ -67,14 +86,26 @@ def decision_tree(
     return DecisionTreeClassifier(featuresCol=features_col, labelCol=label_col, maxDepth=max_depth, seed=seed)
 
 
-def candidate(name: str, features_col: str = "features", label_col: str = "label", seed: int = DEFAULT_SEED):
-    """The estimator behind a candidate name."""
+# Candidates whose fit treats a row weight of k exactly as k copies of the row.
+WEIGHT_EXACT = {"logistic_regression", "naive_bayes"}
+
+
+def candidate(
+    name: str,
+    features_col: str = "features",
+    label_col: str = "label",
+    seed: int = DEFAULT_SEED,
+    weight_col: str | None = None,
+):
+    """The estimator behind a candidate name; `weight_col` only for weight-exact ones."""
+    if weight_col and name not in WEIGHT_EXACT:
+        raise ValueError(f"{name} does not treat weights as copies")
     if name == "logistic_regression":
-        return logistic_regression(features_col, label_col)
+        return logistic_regression(features_col, label_col, weight_col=weight_col)
     if name == "random_forest":
         return random_forest(features_col, label_col, seed=seed)
     if name == "naive_bayes":
-        return naive_bayes(features_col, label_col)
+        return naive_bayes(features_col, label_col, weight_col=weight_col)
     if name == "decision_tree":
         return decision_tree(features_col, label_col, seed=seed)
     raise ValueError(f"unknown model {name!r}")
@@ -113,8 +144,6 @@ def naive_bayes_terms(model, names: Sequence[str], class_names: Sequence) -> lis
     MLlib stores log-probabilities; priors are (n_c + s) / (n + k s) and thetas
     (sum of f in c + s) / (sum of all features in c + F s) for smoothing s.
     """
-    import math
-
     pi = model.pi.toArray().tolist()
     theta = model.theta.toArray().tolist()
     rows = []

@@ -102,6 +102,13 @@ def oversample(df: DataFrame, label: str, balance: ClassBalance) -> DataFrame:
     return replicate_rows(df, k)
 
 
+def rebalance_weight(label: str, balance: ClassBalance) -> Column:
+    """Row weight equivalent to `oversample`: the replication factor as a double."""
+    if balance.minority is None:
+        return F.lit(1.0)
+    return F.when(F.col(label) == F.lit(balance.minority), F.lit(float(balance.ratio or 1))).otherwise(F.lit(1.0))
+
+
 def rebalance(
     df: DataFrame, label: str, positive: str = "Yes", negative: str = "No"
 ) -> tuple[DataFrame, ClassBalance]:

@@ -207,7 +207,7 @@ def cohort_model_table(raw: DataFrame, feature_names: list[str], train_percent:
         F.col(COHORT_LABEL).cast("double").alias("label"),
         *feature_names,
     )
-    usable = balanced_for_training(usable)
+    usable = balanced_for_training(usable, COHORT_KEY)
     scaler = features.fit_minmax(usable, feature_names)
     table = features.scale_features(usable, scaler).select(COHORT_KEY, "is_train", "label", "features")
     return CohortModelTable(table.persist(), scaler, list(feature_names))

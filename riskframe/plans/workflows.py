@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from riskframe.functions.split import train_flag
-from riskframe.operators import clean, features, metrics, models, profile
+from riskframe.operators import clean, features, metrics, models, profile, sampling
 from riskframe.operators.training import balanced_for_training
 from riskframe.plans.cohort import COEFFICIENT_SCHEMA, cohort_model_table
 from riskframe.plans.survey import NEGATIVE, POSITIVE, complete_responses, fit_survey_encoding, survey_training
@@ -103,7 +103,7 @@ def numeric_session_workflow(spark: SparkSession, sf_dir: str, out_dir: str | No
 
 @dataclass
 class MixedModels:
-    """Rebalanced training features, test features and fitted candidates."""
+    """Weighted training features, test features and fitted candidates."""
 
     encoding: features.CategoryEncoding
     train: DataFrame
@@ -126,19 +126,29 @@ def fit_mixed(
 
     The preparation is fitted on rebalanced training rows; test rows holding a
     category unseen in training are left out by the indexers.  Labels are
-    coded 'Yes' 1.0, 'No' 0.0.
+    coded 'Yes' 1.0, 'No' 0.0.  Logistic regression and naive Bayes train on
+    the training rows once each, weighted by the replication factor, which
+    gives them exactly the fit of the replicated rows without the extra rows;
+    the forest, whose bootstrap would treat a weight differently from copies,
+    trains on the replicated rows themselves.
     """
     t = survey_training(raw, train_percent)
     enc = fit_survey_encoding(t.rebalanced)
     label = features.binary_label(SURVEY_LABEL, POSITIVE, NEGATIVE).alias("label")
-    train = balanced_for_training(enc.transform(t.rebalanced).select(SURVEY_KEY, label, enc.features_col)).persist()
-    test = enc.transform(t.test).select(SURVEY_KEY, label, enc.features_col).persist()
+    weight = sampling.rebalance_weight(SURVEY_LABEL, t.balance).alias("weight")
+    train = enc.transform(t.train).select(SURVEY_KEY, label, enc.features_col, weight)
+    train = balanced_for_training(train, SURVEY_KEY).persist()
+    test = enc.transform(t.test).select(SURVEY_KEY, label, enc.features_col)
+    test = balanced_for_training(test, SURVEY_KEY).persist()
+    replicated = sampling.replicate_rows(train, F.col("weight").cast("int")).select("label", enc.features_col)
     fitted = {}
     for name in candidates or models.CANDIDATE_MODELS:
-        est = models.candidate(name)
         if name == "logistic_regression":
-            est = models.logistic_regression(max_iter=lr_max_iter, tol=lr_tol)
-        fitted[name] = est.fit(train)
+            fitted[name] = models.logistic_regression(max_iter=lr_max_iter, tol=lr_tol, weight_col="weight").fit(train)
+        elif name in models.WEIGHT_EXACT:
+            fitted[name] = models.candidate(name, weight_col="weight").fit(train)
+        else:
+            fitted[name] = models.candidate(name).fit(replicated)
     return MixedModels(enc, train, test, fitted)
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from riskframe.plans import cohort, reports, rules, streams, survey, workflows
 from riskframe.plans.sql import reference_sql
+from tests.conftest import data_root
 from tests.helpers import duckdb_result, normalize_rows, same_bag
 
 MODULES = [cohort, survey, rules, workflows, streams, reports]
@@ -19,11 +20,13 @@ def job(name):
     raise LookupError(name)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(reference_sql()))
-def test_matches_reference_sql(spark, sf01, name):
-    df = job(name)(spark, sf01)
+def test_matches_reference_sql(spark, name, folder):
+    path = f"{data_root()}/{folder}"
+    df = job(name)(spark, path)
     got = [tuple(r) for r in df.collect()]
-    cols, expected = duckdb_result(sf01, reference_sql()[name])
+    cols, expected = duckdb_result(path, reference_sql()[name])
     assert df.columns == cols
     if name in ORDERED:
         assert normalize_rows(got) == normalize_rows(expected)
