@@ -37,6 +37,7 @@ from riskframe.sources import (
     COHORT_TEXT_COLUMNS,
     COHORT_UNUSED_COLUMNS,
     read_cohort_exams,
+    read_csv,
     run_folder,
     write_and_read,
 )
@@ -303,3 +304,39 @@ def cohort_significant_columns(spark: SparkSession, sf_dir: str, alpha: float =
     )
     rows = models.significance(balanced_for_training(assembled), "features", "label", COHORT_ALL_FEATURES, alpha)
     return spark.createDataFrame(rows, SIGNIFICANCE_SCHEMA)
+
+
+def cohort_numeric_by_class(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Summary statistics of every cleaned feature, separately per ten-year outcome."""
+    cleaned = cleaned_exams(read_cohort_exams(spark, sf_dir))
+    return profile.numeric_by_class(cleaned, COHORT_LABEL, COHORT_ALL_FEATURES, [0, 1])
+
+
+CSV_TYPES_SCHEMA = StructType(
+    [
+        StructField("position", IntegerType(), False),
+        StructField("column_name", StringType(), False),
+        StructField("inferred", StringType(), False),
+        StructField("inferred_na_null", StringType(), False),
+    ]
+)
+
+
+def cohort_csv_inferred_types(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Types Spark infers when the exams arrive as a headed CSV file.
+
+    The exams are exported as CSV, the extract's original format, and read
+    back twice with type inference: once as they are, and once with 'NA'
+    read as null.  Text columns holding 'NA' or other tokens infer as string,
+    which is why the cleaning step must read numbers from text.
+    """
+    out = run_folder(spark, "cohort_csv", out_dir)
+    path = f"{out}/cohort_exams_csv"
+    read_cohort_exams(spark, sf_dir).write.option("header", True).csv(path)
+    plain = read_csv(spark, path)
+    na_null = read_csv(spark, path, null_value="NA")
+    rows = [
+        (i, f.name, f.dataType.simpleString(), g.dataType.simpleString())
+        for i, (f, g) in enumerate(zip(plain.schema.fields, na_null.schema.fields), start=1)
+    ]
+    return spark.createDataFrame(rows, CSV_TYPES_SCHEMA)

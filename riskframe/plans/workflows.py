@@ -282,3 +282,29 @@ def survey_batch_score(spark: SparkSession, sf_dir: str, out_dir: str | None = N
         return write_and_read(spark, scored, f"{out}/survey_scored")
     finally:
         m.release()
+
+
+def survey_model_metrics_by_state(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The mixed workflow's logistic regression, evaluated per survey area.
+
+    Shows whether the model finds positives equally well everywhere.  Scores
+    are aggregated per area with partial aggregation, so the hot area costs
+    no more than the others; test rows keep their area through the split.
+    """
+    raw = read_survey_responses(spark, sf_dir)
+    m = fit_mixed(raw, ["logistic_regression"])
+    try:
+        test = complete_responses(raw).where(~train_flag(SURVEY_KEY)).select(
+            SURVEY_KEY, "state_code", *m.encoding.categorical, *m.encoding.numeric, SURVEY_LABEL
+        )
+        prepared = m.encoding.transform(test).withColumn(
+            "label", features.binary_label(SURVEY_LABEL, POSITIVE, NEGATIVE)
+        )
+        scored = models.score(m.fitted["logistic_regression"], prepared, ["state_code", "label"])
+        counts = metrics.confusion_counts(scored, "label", "prediction", ["state_code"])
+        table = metrics.with_rates(counts).select(
+            "state_code", "tn", "fp", "fn", "tp", "accuracy", "sensitivity", "auc_hard"
+        )
+        return _materialize(spark, table)
+    finally:
+        m.release()
