@@ -32,6 +32,11 @@ def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*columns)
 
 
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename columns in one projection, e.g. to the `features` and `label` an estimator expects."""
+    return df.withColumnsRenamed(mapping)
+
+
 def sentinel_to_null(df: DataFrame, sentinel: str = "NA", subset: Sequence[str] | None = None) -> DataFrame:
     """Exact, case-sensitive `sentinel` becomes null in string columns."""
     names = list(subset) if subset is not None else string_columns(df)

@@ -71,6 +71,14 @@ def class_balance(df: DataFrame, label: str, positive: str = "Yes", negative: st
     return ClassBalance(negative, positive, int(row["n_neg"]), int(row["n_pos"]))
 
 
+def union_all(*frames: DataFrame) -> DataFrame:
+    """Stack tables with the same columns, matched by name, keeping duplicates."""
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
 def replicate_rows(df: DataFrame, times: Column | int) -> DataFrame:
     """Emit each row `times` times (a column or a constant); 0 or less drops it.
 

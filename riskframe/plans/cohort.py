@@ -302,7 +302,12 @@ def cohort_significant_columns(spark: SparkSession, sf_dir: str, alpha: float =
     assembled = features.VectorAssembler(inputCols=COHORT_ALL_FEATURES, outputCol="features").transform(
         cleaned.select(F.col(COHORT_LABEL).cast("double").alias("label"), *COHORT_ALL_FEATURES)
     )
-    rows = models.significance(balanced_for_training(assembled), "features", "label", COHORT_ALL_FEATURES, alpha)
+    # Each IRLS iteration is a pass over the rows, so they are read and parsed once.
+    prepared = balanced_for_training(assembled).persist()
+    try:
+        rows = models.significance(prepared, "features", "label", COHORT_ALL_FEATURES, alpha)
+    finally:
+        prepared.unpersist()
     return spark.createDataFrame(rows, SIGNIFICANCE_SCHEMA)
 
 

@@ -18,7 +18,6 @@ metrics table is written and returned.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
@@ -49,10 +48,6 @@ def _split_name() -> F.Column:
     return F.when(F.col("is_train"), F.lit("train")).otherwise(F.lit("test"))
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 # ------------------------------------------------------------------ numeric
 
 
@@ -70,7 +65,7 @@ def compare_on_cohort(
                 models.score(fitted, prepared.table, ["is_train", "label"], name).withColumn("model_order", F.lit(order))
             )
         acc = metrics.accuracy_table(
-            _union(scored).withColumn("split", _split_name()), "label", "prediction", ["model", "model_order", "split"]
+            sampling.union_all(*scored).withColumn("split", _split_name()), "label", "prediction", ["model", "model_order", "split"]
         )
         best = metrics.mark_best(acc, "split", "accuracy", "model_order")
         table = best.select("model", "split", "rows", "correct", "accuracy", "is_best")
@@ -157,7 +152,7 @@ def _scored_test(m: MixedModels) -> DataFrame:
         models.score(model, m.test, ["label"], name).withColumn("model_order", F.lit(order))
         for order, (name, model) in enumerate(m.fitted.items())
     ]
-    return _union(frames)
+    return sampling.union_all(*frames)
 
 
 def _test_metrics(m: MixedModels) -> DataFrame:

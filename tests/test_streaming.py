@@ -116,3 +116,31 @@ def test_missing_counts_restart(spark, deliveries, scratch):
         n_null = all_rows.where(F.col(name).isNull()).count()
         assert got[name][0] == n_null
     assert got["BMI"][1] == all_rows.where(F.isnan("BMI")).count()
+
+
+def test_stream_jobs_equal_batch_jobs(spark, sf01):
+    from riskframe.plans import streams
+
+    def bag(df):
+        return [tuple(r) for r in df.collect()]
+
+    ok, why = same_bag(bag(streams.survey_stream_class_counts(spark, sf01)), bag(survey.survey_class_counts(spark, sf01)))
+    assert ok, why
+    ok, why = same_bag(bag(streams.survey_stream_ingest(spark, sf01)), bag(survey.survey_ingest(spark, sf01)))
+    assert ok, why
+    deduped = streams.survey_stream_dedup(spark, sf01)
+    ok, why = same_bag(bag(deduped), bag(survey.survey_dedup_responses(spark, sf01)))
+    assert ok, why
+    batch_missing = survey.survey_missing_counts(spark, sf01).select("column_name", "n_null", "n_nan")
+    ok, why = same_bag(bag(streams.survey_stream_missing_counts(spark, sf01)), bag(batch_missing))
+    assert ok, why
+
+
+def test_stream_score_matches_batch_score(spark, sf01):
+    from riskframe.plans import streams, workflows
+
+    streamed = {r.response_id: r.p_yes for r in streams.survey_stream_score(spark, sf01).collect()}
+    batch = {r.response_id: r.p_yes for r in workflows.survey_batch_score(spark, sf01).collect()}
+    assert set(streamed) == set(batch)
+    for k in list(batch)[:500]:
+        assert streamed[k] == pytest.approx(batch[k], rel=1e-9)
