@@ -156,3 +156,24 @@ def test_significant_columns_match_wald(spark, sf01):
         pval = math.erfc(abs(beta[i] / se[i]) / math.sqrt(2))
         if not 0.04 <= pval <= 0.06:
             assert got[name].keep == (pval < 0.05)
+
+
+def test_metrics_equal_mllib_evaluators(spark, sf01):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
+
+    from riskframe.operators import metrics, models
+
+    m = workflows.fit_mixed(read_survey_responses(spark, sf01), ["naive_bayes"])
+    try:
+        scored = models.score(m.fitted["naive_bayes"], m.test, ["label"]).persist()
+        counts = metrics.with_rates(metrics.confusion_counts(scored, "label", "prediction")).first()
+        auc = metrics.rank_auc(scored, "p_positive", "label").first().auc_score
+        accuracy = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(scored)
+        hard = BinaryClassificationEvaluator(rawPredictionCol="prediction", numBins=0).evaluate(scored)
+        soft = BinaryClassificationEvaluator(rawPredictionCol="p_positive", numBins=0).evaluate(scored)
+        scored.unpersist()
+    finally:
+        m.release()
+    assert counts.accuracy == pytest.approx(accuracy, rel=1e-12)
+    assert counts.auc_hard == pytest.approx(hard, rel=1e-9)
+    assert auc == pytest.approx(soft, rel=1e-9)
