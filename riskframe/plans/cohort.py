@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -193,12 +194,14 @@ class CohortModelTable:
         self.table.unpersist()
 
 
-def cohort_model_table(raw: DataFrame, feature_names: list[str], train_percent: int = 75) -> CohortModelTable:
+def cohort_model_table(
+    raw: DataFrame, feature_names: list[str], train_percent: int = 75, persist: bool = True
+) -> CohortModelTable:
     """Usable rows with is_train, label (double) and min-max scaled features.
 
     The scaler is fitted on all usable rows, both splits, as the numeric
-    workflow does.  The table is balanced over the cluster and persisted
-    because every model reads it several times.
+    workflow does.  For training, the table is balanced over the cluster and
+    persisted, because every model reads it several times.
     """
     text_needed = [c for c in COHORT_TEXT_COLUMNS if c in feature_names]
     typed = clean.cast_strings(raw, text_needed, target="int")
@@ -211,17 +214,15 @@ def cohort_model_table(raw: DataFrame, feature_names: list[str], train_percent:
     usable = balanced_for_training(usable, COHORT_KEY)
     scaler = features.fit_minmax(usable, feature_names)
     table = features.scale_features(usable, scaler).select(COHORT_KEY, "is_train", "label", "features")
-    return CohortModelTable(table.persist(), scaler, list(feature_names))
+    return CohortModelTable(table.persist() if persist else table, scaler, list(feature_names))
 
 
 def cohort_scaled_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The numeric workflow's model table: scaled six-feature vectors and labels."""
-    prepared = cohort_model_table(read_cohort_exams(spark, sf_dir), COHORT_FEATURES)
-    out = prepared.table.select(
+    prepared = cohort_model_table(read_cohort_exams(spark, sf_dir), COHORT_FEATURES, persist=False)
+    return prepared.table.select(
         COHORT_KEY, features.features_as_array("features"), F.col("label").cast("int").alias("label")
     )
-    prepared.table.unpersist()
-    return out
 
 
 COEFFICIENT_SCHEMA = StructType([StructField("term", StringType(), False), StructField("coefficient", DoubleType(), False)])
@@ -258,7 +259,7 @@ def cohort_naive_bayes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, NB_COHORT_SCHEMA)
 
 
-def _tree_report(spark: SparkSession, sf_dir: str, estimator) -> DataFrame:
+def _tree_report(spark: SparkSession, sf_dir: str, estimator, job: str, out_dir: str | None) -> DataFrame:
     prepared = cohort_model_table(read_cohort_exams(spark, sf_dir), COHORT_FEATURES)
     try:
         model = estimator.fit(prepared.train())
@@ -268,20 +269,19 @@ def _tree_report(spark: SparkSession, sf_dir: str, estimator) -> DataFrame:
         acc = metrics.accuracy_table(scored, "label", "prediction", ["split"])
         auc = metrics.rank_auc(scored, "p_positive", "label", ["split"])
         report = acc.join(auc, "split").select("split", "rows", "accuracy", "auc_score")
-        result = spark.createDataFrame(report.collect(), report.schema)
+        return write_and_read(spark, report, f"{run_folder(spark, job, out_dir)}/result")
     finally:
         prepared.release()
-    return result
 
 
-def cohort_random_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
+def cohort_random_forest(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """100-tree forest of depth 5: accuracy and score AUC per split."""
-    return _tree_report(spark, sf_dir, models.random_forest())
+    return _tree_report(spark, sf_dir, models.random_forest(), "cohort_random_forest", out_dir)
 
 
-def cohort_decision_tree(spark: SparkSession, sf_dir: str) -> DataFrame:
+def cohort_decision_tree(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """One tree of depth 3: accuracy and score AUC per split."""
-    return _tree_report(spark, sf_dir, models.decision_tree(max_depth=3))
+    return _tree_report(spark, sf_dir, models.decision_tree(max_depth=3), "cohort_decision_tree", out_dir)
 
 
 SIGNIFICANCE_SCHEMA = StructType(
@@ -299,7 +299,7 @@ SIGNIFICANCE_SCHEMA = StructType(
 def cohort_significant_columns(spark: SparkSession, sf_dir: str, alpha: float = 0.05) -> DataFrame:
     """Wald test of each of the fifteen cleaned columns in a binomial model."""
     cleaned = cleaned_exams(read_cohort_exams(spark, sf_dir))
-    assembled = features.VectorAssembler(inputCols=COHORT_ALL_FEATURES, outputCol="features").transform(
+    assembled = VectorAssembler(inputCols=COHORT_ALL_FEATURES, outputCol="features").transform(
         cleaned.select(F.col(COHORT_LABEL).cast("double").alias("label"), *COHORT_ALL_FEATURES)
     )
     # Each IRLS iteration is a pass over the rows, so they are read and parsed once.

@@ -160,9 +160,9 @@ def _test_metrics(m: MixedModels) -> DataFrame:
     return metrics.with_rates(counts)
 
 
-def _materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Bring a small result table to the driver and back, so caches can go."""
-    return spark.createDataFrame(df.collect(), df.schema)
+def _publish(spark: SparkSession, df: DataFrame, job: str, out_dir: str | None) -> DataFrame:
+    """Write a result table under the run folder and read it back, so caches can go."""
+    return write_and_read(spark, df, f"{run_folder(spark, job, out_dir)}/result")
 
 
 def mixed_workflow(spark: SparkSession, sf_dir: str, out_dir: str | None = None, train_percent: int = 75) -> DataFrame:
@@ -233,7 +233,7 @@ def survey_naive_bayes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, NB_SURVEY_SCHEMA)
 
 
-def survey_random_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
+def survey_random_forest(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Test confusion counts, hard-label AUC and score AUC of a 100-tree forest."""
     m = fit_mixed(read_survey_responses(spark, sf_dir), ["random_forest"])
     try:
@@ -241,12 +241,12 @@ def survey_random_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
         counts = metrics.with_rates(metrics.confusion_counts(scored, "label", "prediction", ["model"]))
         auc = metrics.rank_auc(scored, "p_positive", "label", ["model"])
         table = counts.join(auc, "model").select("tn", "fp", "fn", "tp", "auc_hard", "auc_score")
-        return _materialize(spark, table)
+        return _publish(spark, table, "survey_random_forest", out_dir)
     finally:
         m.release()
 
 
-def survey_model_auc_score(spark: SparkSession, sf_dir: str) -> DataFrame:
+def survey_model_auc_score(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Probability-based and hard-label ROC areas of the three models on test rows."""
     m = fit_mixed(read_survey_responses(spark, sf_dir))
     try:
@@ -254,7 +254,7 @@ def survey_model_auc_score(spark: SparkSession, sf_dir: str) -> DataFrame:
         counts = metrics.with_rates(metrics.confusion_counts(scored, "label", "prediction", ["model", "model_order"]))
         auc = metrics.rank_auc(scored, "p_positive", "label", ["model"])
         table = counts.join(auc, "model").orderBy("model_order").select("model", "auc_score", "auc_hard")
-        return _materialize(spark, table)
+        return _publish(spark, table, "survey_model_auc_score", out_dir)
     finally:
         m.release()
 
@@ -279,7 +279,7 @@ def survey_batch_score(spark: SparkSession, sf_dir: str, out_dir: str | None = N
         m.release()
 
 
-def survey_model_metrics_by_state(spark: SparkSession, sf_dir: str) -> DataFrame:
+def survey_model_metrics_by_state(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """The mixed workflow's logistic regression, evaluated per survey area.
 
     Shows whether the model finds positives equally well everywhere.  Scores
@@ -300,6 +300,6 @@ def survey_model_metrics_by_state(spark: SparkSession, sf_dir: str) -> DataFrame
         table = metrics.with_rates(counts).select(
             "state_code", "tn", "fp", "fn", "tp", "accuracy", "sensitivity", "auc_hard"
         )
-        return _materialize(spark, table)
+        return _publish(spark, table, "survey_model_metrics_by_state", out_dir)
     finally:
         m.release()

@@ -15,7 +15,10 @@ Re-delivered copies carry the same timestamps as the original but may arrive
 at any later point, so de-duplication keeps every seen response id in state
 rather than expiring ids behind an event-time watermark, which would let a
 late copy through twice.  On a large cluster, run these jobs with the RocksDB
-state store provider so that state lives off the JVM heap.
+state store provider so that state lives off the JVM heap.  Streaming
+de-duplication cannot drop copies before its shuffle, so all copies of one
+id that arrive in a micro-batch meet in one task; `maxFilesPerTrigger`
+bounds how many that can be.
 """
 
 from __future__ import annotations
