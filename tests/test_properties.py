@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -21,10 +23,11 @@ labels = st.lists(
 def test_split_is_disjoint_complete_and_layout_free(spark, rows, parts):
     df = spark.createDataFrame(rows, "k long, y string")
     flagged = df.repartition(parts).withColumn("t", train_flag("k"))
-    train = sorted(tuple(r) for r in flagged.where("t").select("k", "y").collect())
-    test = sorted(tuple(r) for r in flagged.where("NOT t").select("k", "y").collect())
-    assert sorted(train + test) == sorted(tuple(r) for r in rows)
-    again = sorted(tuple(r) for r in df.where(train_flag("k")).collect())
+    train = Counter(tuple(r) for r in flagged.where("t").select("k", "y").collect())
+    test = Counter(tuple(r) for r in flagged.where("NOT t").select("k", "y").collect())
+    assert train + test == Counter(tuple(r) for r in rows)
+    assert not set(train) & set(test)
+    again = Counter(tuple(r) for r in df.where(train_flag("k")).collect())
     assert again == train
 
 
