@@ -20,6 +20,7 @@ from riskframe.functions.numbers import read_number, read_truncated_int
 
 
 def string_columns(df: DataFrame) -> list[str]:
+    """Names of the string columns of a DataFrame, in schema order."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
 
 
@@ -29,6 +30,7 @@ def drop_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Keep the listed columns, in the listed order."""
     return df.select(*columns)
 
 

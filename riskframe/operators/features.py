@@ -64,6 +64,7 @@ def column_roles(df: DataFrame, label: str, excluded: Sequence[str] = ()) -> lis
 
 
 def column_roles_table(spark: SparkSession, df: DataFrame, label: str, excluded: Sequence[str] = ()) -> DataFrame:
+    """`column_roles` as a DataFrame of (position, column_name, role)."""
     return spark.createDataFrame(column_roles(df, label, excluded), ROLES_SCHEMA)
 
 
@@ -168,6 +169,7 @@ def fit_minmax(df: DataFrame, columns: Sequence[str], features_col: str = "featu
 
 
 def scale_features(df: DataFrame, model: PipelineModel, features_col: str = "features") -> DataFrame:
+    """Apply a fitted min-max pipeline and drop its unscaled vector."""
     return model.transform(df).drop(f"{features_col}__raw")
 
 

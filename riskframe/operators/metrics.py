@@ -37,15 +37,18 @@ def confusion_counts(
 
 
 def accuracy_expr() -> Column:
+    """(tp + tn) / all from confusion-count columns; null without rows."""
     total = F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")
     return _ratio(F.col("tp") + F.col("tn"), total)
 
 
 def sensitivity_expr() -> Column:
+    """tp / (tp + fn): the share of actual positives found; null without positives."""
     return _ratio(F.col("tp"), F.col("tp") + F.col("fn"))
 
 
 def specificity_expr() -> Column:
+    """tn / (tn + fp): the share of actual negatives kept; null without negatives."""
     return _ratio(F.col("tn"), F.col("tn") + F.col("fp"))
 
 

@@ -83,6 +83,7 @@ def naive_bayes(
 def decision_tree(
     features_col: str = "features", label_col: str = "label", max_depth: int = 3, seed: int = DEFAULT_SEED
 ) -> DecisionTreeClassifier:
+    """A single classification tree, depth 3 by default, with a fixed seed."""
     return DecisionTreeClassifier(featuresCol=features_col, labelCol=label_col, maxDepth=max_depth, seed=seed)
 
 

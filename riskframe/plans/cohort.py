@@ -94,6 +94,7 @@ def cohort_describe_numeric(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def cohort_class_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows per outcome value of the raw exams, null included as its own value."""
     return profile.class_counts(read_cohort_exams(spark, sf_dir), COHORT_LABEL)
 
 
@@ -109,6 +110,7 @@ def cohort_drop_columns(spark: SparkSession, sf_dir: str, columns: list[str] | N
 
 
 def cohort_sentinel_to_null(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Exact 'NA' becomes null in every text column; nothing else changes."""
     return clean.sentinel_to_null(read_cohort_exams(spark, sf_dir), "NA")
 
 
@@ -118,6 +120,7 @@ def cohort_drop_incomplete(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def cohort_cast_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every text column as int: readable numbers truncated toward zero, the rest null."""
     return clean.cast_strings(read_cohort_exams(spark, sf_dir), target="int")
 
 
@@ -135,10 +138,12 @@ def cohort_impute_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def cohort_dedup_exams(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row per participant id; repeated exam rows are identical copies."""
     return clean.dedup_by_key(read_cohort_exams(spark, sf_dir), COHORT_KEY)
 
 
 def cohort_train_test_split(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each exam row with its repeatable training-side flag."""
     raw = read_cohort_exams(spark, sf_dir)
     return raw.select(COHORT_KEY, train_flag(COHORT_KEY).alias("is_train"))
 

@@ -42,12 +42,14 @@ def survey_rule_confusion_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def survey_rule_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows used, correct rows and accuracy of the stand-in rule."""
     return metrics.accuracy_table(_predictions(spark, sf_dir), "actual", "predicted").select(
         F.col("rows").alias("n"), "correct", "accuracy"
     )
 
 
 def survey_rule_auc_hard(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """True-positive rate, true-negative rate and their mean for the stand-in rule."""
     counts = metrics.confusion_counts(_predictions(spark, sf_dir), "actual", "predicted")
     return counts.select(
         metrics.sensitivity_expr().alias("tpr"),
@@ -57,11 +59,13 @@ def survey_rule_auc_hard(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def survey_rule_sensitivity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """True positives, false negatives and sensitivity of the stand-in rule."""
     counts = metrics.confusion_counts(_predictions(spark, sf_dir), "actual", "predicted")
     return counts.select("tp", "fn", metrics.sensitivity_expr().alias("sensitivity"))
 
 
 def survey_rule_correct_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows where the stand-in rule's prediction equals the label."""
     p = _predictions(spark, sf_dir)
     return p.where(F.col("actual") == F.col("predicted")).select(SURVEY_KEY, "actual", "predicted")
 

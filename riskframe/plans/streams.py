@@ -38,6 +38,7 @@ def survey_stream_ingest(spark: SparkSession, sf_dir: str, out_dir: str | None =
 
 
 def survey_stream_dedup(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream deliveries into a table holding the first delivery of each response id."""
     run = stream_run(spark, "survey_stream_dedup", out_dir)
     run_to_end(start_dedup(read_survey_stream(spark, table_path(sf_dir, "survey_responses")), run))
     return read_appended(spark, run, SURVEY_RESPONSES_SCHEMA)
@@ -47,18 +48,21 @@ CLASS_COUNT_SCHEMA = StructType([StructField("label", StringType()), StructField
 
 
 def survey_stream_class_counts(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Running deliveries per exact label value while responses stream in."""
     run = stream_run(spark, "survey_stream_class_counts", out_dir)
     run_to_end(start_class_counts(read_survey_stream(spark, table_path(sf_dir, "survey_responses")), run))
     return spark.read.schema(CLASS_COUNT_SCHEMA).parquet(run.output)
 
 
 def survey_stream_daily_intake(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct responses, positives and late arrivals per UTC interview date, kept current."""
     run = stream_run(spark, "survey_stream_daily_intake", out_dir)
     run_to_end(start_daily_intake(read_survey_stream(spark, table_path(sf_dir, "survey_responses")), run))
     return spark.read.parquet(run.output)
 
 
 def survey_stream_missing_counts(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Running null and NaN counts per column while responses stream in."""
     run = stream_run(spark, "survey_stream_missing_counts", out_dir)
     run_to_end(start_missing_counts(read_survey_stream(spark, table_path(sf_dir, "survey_responses")), run))
     return spark.read.parquet(run.output)

@@ -65,6 +65,7 @@ def survey_ingest(spark: SparkSession, sf_dir: str, out_dir: str | None = None)
 
 
 def survey_missing_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Null, NaN and 'NA' counts of every survey column in one pass."""
     return profile.missing_counts(read_survey_responses(spark, sf_dir))
 
 
@@ -85,10 +86,12 @@ def survey_row_counts(spark: SparkSession, sf_dir: str, train_percent: int = 75)
 
 
 def survey_describe_numeric(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count, mean, sample spread, min and max of the four measurements."""
     return profile.describe_numeric(read_survey_responses(spark, sf_dir), SURVEY_NUMERIC)
 
 
 def survey_class_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows per exact label value of the raw survey, null included."""
     return profile.class_counts(read_survey_responses(spark, sf_dir), SURVEY_LABEL)
 
 
@@ -98,6 +101,7 @@ def survey_preview(spark: SparkSession, sf_dir: str, n: int = 20) -> DataFrame:
 
 
 def survey_category_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows, positive and negative labels and positive share per category value."""
     raw = read_survey_responses(spark, sf_dir)
     return profile.category_counts(raw, SURVEY_CATEGORICAL, SURVEY_LABEL, POSITIVE, NEGATIVE)
 
@@ -140,16 +144,19 @@ def survey_prevalence_by_state(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def survey_numeric_by_class(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Measurement summaries separately for 'Yes' and 'No' respondents."""
     raw = read_survey_responses(spark, sf_dir)
     return profile.numeric_by_class(raw, SURVEY_LABEL, SURVEY_NUMERIC, [POSITIVE, NEGATIVE])
 
 
 def survey_column_roles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Modelling role of every survey column: label, categorical, numeric or excluded."""
     raw = read_survey_responses(spark, sf_dir)
     return features.column_roles_table(spark, raw, SURVEY_LABEL, SURVEY_EXCLUDED)
 
 
 def survey_filter_class(spark: SparkSession, sf_dir: str, value: str = POSITIVE) -> DataFrame:
+    """Raw survey rows whose label equals `value` exactly."""
     raw = read_survey_responses(spark, sf_dir)
     return raw.where(F.col(SURVEY_LABEL) == F.lit(value))
 
@@ -162,16 +169,19 @@ def survey_dedup_responses(spark: SparkSession, sf_dir: str, out_dir: str | None
 
 
 def survey_train_test_split(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each survey row with its repeatable training-side flag."""
     raw = read_survey_responses(spark, sf_dir)
     return raw.select(SURVEY_KEY, train_flag(SURVEY_KEY).alias("is_train"))
 
 
 def survey_approx_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Approximate percentiles of the four measurements within a 0.0001 rank error."""
     raw = read_survey_responses(spark, sf_dir)
     return profile.approx_quantiles(raw, SURVEY_NUMERIC, QUANTILE_PROBABILITIES)
 
 
 def survey_approx_distinct(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct non-null values of every survey column."""
     return profile.approx_distinct(read_survey_responses(spark, sf_dir))
 
 

@@ -125,14 +125,17 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def read_survey_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The survey responses of a table folder, read with their declared schema."""
     return read_table(spark, table_path(folder, "survey_responses"), SURVEY_RESPONSES_SCHEMA)
 
 
 def read_cohort_exams(spark: SparkSession, folder: str) -> DataFrame:
+    """The cohort exams of a table folder, read with their declared schema."""
     return read_table(spark, table_path(folder, "cohort_exams"), COHORT_EXAMS_SCHEMA)
 
 
 def read_survey_states(spark: SparkSession, folder: str) -> DataFrame:
+    """The survey area lookup of a table folder, read with its declared schema."""
     return read_table(spark, table_path(folder, "survey_states"), SURVEY_STATES_SCHEMA)
 
 

@@ -69,6 +69,7 @@ class StreamRun:
 
 
 def stream_run(spark: SparkSession, job: str, out_dir: str | None = None) -> StreamRun:
+    """Output and checkpoint folders of one run of a streaming job."""
     base = run_folder(spark, job, out_dir)
     return StreamRun(f"{base}/table", f"{base}/checkpoint")
 
@@ -121,6 +122,7 @@ def start_ingest(stream: DataFrame, run: StreamRun, available_now: bool = True)
 
 
 def read_ingested(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """The clean rows an ingest stream has committed, without its batch column."""
     schema = StructType([*SURVEY_RESPONSES_SCHEMA.fields, StructField("batch", LongType())])
     return spark.read.schema(schema).parquet(f"{run.output}/clean").drop("batch")
 
