@@ -36,6 +36,41 @@ def confusion_counts(
     )
 
 
+def confusion_counts_for(
+    df: DataFrame, actual: Column | str, predicted: Column | str, keys: Sequence[str], values: Sequence[tuple]
+) -> DataFrame:
+    """tn, fp, fn, tp for each listed tuple of `keys` values, one row per tuple even without rows.
+
+    All counts come from one global aggregate of conditional counts, so every
+    listed model or split gets its row, with zeros, and the scan is shared.
+    """
+    a = F.col(actual) if isinstance(actual, str) else actual
+    p = F.col(predicted) if isinstance(predicted, str) else predicted
+    cells = [("tn", 0, 0), ("fp", 0, 1), ("fn", 1, 0), ("tp", 1, 1)]
+    aggs = []
+    rows = []
+    for i, combo in enumerate(values):
+        match = F.lit(True)
+        for k, v in zip(keys, combo):
+            match = match & (F.col(k) == F.lit(v))
+        aggs += [F.count_if(match & (a == av) & (p == pv)).alias(f"{name}_{i}") for name, av, pv in cells]
+        rows.append(
+            F.struct(
+                *[F.lit(v).alias(k) for k, v in zip(keys, combo)],
+                *[F.col(f"{name}_{i}").alias(name) for name, _, _ in cells],
+            )
+        )
+    return df.agg(*aggs).select(F.inline(F.array(*rows)))
+
+
+def accuracy_from_counts(counts: DataFrame) -> DataFrame:
+    """rows, correct and accuracy from confusion-count columns."""
+    total = F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")
+    return counts.withColumns(
+        {"rows": total, "correct": F.col("tn") + F.col("tp"), "accuracy": accuracy_expr()}
+    )
+
+
 def accuracy_expr() -> Column:
     """(tp + tn) / all from confusion-count columns; null without rows."""
     total = F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")

@@ -271,9 +271,10 @@ def _tree_report(spark: SparkSession, sf_dir: str, estimator, job: str, out_dir:
         scored = models.score(model, prepared.table, ["is_train", "label"]).withColumn(
             "split", F.when(F.col("is_train"), F.lit("train")).otherwise(F.lit("test"))
         )
-        acc = metrics.accuracy_table(scored, "label", "prediction", ["split"])
+        counts = metrics.confusion_counts_for(scored, "label", "prediction", ["split"], [("train",), ("test",)])
+        acc = metrics.accuracy_from_counts(counts)
         auc = metrics.rank_auc(scored, "p_positive", "label", ["split"])
-        report = acc.join(auc, "split").select("split", "rows", "accuracy", "auc_score")
+        report = acc.join(auc, "split", "left").select("split", "rows", "accuracy", "auc_score")
         return write_and_read(spark, report, f"{run_folder(spark, job, out_dir)}/result")
     finally:
         prepared.release()

@@ -59,14 +59,15 @@ def compare_on_cohort(
     prepared = cohort_model_table(raw, feature_names)
     try:
         scored = []
-        for order, name in enumerate(names):
+        for name in names:
             fitted = models.candidate(name).fit(prepared.train())
-            scored.append(
-                models.score(fitted, prepared.table, ["is_train", "label"], name).withColumn("model_order", F.lit(order))
-            )
-        acc = metrics.accuracy_table(
-            sampling.union_all(*scored).withColumn("split", _split_name()), "label", "prediction", ["model", "model_order", "split"]
+            scored.append(models.score(fitted, prepared.table, ["is_train", "label"], name))
+        combos = [(name, split) for name in names for split in ("train", "test")]
+        counts = metrics.confusion_counts_for(
+            sampling.union_all(*scored).withColumn("split", _split_name()), "label", "prediction", ["model", "split"], combos
         )
+        order = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("model")) - 1
+        acc = metrics.accuracy_from_counts(counts).withColumn("model_order", order)
         best = metrics.mark_best(acc, "split", "accuracy", "model_order")
         table = best.select("model", "split", "rows", "correct", "accuracy", "is_best")
         return write_and_read(spark, table, f"{out}/model_accuracy")
@@ -148,16 +149,16 @@ def fit_mixed(
 
 
 def _scored_test(m: MixedModels) -> DataFrame:
-    frames = [
-        models.score(model, m.test, ["label"], name).withColumn("model_order", F.lit(order))
-        for order, (name, model) in enumerate(m.fitted.items())
-    ]
+    frames = [models.score(model, m.test, ["label"], name) for name, model in m.fitted.items()]
     return sampling.union_all(*frames)
 
 
 def _test_metrics(m: MixedModels) -> DataFrame:
-    counts = metrics.confusion_counts(_scored_test(m), "label", "prediction", ["model", "model_order"])
-    return metrics.with_rates(counts)
+    """Confusion counts and rates of every fitted candidate on the test rows, in candidate order."""
+    names = list(m.fitted)
+    counts = metrics.confusion_counts_for(_scored_test(m), "label", "prediction", ["model"], [(n,) for n in names])
+    order = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("model")) - 1
+    return metrics.with_rates(counts).withColumn("model_order", order.cast("int"))
 
 
 def _publish(spark: SparkSession, df: DataFrame, job: str, out_dir: str | None) -> DataFrame:
@@ -238,9 +239,8 @@ def survey_random_forest(spark: SparkSession, sf_dir: str, out_dir: str | None =
     m = fit_mixed(read_survey_responses(spark, sf_dir), ["random_forest"])
     try:
         scored = _scored_test(m)
-        counts = metrics.with_rates(metrics.confusion_counts(scored, "label", "prediction", ["model"]))
         auc = metrics.rank_auc(scored, "p_positive", "label", ["model"])
-        table = counts.join(auc, "model").select("tn", "fp", "fn", "tp", "auc_hard", "auc_score")
+        table = _test_metrics(m).join(auc, "model", "left").select("tn", "fp", "fn", "tp", "auc_hard", "auc_score")
         return _publish(spark, table, "survey_random_forest", out_dir)
     finally:
         m.release()
@@ -250,10 +250,10 @@ def survey_model_auc_score(spark: SparkSession, sf_dir: str, out_dir: str | None
     """Probability-based and hard-label ROC areas of the three models on test rows."""
     m = fit_mixed(read_survey_responses(spark, sf_dir))
     try:
-        scored = _scored_test(m)
-        counts = metrics.with_rates(metrics.confusion_counts(scored, "label", "prediction", ["model", "model_order"]))
-        auc = metrics.rank_auc(scored, "p_positive", "label", ["model"])
-        table = counts.join(auc, "model").orderBy("model_order").select("model", "auc_score", "auc_hard")
+        auc = metrics.rank_auc(_scored_test(m), "p_positive", "label", ["model"])
+        table = (
+            _test_metrics(m).join(auc, "model", "left").orderBy("model_order").select("model", "auc_score", "auc_hard")
+        )
         return _publish(spark, table, "survey_model_auc_score", out_dir)
     finally:
         m.release()

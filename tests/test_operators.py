@@ -213,3 +213,12 @@ def test_approx_distinct_within_tolerance(spark):
     got = {r.column_name: r.approx_distinct for r in profile.approx_distinct(df).collect()}
     assert abs(got["a"] - 1234) <= 0.05 * 1234
     assert got["b"] == 2
+
+
+def test_counts_for_listed_values_keep_empty_groups(spark):
+    df = spark.createDataFrame([("a", 1, 1), ("a", 0, 1), ("b", 0, 0)], "model string, y int, p int")
+    counts = metrics.confusion_counts_for(df, "y", "p", ["model"], [("a",), ("b",), ("c",)])
+    got = {r.model: (r.tn, r.fp, r.fn, r.tp) for r in counts.collect()}
+    assert got == {"a": (0, 1, 0, 1), "b": (1, 0, 0, 0), "c": (0, 0, 0, 0)}
+    acc = {r.model: r.accuracy for r in metrics.accuracy_from_counts(counts).collect()}
+    assert acc == {"a": 0.5, "b": 1.0, "c": None}
