@@ -143,6 +143,32 @@ def survey_prevalence_by_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def survey_prevalence_by_age(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows, positives and positive share per age band, with the band's lower age.
+
+    Bands are kept exactly as recorded (null is its own band); lower_age is
+    the leading number of the band ('18-24' gives 18, '80 or older' gives 80),
+    so the bands sort by age rather than by text.
+    """
+    raw = read_survey_responses(spark, sf_dir)
+    per_band = raw.groupBy(F.col("AgeCategory").alias("age_band")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col(SURVEY_LABEL) == F.lit(POSITIVE)).alias("n_yes"),
+        F.count_if(F.col(SURVEY_LABEL) == F.lit(NEGATIVE)).alias("n_no"),
+    )
+    lower = F.regexp_extract(F.col("age_band"), r"^\s*([0-9]+)", 1).try_cast("int")
+    return per_band.select(
+        "age_band",
+        lower.alias("lower_age"),
+        "n_rows",
+        "n_yes",
+        "n_no",
+        F.try_divide(F.col("n_yes").cast("double"), (F.col("n_yes") + F.col("n_no")).cast("double")).alias(
+            "yes_share"
+        ),
+    )
+
+
 def survey_numeric_by_class(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measurement summaries separately for 'Yes' and 'No' respondents."""
     raw = read_survey_responses(spark, sf_dir)

@@ -246,6 +246,22 @@ def survey_random_forest(spark: SparkSession, sf_dir: str, out_dir: str | None =
         m.release()
 
 
+def survey_decision_tree(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A single depth-3 tree on the rebalanced survey features: test confusion counts and AUCs.
+
+    A shallow tree is the readable counterpart of the forest: its few splits
+    show which answers drive the prediction, and its scores are comparable
+    with the other candidates'.
+    """
+    m = fit_mixed(read_survey_responses(spark, sf_dir), ["decision_tree"])
+    try:
+        auc = metrics.rank_auc(_scored_test(m), "p_positive", "label", ["model"])
+        table = _test_metrics(m).join(auc, "model", "left").select("tn", "fp", "fn", "tp", "auc_hard", "auc_score")
+        return _publish(spark, table, "survey_decision_tree", out_dir)
+    finally:
+        m.release()
+
+
 def survey_model_auc_score(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Probability-based and hard-label ROC areas of the three models on test rows."""
     m = fit_mixed(read_survey_responses(spark, sf_dir))

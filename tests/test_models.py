@@ -177,3 +177,9 @@ def test_metrics_equal_mllib_evaluators(spark, sf01):
     assert counts.accuracy == pytest.approx(accuracy, rel=1e-12)
     assert counts.auc_hard == pytest.approx(hard, rel=1e-9)
     assert auc == pytest.approx(soft, rel=1e-9)
+
+
+def test_survey_decision_tree_beats_chance(spark, sf01):
+    r = workflows.survey_decision_tree(spark, sf01).first()
+    assert r.tn + r.fp + r.fn + r.tp > 0
+    assert r.auc_hard > 0.55 and r.auc_score > 0.55
