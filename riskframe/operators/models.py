@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Model
 from pyspark.ml.classification import (
@@ -112,6 +113,22 @@ def candidate(
     raise ValueError(f"unknown model {name!r}")
 
 
+def fit_all(jobs: dict[str, tuple[object, DataFrame]], parallelism: int | None = None) -> dict[str, Model]:
+    """Fit several estimators, each on its own table, as concurrent Spark jobs.
+
+    Like the `parallelism` setting of MLlib's model-selection tools, this
+    submits independent fits from a small thread pool, so a fit that is
+    bound by per-iteration latency (logistic regression) overlaps with one
+    that is bound by computation (a forest).  Results keep the input order.
+    """
+    workers = max(1, min(parallelism or len(jobs), len(jobs)))
+    if workers == 1:
+        return {name: est.fit(df) for name, (est, df) in jobs.items()}
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(est.fit, df) for name, (est, df) in jobs.items()}
+        return {name: futures[name].result() for name in jobs}
+
+
 def positive_probability(probability_col: str = "probability") -> Column:
     """Probability of class 1 from MLlib's probability vector."""
     return vector_to_array(F.col(probability_col)).getItem(1)

@@ -59,9 +59,10 @@ def compare_on_cohort(
     prepared = cohort_model_table(raw, feature_names)
     try:
         scored = []
+        train = prepared.train()
+        fitted = models.fit_all({name: (models.candidate(name), train) for name in names})
         for name in names:
-            fitted = models.candidate(name).fit(prepared.train())
-            scored.append(models.score(fitted, prepared.table, ["is_train", "label"], name))
+            scored.append(models.score(fitted[name], prepared.table, ["is_train", "label"], name))
         combos = [(name, split) for name in names for split in ("train", "test")]
         counts = metrics.confusion_counts_for(
             sampling.union_all(*scored).withColumn("split", _split_name()), "label", "prediction", ["model", "split"], combos
@@ -137,14 +138,15 @@ def fit_mixed(
     test = enc.transform(t.test).select(SURVEY_KEY, label, enc.features_col)
     test = balanced_for_training(test, SURVEY_KEY).persist()
     replicated = sampling.replicate_rows(train, F.col("weight").cast("int")).select("label", enc.features_col)
-    fitted = {}
+    jobs = {}
     for name in candidates or models.CANDIDATE_MODELS:
         if name == "logistic_regression":
-            fitted[name] = models.logistic_regression(max_iter=lr_max_iter, tol=lr_tol, weight_col="weight").fit(train)
+            jobs[name] = (models.logistic_regression(max_iter=lr_max_iter, tol=lr_tol, weight_col="weight"), train)
         elif name in models.WEIGHT_EXACT:
-            fitted[name] = models.candidate(name, weight_col="weight").fit(train)
+            jobs[name] = (models.candidate(name, weight_col="weight"), train)
         else:
-            fitted[name] = models.candidate(name).fit(replicated)
+            jobs[name] = (models.candidate(name), replicated)
+    fitted = models.fit_all(jobs)
     return MixedModels(enc, train, test, fitted)
 
 
