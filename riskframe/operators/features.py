@@ -112,11 +112,9 @@ class CategoryEncoding:
         return names + list(self.numeric)
 
     def transform(self, df: DataFrame) -> DataFrame:
+        """Index, one-hot encode and assemble; rows with unseen categories are left out."""
         return self.model.transform(df)
 
-    def index_columns(self) -> dict[str, str]:
-        return {c: f"{c}__idx" for c in self.categorical}
-
 
 def fit_category_encoding(
     df: DataFrame,

@@ -27,7 +27,7 @@ from pyspark.sql.types import (
 from riskframe.functions.columns import all_present
 from riskframe.functions.numbers import read_number
 from riskframe.functions.split import train_flag
-from riskframe.operators import clean, features, metrics, models, profile
+from riskframe.operators import clean, features, metrics, models, profile, sampling
 from riskframe.operators.training import balanced_for_training
 from riskframe.sources import (
     COHORT_ALL_FEATURES,
@@ -145,7 +145,7 @@ def cohort_dedup_exams(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cohort_train_test_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each exam row with its repeatable training-side flag."""
     raw = read_cohort_exams(spark, sf_dir)
-    return raw.select(COHORT_KEY, train_flag(COHORT_KEY).alias("is_train"))
+    return sampling.with_split(raw.select(COHORT_KEY), COHORT_KEY)
 
 
 def cohort_quarantine_unreadable(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -197,7 +197,7 @@ def survey_dedup_responses(spark: SparkSession, sf_dir: str, out_dir: str | None
 def survey_train_test_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each survey row with its repeatable training-side flag."""
     raw = read_survey_responses(spark, sf_dir)
-    return raw.select(SURVEY_KEY, train_flag(SURVEY_KEY).alias("is_train"))
+    return sampling.with_split(raw.select(SURVEY_KEY), SURVEY_KEY)
 
 
 def survey_approx_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -254,9 +254,7 @@ class SurveyTraining:
 def survey_training(raw: DataFrame, train_percent: int = 75) -> SurveyTraining:
     """Split complete rows and oversample the rarer label of the training side."""
     complete = complete_responses(raw)
-    flag = train_flag(SURVEY_KEY, train_percent)
-    train = complete.where(flag)
-    test = complete.where(~flag)
+    train, test = sampling.train_test_split(complete, SURVEY_KEY, train_percent)
     balance = sampling.class_balance(train, SURVEY_LABEL, POSITIVE, NEGATIVE)
     return SurveyTraining(complete, train, test, balance, sampling.oversample(train, SURVEY_LABEL, balance))
 

@@ -222,3 +222,24 @@ def test_counts_for_listed_values_keep_empty_groups(spark):
     assert got == {"a": (0, 1, 0, 1), "b": (1, 0, 0, 0), "c": (0, 0, 0, 0)}
     acc = {r.model: r.accuracy for r in metrics.accuracy_from_counts(counts).collect()}
     assert acc == {"a": 0.5, "b": 1.0, "c": None}
+
+
+def test_select_rename_and_union(spark):
+    a = spark.createDataFrame([(1, 2.0, "x")], "id int, v double, s string")
+    b = spark.createDataFrame([(3, 4.0, "y")], "id int, v double, s string")
+    picked = clean.select_columns(a, ["v", "id"])
+    assert picked.columns == ["v", "id"]
+    renamed = clean.rename_columns(picked, {"v": "features", "id": "label"})
+    assert renamed.columns == ["features", "label"]
+    both = sampling.union_all(a, b, a)
+    assert both.count() == 3 and both.distinct().count() == 2
+
+
+def test_split_helpers_agree(spark):
+    df = spark.range(1000).withColumnRenamed("id", "k")
+    flagged = {r.k: r.is_train for r in sampling.with_split(df, "k").collect()}
+    train, test = sampling.train_test_split(df, "k")
+    assert {r.k for r in train.collect()} == {k for k, t in flagged.items() if t}
+    assert {r.k for r in test.collect()} == {k for k, t in flagged.items() if not t}
+    seventy = {r.k for r in sampling.train_test_split(df, "k", 70)[0].collect()}
+    assert seventy <= {k for k, t in flagged.items() if t}
