@@ -30,7 +30,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from riskframe.functions.columns import all_present, floating_columns, unpivot_row
 from riskframe.operators import models
@@ -167,7 +167,7 @@ def interview_date(ts: Column) -> Column:
 
 
 def start_daily_intake(
-    stream: DataFrame, run: StreamRun, late_days: int = 7, available_now: bool = True
+    stream: DataFrame, run: StreamRun, late_days: int = 7, positive: str = "Yes", available_now: bool = True
 ) -> StreamingQuery:
     """Per interview date: distinct responses, positives and late arrivals.
 
@@ -181,7 +181,7 @@ def start_daily_intake(
         .groupBy(interview_date(F.col("interview_ts")).alias("interview_date"))
         .agg(
             F.count(F.lit(1)).alias("n_responses"),
-            F.count_if(F.col(SURVEY_LABEL) == F.lit("Yes")).alias("n_yes"),
+            F.count_if(F.col(SURVEY_LABEL) == F.lit(positive)).alias("n_yes"),
             F.count_if(late).alias("n_late"),
         )
     )
