@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def balanced_for_training(df: DataFrame, key: str | None = None, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least `min_partitions` partitions before heavy work.
+def balanced_for_training(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows evenly over at least `min_partitions` partitions before heavy work.
 
     Model fitting makes many passes over its input, one task per partition per
     pass, so an input that arrives as a handful of large files would run on a
     handful of cores.  Inputs that already have enough partitions, as any
-    large table does, are returned unchanged and cost no shuffle.  With a
-    `key`, rows are hash-partitioned on it, which is deterministic when a
-    task is retried; without one, they are spread round-robin.
+    large table does, are returned unchanged and cost no shuffle.  Rows are
+    dealt round-robin rather than hashed on a key: every copy of a record
+    shares its key, so a large group of copies would land in one partition.
+    Spark sorts each input partition before dealing, which keeps the layout
+    the same when a task is retried.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, key) if key else df.repartition(target)
+    return df.repartition(target)

@@ -134,9 +134,9 @@ def fit_mixed(
     label = features.binary_label(SURVEY_LABEL, POSITIVE, NEGATIVE).alias("label")
     weight = sampling.rebalance_weight(SURVEY_LABEL, t.balance).alias("weight")
     train = enc.transform(t.train).select(SURVEY_KEY, label, enc.features_col, weight)
-    train = balanced_for_training(train, SURVEY_KEY).persist()
+    train = balanced_for_training(train).persist()
     test = enc.transform(t.test).select(SURVEY_KEY, label, enc.features_col)
-    test = balanced_for_training(test, SURVEY_KEY).persist()
+    test = balanced_for_training(test).persist()
     replicated = sampling.replicate_rows(train, F.col("weight").cast("int")).select("label", enc.features_col)
     jobs = {}
     for name in candidates or models.CANDIDATE_MODELS:
