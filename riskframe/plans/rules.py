@@ -71,13 +71,21 @@ def survey_rule_correct_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def survey_rule_sorted_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """(prediction, label) as floats, ordered by prediction then response id."""
-    p = _predictions(spark, sf_dir)
-    return p.select(
+    """(prediction, label) as floats, ordered by prediction then response id.
+
+    Copies of a record share their sort key, and a range-partitioned sort
+    sends equal keys to one task; a row-level tiebreak lets a large group of
+    copies spread over several tasks.  Copies are identical, so their order
+    among themselves does not matter.
+    """
+    p = _predictions(spark, sf_dir).withColumn("_tie", F.monotonically_increasing_id())
+    ordered = p.select(
         SURVEY_KEY,
         F.col("predicted").cast("float").alias("prediction"),
         F.col("actual").cast("float").alias("label"),
-    ).orderBy("prediction", SURVEY_KEY)
+        "_tie",
+    ).orderBy("prediction", SURVEY_KEY, "_tie")
+    return ordered.drop("_tie")
 
 
 def survey_rule_metrics_by_state(spark: SparkSession, sf_dir: str) -> DataFrame:
