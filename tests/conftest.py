@@ -11,6 +11,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from riskframe.sources.storage import shared_folder
+
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -31,8 +33,8 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="riskframe-tests-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="riskframe-tests-"))
     yield session
 
 
@@ -53,7 +55,6 @@ def scratch(spark) -> str:
 
 
 def _local_shared(spark) -> str:
-    folder = spark.conf.get("spark.checkpoint.dir")
-    path = folder.replace("file:", "")
+    path = shared_folder(spark).replace("file:", "")
     os.makedirs(path, exist_ok=True)
     return path
