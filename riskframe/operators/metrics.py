@@ -7,8 +7,10 @@ and only the small metrics table ever leaves the executors.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -139,24 +141,57 @@ def baseline_accuracy(df: DataFrame, label: Column | str, negative: str) -> Data
     return out.withColumn("baseline_accuracy", _ratio(F.col("n_no"), F.col("n_test")))
 
 
+# The range offsets of rank_auc are broadcast only up to this many rows
+# (groups times ranges); above it they are joined with a shuffle.
+OFFSETS_BROADCAST_LIMIT = 1_000_000
+
+
+def _range_bounds(
+    df: DataFrame, col: str, group_cols: Sequence[str], buckets: int, accuracy: int, rows_per_bucket: int
+) -> tuple[list[float], int]:
+    """Cut points that split the rows of `df` into ranges of `col` of similar size.
+
+    One aggregate pass gives the row count, `buckets` - 1 approximate
+    quantiles and an estimate of the number of groups; every k-th quantile is
+    kept so each range holds about `rows_per_bucket` rows (at most `buckets`
+    ranges, none for small input).  Returns the cut points and the estimate.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    groups = F.approx_count_distinct(F.struct(*group_cols)) if group_cols else F.lit(1)
+    row = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx(col, probs, accuracy).alias("q"),
+        groups.alias("g"),
+    ).first()
+    ranges = min(buckets, -(-row["n"] // max(rows_per_bucket, 1)))
+    if ranges <= 1 or not row["q"]:
+        return [], row["g"]
+    quantiles = row["q"]
+    picked = [quantiles[round(j * buckets / ranges) - 1] for j in range(1, ranges)]
+    return sorted({float(b) for b in picked if b is not None and math.isfinite(b)}), row["g"]
+
+
 def rank_auc(
     df: DataFrame,
     score: str,
     label: str,
     group_cols: Sequence[str] = (),
-    buckets: int = 64,
+    buckets: int = 1024,
     accuracy: int = 10000,
+    rows_per_bucket: int = 1_000_000,
 ) -> DataFrame:
     """Exact ROC area of a continuous score, per group: P(score+ > score-), ties half.
 
     Distributed rank-sum: rows collapse to (group, distinct score) counts of
-    positives and negatives; the distinct scores are cut into `buckets`
-    ranges at approximate quantiles; a window inside each range and a prefix
-    over the range totals give, for each score, the negatives ranked below
-    it.  No task ever holds more than one range of distinct scores, and the
-    only data moved to every task is the table of range offsets, whose size
-    is bounded by buckets times the number of groups.  The result is exact:
-    the ranges only split the work.
+    positives and negatives; the distinct scores are cut into ranges at
+    approximate quantiles, about `rows_per_bucket` distinct scores each and
+    at most `buckets` ranges; a window inside each range and a prefix over
+    the range totals give, for each score, the negatives ranked below it.
+    No task ever holds more than one range of distinct scores, and the only
+    data moved to every task is the table of range offsets, whose size is
+    bounded by the number of ranges times the number of groups (checked
+    against `OFFSETS_BROADCAST_LIMIT`, else joined with a shuffle).  The
+    result is exact: the ranges only split the work.
 
     `label` is 1 for positives and 0 for negatives; rows with a null label or
     a null or NaN score are ignored.  Returns group columns, n_pos, n_neg and
@@ -169,21 +204,20 @@ def rank_auc(
     per_score = usable.groupBy(*g, s.cast("double").alias("_s")).agg(
         F.count_if(y == 1).alias("_npos"), F.count_if(y == 0).alias("_nneg")
     )
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds_row = per_score.agg(F.percentile_approx("_s", probs, accuracy).alias("b")).first()
-    bounds = sorted({float(b) for b in (bounds_row["b"] or []) if b is not None})
+    bounds, n_groups = _range_bounds(per_score, "_s", g, buckets, accuracy, rows_per_bucket)
     if bounds:
-        arr = F.array(*[F.lit(b) for b in bounds])
-        bucket = F.size(F.filter(arr, lambda b: b < F.col("_s")))
+        cut = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="_s", outputCol="_b")
+        keyed = cut.transform(per_score)
     else:
-        bucket = F.lit(0)
-    keyed = per_score.withColumn("_b", bucket)
+        keyed = per_score.withColumn("_b", F.lit(0.0))
     totals = keyed.groupBy(*g, "_b").agg(F.sum("_nneg").alias("_bneg"))
     before = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*g, "_b", F.coalesce(F.sum("_bneg").over(before), F.lit(0)).alias("_neg_before"))
     within = Window.partitionBy(*g, "_b").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
     ranked = keyed.withColumn("_neg_below", F.coalesce(F.sum("_nneg").over(within), F.lit(0)))
-    joined = ranked.join(F.broadcast(offsets), on=[*g, "_b"], how="inner")
+    if n_groups * (len(bounds) + 1) <= OFFSETS_BROADCAST_LIMIT:
+        offsets = F.broadcast(offsets)
+    joined = ranked.join(offsets, on=[*g, "_b"], how="inner")
     credit = F.col("_npos").cast("double") * (
         F.col("_neg_before") + F.col("_neg_below") + F.lit(0.5) * F.col("_nneg")
     ).cast("double")

@@ -140,7 +140,7 @@ def test_rank_auc_matches_brute_force_with_ties_and_groups(spark):
     # Scores on a coarse grid so that many ties occur.
     pairs = [((i * 37) % 23 / 4.0, 1 if (i * 7) % 5 < 2 else 0, i % 3) for i in range(400)]
     df = spark.createDataFrame(pairs, "score double, label int, g int")
-    got = {r.g: r.auc_score for r in metrics.rank_auc(df, "score", "label", ["g"], buckets=8).collect()}
+    got = {r.g: r.auc_score for r in metrics.rank_auc(df, "score", "label", ["g"], buckets=8, rows_per_bucket=10).collect()}
     for g in range(3):
         expected = brute_force_auc([(s, y) for s, y, gg in pairs if gg == g])
         assert got[g] == pytest.approx(expected)
