@@ -165,6 +165,9 @@ def category_variants(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 # Above this many non-canonical spellings the rewrite uses a join instead of an
 # inline lookup map.
 INLINE_MAP_LIMIT = 10000
+# Up to this many spellings the join broadcasts the spelling table; above it
+# the join shuffles (and adaptive execution splits a hot value's partition).
+BROADCAST_MAP_LIMIT = 2_000_000
 
 
 def normalize_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -173,7 +176,9 @@ def normalize_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     The spelling table is small (one row per distinct spelling).  When its
     non-canonical part is within `INLINE_MAP_LIMIT` rows it is applied as a
     literal lookup map, with no shuffle of the data; otherwise each column is
-    rewritten through a join with the table.
+    rewritten through a left join with its part of the table, broadcast when
+    the table's row count is within `BROADCAST_MAP_LIMIT`, so a hot category
+    never gathers its rows in one join task.
     """
     names = list(columns)
     variants = category_variants(df, names).where(F.col("value") != F.col("canonical"))
@@ -188,11 +193,14 @@ def normalize_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                 lookup = F.create_map(*[F.lit(x) for kv in sorted(mapping[n].items()) for x in kv])
                 updates[n] = F.coalesce(F.try_element_at(lookup, F.col(n)), F.col(n))
         return df.withColumns(updates) if updates else df
+    small = variants.count() <= BROADCAST_MAP_LIMIT
     out = df
     for i, n in enumerate(names):
         m = variants.where(F.col("column_name") == F.lit(n)).select(
             F.col("value").alias(f"__v{i}"), F.col("canonical").alias(f"__c{i}")
         )
+        if small:
+            m = F.broadcast(m)
         out = (
             out.join(m, out[n] == m[f"__v{i}"], "left")
             .withColumn(n, F.coalesce(F.col(f"__c{i}"), F.col(n)))

@@ -189,6 +189,19 @@ def test_category_variants_and_normalize(spark):
     assert out == ["Yes", "Yes", "Yes", "Yes", " no", " no", None]
 
 
+@pytest.mark.parametrize("broadcast_limit", [2_000_000, 0])
+def test_normalize_categories_join_matches_inline_map(spark, monkeypatch, broadcast_limit):
+    # Made-up answers: a hot canonical value, its variants and a null.
+    rows = [("No",)] * 50 + [("no",), (" No",), ("Yes",), ("yes ",), ("Yes",), (None,)]
+    df = spark.createDataFrame(rows, "a string").withColumn("b", F.upper(F.col("a")))
+    inline = sorted(map(tuple, clean.normalize_categories(df, ["a", "b"]).collect()), key=repr)
+    monkeypatch.setattr(clean, "INLINE_MAP_LIMIT", 0)
+    monkeypatch.setattr(clean, "BROADCAST_MAP_LIMIT", broadcast_limit)
+    joined = sorted(map(tuple, clean.normalize_categories(df, ["a", "b"]).collect()), key=repr)
+    assert joined == inline
+    assert len(joined) == len(rows)
+
+
 def test_unreadable_cells(spark):
     # Made-up cells, some deliberately malformed.
     df = spark.createDataFrame([(1, "12", "NA"), (2, "", "4.5"), (3, None, "N/A")], "id long, a string, b string")
