@@ -16,9 +16,10 @@ at any later point, so de-duplication keeps every seen response id in state
 rather than expiring ids behind an event-time watermark, which would let a
 late copy through twice.  On a large cluster, run these jobs with the RocksDB
 state store provider so that state lives off the JVM heap.  Streaming
-de-duplication cannot drop copies before its shuffle, so all copies of one
-id that arrive in a micro-batch meet in one task; `maxFilesPerTrigger`
-bounds how many that can be.
+de-duplication has no map-side step, so it runs in two stages: first per
+(id, source partition), which spreads the copies of a hot id over as many
+tasks as the micro-batch has input partitions and leaves at most one copy
+per id and input partition, then per id.
 """
 
 from __future__ import annotations
@@ -130,9 +131,22 @@ def read_ingested(spark: SparkSession, run: StreamRun) -> DataFrame:
 # -------------------------------------------------------------------- dedup
 
 
+def drop_copies(stream: DataFrame, key: str = SURVEY_KEY) -> DataFrame:
+    """One row per `key` over the whole stream, in two de-duplication stages.
+
+    The first stage keys on (key, input partition), so copies of one id are
+    collapsed where they were read, spread over the tasks of the micro-batch;
+    the second stage, keyed on the id alone, meets at most one copy per input
+    partition.  Both stages keep their keys in the state store for good, so a
+    copy arriving at any later time is still dropped.
+    """
+    spread = stream.withColumn("_source_part", F.spark_partition_id())
+    return spread.dropDuplicates([key, "_source_part"]).drop("_source_part").dropDuplicates([key])
+
+
 def start_dedup(stream: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
     """Append the first delivery of each response id to the clean table."""
-    firsts = stream.dropDuplicates([SURVEY_KEY])
+    firsts = drop_copies(stream)
     writer = (
         firsts.writeStream.format("parquet")
         .outputMode("append")
@@ -177,7 +191,7 @@ def start_daily_intake(
     """
     late = (F.unix_micros("received_ts") - F.unix_micros("interview_ts")) >= F.lit(late_days * MICROS_PER_DAY)
     daily = (
-        stream.dropDuplicates([SURVEY_KEY])
+        drop_copies(stream)
         .groupBy(interview_date(F.col("interview_ts")).alias("interview_date"))
         .agg(
             F.count(F.lit(1)).alias("n_responses"),

@@ -85,6 +85,29 @@ def test_dedup_restart(spark, deliveries, scratch):
     assert got.count() == all_rows.select("response_id").distinct().count()
 
 
+def test_dedup_hot_id_restart(spark, sf001, scratch):
+    """One record's copies are a third of all deliveries, spread over files and batches."""
+    rows = read_survey_responses(spark, sf001).collect()
+    hot = rows[0]
+    base = rows[1:]
+    copies = [hot] * (len(base) // 2)
+    chunks = [base[i::4] + copies[i::4] for i in range(4)]
+    landing = os.path.join(scratch, "landing")
+    run = StreamRun(os.path.join(scratch, "out"), os.path.join(scratch, "ck"))
+    for wave in ([0, 1], [2, 3]):
+        for i in wave:
+            spark.createDataFrame(chunks[i], SURVEY_RESPONSES_SCHEMA).repartition(3).write.parquet(
+                os.path.join(landing, f"part-{i}")
+            )
+        stream = read_survey_stream(spark, os.path.join(landing, "*"), max_files_per_trigger=2)
+        run_to_end(start_dedup(stream, run))
+    got = read_appended(spark, run, SURVEY_RESPONSES_SCHEMA)
+    expected = spark.createDataFrame([hot, *base], SURVEY_RESPONSES_SCHEMA).dropDuplicates(["response_id"])
+    assert got.where(F.col("response_id") == hot["response_id"]).count() == 1
+    assert got.count() == got.select("response_id").distinct().count()
+    assert got.count() == expected.count()
+
+
 def test_class_counts_restart(spark, deliveries, scratch):
     landing, chunks, all_rows = deliveries
     run = StreamRun(os.path.join(scratch, "out"), os.path.join(scratch, "ck"))
