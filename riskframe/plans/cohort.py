@@ -265,17 +265,25 @@ def cohort_naive_bayes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _tree_report(spark: SparkSession, sf_dir: str, estimator, job: str, out_dir: str | None) -> DataFrame:
+    """Accuracy and score ROC area per split of a tree model.
+
+    Rows are scored once and written under the run folder; the counts and
+    the ranked ROC area, which reads its input several times, read that
+    table instead of running every tree again.
+    """
+    out = run_folder(spark, job, out_dir)
     prepared = cohort_model_table(read_cohort_exams(spark, sf_dir), COHORT_FEATURES)
     try:
         model = estimator.fit(prepared.train())
         scored = models.score(model, prepared.table, ["is_train", "label"]).withColumn(
             "split", F.when(F.col("is_train"), F.lit("train")).otherwise(F.lit("test"))
         )
+        scored = write_and_read(spark, scored, f"{out}/scored")
         counts = metrics.confusion_counts_for(scored, "label", "prediction", ["split"], [("train",), ("test",)])
         acc = metrics.accuracy_from_counts(counts)
         auc = metrics.rank_auc(scored, "p_positive", "label", ["split"])
         report = acc.join(auc, "split", "left").select("split", "rows", "accuracy", "auc_score")
-        return write_and_read(spark, report, f"{run_folder(spark, job, out_dir)}/result")
+        return write_and_read(spark, report, f"{out}/result")
     finally:
         prepared.release()
 

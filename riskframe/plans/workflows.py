@@ -155,10 +155,15 @@ def _scored_test(m: MixedModels) -> DataFrame:
     return sampling.union_all(*frames)
 
 
-def _test_metrics(m: MixedModels) -> DataFrame:
-    """Confusion counts and rates of every fitted candidate on the test rows, in candidate order."""
+def _test_metrics(m: MixedModels, scored: DataFrame | None = None) -> DataFrame:
+    """Confusion counts and rates of every fitted candidate on the test rows, in candidate order.
+
+    `scored` is the candidates' scored test rows when they are already at
+    hand; otherwise the test rows are scored here.
+    """
     names = list(m.fitted)
-    counts = metrics.confusion_counts_for(_scored_test(m), "label", "prediction", ["model"], [(n,) for n in names])
+    scored = _scored_test(m) if scored is None else scored
+    counts = metrics.confusion_counts_for(scored, "label", "prediction", ["model"], [(n,) for n in names])
     order = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("model")) - 1
     return metrics.with_rates(counts).withColumn("model_order", order.cast("int"))
 
@@ -168,6 +173,20 @@ def _publish(spark: SparkSession, df: DataFrame, job: str, out_dir: str | None)
     return write_and_read(spark, df, f"{run_folder(spark, job, out_dir)}/result")
 
 
+def _score_report(spark: SparkSession, m: MixedModels, job: str, out_dir: str | None) -> tuple[DataFrame, str]:
+    """Confusion counts, rates and score ROC area per candidate, from one scoring pass.
+
+    The test rows are scored once and written beside the result; the counts
+    and the ranked ROC area, which reads its input several times, both read
+    that table instead of running every model again.  Returns the report and
+    the run folder.
+    """
+    out = run_folder(spark, job, out_dir)
+    scored = write_and_read(spark, _scored_test(m), f"{out}/scored_test")
+    auc = metrics.rank_auc(scored, "p_positive", "label", ["model"])
+    return _test_metrics(m, scored).join(auc, "model", "left"), out
+
+
 def mixed_workflow(spark: SparkSession, sf_dir: str, out_dir: str | None = None, train_percent: int = 75) -> DataFrame:
     """Hold-out quality of three classifiers trained on rebalanced survey rows."""
     out = run_folder(spark, "mixed_workflow", out_dir)
@@ -240,10 +259,9 @@ def survey_random_forest(spark: SparkSession, sf_dir: str, out_dir: str | None =
     """Test confusion counts, hard-label AUC and score AUC of a 100-tree forest."""
     m = fit_mixed(read_survey_responses(spark, sf_dir), ["random_forest"])
     try:
-        scored = _scored_test(m)
-        auc = metrics.rank_auc(scored, "p_positive", "label", ["model"])
-        table = _test_metrics(m).join(auc, "model", "left").select("tn", "fp", "fn", "tp", "auc_hard", "auc_score")
-        return _publish(spark, table, "survey_random_forest", out_dir)
+        report, out = _score_report(spark, m, "survey_random_forest", out_dir)
+        table = report.select("tn", "fp", "fn", "tp", "auc_hard", "auc_score")
+        return write_and_read(spark, table, f"{out}/result")
     finally:
         m.release()
 
@@ -257,9 +275,9 @@ def survey_decision_tree(spark: SparkSession, sf_dir: str, out_dir: str | None =
     """
     m = fit_mixed(read_survey_responses(spark, sf_dir), ["decision_tree"])
     try:
-        auc = metrics.rank_auc(_scored_test(m), "p_positive", "label", ["model"])
-        table = _test_metrics(m).join(auc, "model", "left").select("tn", "fp", "fn", "tp", "auc_hard", "auc_score")
-        return _publish(spark, table, "survey_decision_tree", out_dir)
+        report, out = _score_report(spark, m, "survey_decision_tree", out_dir)
+        table = report.select("tn", "fp", "fn", "tp", "auc_hard", "auc_score")
+        return write_and_read(spark, table, f"{out}/result")
     finally:
         m.release()
 
@@ -268,11 +286,9 @@ def survey_model_auc_score(spark: SparkSession, sf_dir: str, out_dir: str | None
     """Probability-based and hard-label ROC areas of the three models on test rows."""
     m = fit_mixed(read_survey_responses(spark, sf_dir))
     try:
-        auc = metrics.rank_auc(_scored_test(m), "p_positive", "label", ["model"])
-        table = (
-            _test_metrics(m).join(auc, "model", "left").orderBy("model_order").select("model", "auc_score", "auc_hard")
-        )
-        return _publish(spark, table, "survey_model_auc_score", out_dir)
+        report, out = _score_report(spark, m, "survey_model_auc_score", out_dir)
+        table = report.orderBy("model_order").select("model", "auc_score", "auc_hard")
+        return write_and_read(spark, table, f"{out}/result")
     finally:
         m.release()
 
