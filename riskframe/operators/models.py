@@ -19,7 +19,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import DecisionTreeRegressor, GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,6 +88,39 @@ def decision_tree(
     return DecisionTreeClassifier(featuresCol=features_col, labelCol=label_col, maxDepth=max_depth, seed=seed)
 
 
+def probability_tree(
+    features_col: str = "features", label_col: str = "label", max_depth: int = 3, seed: int = DEFAULT_SEED
+) -> DecisionTreeRegressor:
+    """A classification tree on a 0/1 label that keeps every leaf's probability of 1.
+
+    Grown as a regression tree with variance impurity: for a 0/1 label a
+    node's variance is exactly half its Gini impurity, so every split is the
+    one the classification tree picks, and each leaf's mean is its share of
+    1s.  MLlib's classification tree merges sibling leaves that predict the
+    same class, which on a rare class can fold the whole tree into one leaf
+    with a single probability; the regression tree keeps the leaves apart.
+    Score it with `score_probability_tree`.
+    """
+    return DecisionTreeRegressor(
+        featuresCol=features_col, labelCol=label_col, maxDepth=max_depth, seed=seed, impurity="variance"
+    )
+
+
+def score_probability_tree(model: Model, df: DataFrame, keep: Sequence[str], name: str | None = None) -> DataFrame:
+    """Like `score`, for a `probability_tree`: p_positive is the leaf's share of 1s.
+
+    The predicted class is 1 when that share is above one half, as the
+    classification tree decides (an even leaf goes to class 0).
+    """
+    share = F.col("prediction").cast("double")
+    out = model.transform(df).select(
+        *keep,
+        share.alias("p_positive"),
+        (share > F.lit(0.5)).cast("double").alias("prediction"),
+    )
+    return out.withColumn("model", F.lit(name)) if name is not None else out
+
+
 # Candidates whose fit treats a row weight of k exactly as k copies of the row.
 WEIGHT_EXACT = {"logistic_regression", "naive_bayes"}
 

@@ -264,7 +264,9 @@ def cohort_naive_bayes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, NB_COHORT_SCHEMA)
 
 
-def _tree_report(spark: SparkSession, sf_dir: str, estimator, job: str, out_dir: str | None) -> DataFrame:
+def _tree_report(
+    spark: SparkSession, sf_dir: str, estimator, job: str, out_dir: str | None, scorer=models.score
+) -> DataFrame:
     """Accuracy and score ROC area per split of a tree model.
 
     Rows are scored once and written under the run folder; the counts and
@@ -275,7 +277,7 @@ def _tree_report(spark: SparkSession, sf_dir: str, estimator, job: str, out_dir:
     prepared = cohort_model_table(read_cohort_exams(spark, sf_dir), COHORT_FEATURES)
     try:
         model = estimator.fit(prepared.train())
-        scored = models.score(model, prepared.table, ["is_train", "label"]).withColumn(
+        scored = scorer(model, prepared.table, ["is_train", "label"]).withColumn(
             "split", F.when(F.col("is_train"), F.lit("train")).otherwise(F.lit("test"))
         )
         scored = write_and_read(spark, scored, f"{out}/scored")
@@ -294,8 +296,20 @@ def cohort_random_forest(spark: SparkSession, sf_dir: str, out_dir: str | None =
 
 
 def cohort_decision_tree(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One tree of depth 3: accuracy and score AUC per split."""
-    return _tree_report(spark, sf_dir, models.decision_tree(max_depth=3), "cohort_decision_tree", out_dir)
+    """One tree of depth 3: accuracy and score AUC per split.
+
+    The tree keeps each leaf's probability of a ten-year outcome even where
+    neighbouring leaves all predict 'no outcome', so the score ranks rows by
+    risk instead of giving every row the same probability.
+    """
+    return _tree_report(
+        spark,
+        sf_dir,
+        models.probability_tree(max_depth=3),
+        "cohort_decision_tree",
+        out_dir,
+        scorer=models.score_probability_tree,
+    )
 
 
 SIGNIFICANCE_SCHEMA = StructType(

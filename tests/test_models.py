@@ -9,8 +9,10 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from riskframe.operators import models
 from riskframe.plans import cohort, workflows
 from riskframe.sources import COHORT_FEATURES, read_cohort_exams, read_survey_responses
+from tests.conftest import data_root
 
 
 def newton_logistic(x: np.ndarray, y: np.ndarray, w: np.ndarray | None = None, ridge: float = 0.0, steps: int = 100):
@@ -98,6 +100,30 @@ def test_cohort_decision_tree_bound(spark, sf01):
     assert got["train"].rows + got["test"].rows > 0
 
 
+def test_cohort_decision_tree_bound_where_every_leaf_predicts_no(spark):
+    # At this size every depth-3 leaf predicts class 0, so a classification
+    # tree folds into one leaf; the score must still rank rows.
+    got = {r.split: r for r in cohort.cohort_decision_tree(spark, f"{data_root()}/sf0.1").collect()}
+    assert got["test"].auc_score >= 0.55
+
+
+def test_probability_tree_predicts_the_classification_tree_class(spark, sf01):
+    prepared = cohort.cohort_model_table(read_cohort_exams(spark, sf01), COHORT_FEATURES)
+    try:
+        train = prepared.train()
+        kept = models.probability_tree(max_depth=3).fit(train)
+        merged = models.decision_tree(max_depth=3).fit(train)
+        both = merged.transform(kept.transform(prepared.table).withColumnRenamed("prediction", "share"))
+        p1 = vector_to_array("probability").getItem(1)
+        assert both.where((F.col("share") > 0.5) != (F.col("prediction") == 1.0)).count() == 0
+        assert both.where((F.col("share") < 0) | (F.col("share") > 1)).count() == 0
+        # Merging only pools leaves, so the kept tree has at least as many distinct scores.
+        distinct = both.agg(F.count_distinct("share").alias("kept"), F.count_distinct(p1).alias("merged")).first()
+        assert distinct.kept >= distinct.merged
+    finally:
+        prepared.release()
+
+
 def test_survey_random_forest_bounds(spark, sf01):
     r = workflows.survey_random_forest(spark, sf01).first()
     assert r.auc_hard >= 0.6 and r.auc_score >= 0.7
