@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from riskframe.llm import (
     bpe_automaton,
     decontamination,
+    jaccard_join,
     language_id,
+    repeats,
     secrets,
+    spot_signatures,
     token_count,
     toxicity,
     url_filter,
@@ -57,11 +60,28 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return with_hold_out(toxicity.score_toxicity(documents, model), 5, 0)
 
 
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes or more that occur elsewhere."""
+    return repeats.remove_repeats(read_table(spark, folder, "documents")).drop("kept")
+
+
+def document_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word n-grams, directly or through others."""
+    return jaccard_join.cluster_documents(read_table(spark, folder, "documents"), words=4, percent=85)
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document, with their places."""
     return secrets.scan_secrets(read_table(spark, folder, "documents"))
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document and of an edited form, and how alike they are."""
+    found = spot_signatures.fingerprint_documents(read_table(spark, folder, "documents"))
+    digest = F.sha2("edited_text", 256).alias("edited_sha256")
+    return found.select("doc_id", "n_chars", digest, *found.columns[3:])
+
+
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each crawled page's address is allowed or blocked, and by which rule."""
     return url_filter.filter_urls(read_table(spark, folder, "pages"), URL_RULES)
