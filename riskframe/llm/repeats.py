@@ -23,7 +23,7 @@ from riskframe.llm.components import stored
 from riskframe.llm.suffix_sort import BASE, INVERSE, powers
 
 LENGTH = 400
-GRAM = 32
+GRAM = 128
 #: Text handled at once in the search for anchors.
 STRETCH = 1 << 22
 #: Bytes of passages sorted at once, and passages of one anchor from which their windows are counted by hash instead.
@@ -181,7 +181,7 @@ def repeated_by_hash(passages: DataFrame, length: int) -> DataFrame:
             for key, passage, copies in zip(*(batch.column(name).to_pylist() for name in ("key", "passage", "copies")), strict=True):
                 starts = range(len(passage) - length + 1)
                 hashes = [xxhash.xxh3_128_digest(passage[at : at + length]) for at in starts]
-                columns = pa.array([key] * len(starts)), pa.array(starts, pa.int32()), pa.array(hashes), pa.array([copies] * len(starts))
+                columns = [pa.array([key] * len(starts)), pa.array(starts, pa.int32()), pa.array(hashes), pa.array([copies] * len(starts))]
                 yield pa.RecordBatch.from_arrays(columns, names=["key", "first", "stretch", "copies"])
 
     stretches = passages.mapInArrow(list_stretches, "key long, first int, stretch binary, copies long")
