@@ -22,8 +22,8 @@ from riskframe.llm.batches import keep_rows, per_document
 from riskframe.llm.words import WordTable, sample_by_label
 
 #: Documents of each label, and the most characters of one, that a model learns from.
-SAMPLE_TOXIC = 1500
-SAMPLE_CLEAN = 4000
+SAMPLE_TOXIC = 1000
+SAMPLE_CLEAN = 2500
 SAMPLE_CHARS = 20_000
 #: Words in a passage.
 PASSAGE = 16
@@ -64,21 +64,22 @@ class ToxicityModel:
 
     def fit(self, samples: list[tuple[str, str]], steps: int) -> None:
         """Minimise the weighted cross-entropy of each document's worst passage by Adam over the whole sample."""
-        texts = [LETTERS.findall(text.lower()) for _, text in samples]
-        spread = Counter(word for words in texts for word in set(words))
-        least = max(3, len(samples) // ONE_IN)
-        places = {word: at for at, word in enumerate(sorted(word for word, n in spread.items() if n >= least))}
+        numbers: dict[str, int] = {}
+        texts = [
+            np.array([numbers.setdefault(word, len(numbers)) for word in LETTERS.findall(text.lower())], np.int64)
+            for _, text in samples
+        ]
+        spread = np.bincount(np.concatenate([np.unique(words) for words in texts]), minlength=len(numbers))
+        taught = spread >= max(3, len(samples) // ONE_IN)
+        places = [word for word, number in numbers.items() if taught[number]]
 
         # Words by passage, passages by document, and n-gram buckets by word.
-        sizes = [len(words) // PASSAGE + 1 for words in texts]
+        sizes = np.array([len(words) // PASSAGE + 1 for words in texts])
         passage_document = np.repeat(np.arange(len(texts)), sizes)
-        known = [
-            (first + at // PASSAGE, places[word])
-            for words, first in zip(texts, np.cumsum(sizes) - sizes, strict=True)
-            for at, word in enumerate(words)
-            if word in places
-        ]
-        word_passage, word = np.array(known, np.int64).reshape(-1, 2).T
+        firsts = np.cumsum(sizes) - sizes
+        word = np.concatenate(texts)
+        word_passage = np.concatenate([first + np.arange(len(words)) // PASSAGE for first, words in zip(firsts, texts, strict=True)])
+        word_passage, word = word_passage[taught[word]], (np.cumsum(taught) - 1)[word[taught[word]]]
         parts = [subwords(word) for word in places]
         lengths = [len(part) for part in parts]
         part_word = np.repeat(np.arange(len(parts)), lengths)
