@@ -131,23 +131,21 @@ def cluster_documents(
     """
     source = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
 
-    def keys(texts: list[str]) -> list[tuple[int, int]]:
-        return [(set_key(ngrams), len(ngrams)) for ngrams in (ngram_set(text, words) for text in texts)]
-
-    keyed = stored(per_document(source, keys, "key long, n_shingles long"), "keys")
-    first = stored(keyed.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id")), "first")
-
     chooser = source.sparkSession.sparkContext.broadcast(Prefixes(frequent_ngrams(source, words), percent))
 
-    def prefixes(texts: list[str]) -> list[tuple[int, int, list[int], int]]:
+    def describe(texts: list[str]) -> list[tuple[int, int, list[int], int]]:
         rows = []
         for text in texts:
             ngrams = ngram_set(text, words)
             rows.append((set_key(ngrams), len(ngrams), *chooser.value.choose(ngrams)))
         return rows
 
-    entries = per_document(source, prefixes, "key long, n long, prefix array<long>, least int")
-    entries = entries.join(first, ["key", "doc_id"]).select("key", "n", "least", F.explode("prefix").alias("ngram"))
+    keyed = stored(per_document(source, describe, "key long, n_shingles long, prefix array<long>, least int"), "keyed")
+    first = stored(keyed.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id")), "first")
+
+    entries = keyed.join(first, ["key", "doc_id"]).select(
+        "key", F.col("n_shingles").alias("n"), "least", F.size("prefix").alias("size"), F.explode("prefix").alias("ngram")
+    )
     heads = entries.groupBy("ngram").agg(F.min("key").alias("head"), F.max("key").alias("last")).where("head < last")
     entries = stored(entries.join(heads.drop("last"), "ngram"), "entries")
 
@@ -159,7 +157,9 @@ def cluster_documents(
     )
     sets = stored(sets.drop("doc_id").dropDuplicates(["key"]), "sets")
 
-    to_heads = entries.where("key != head").select(F.col("key").alias("a"), F.col("head").alias("b")).distinct()
+    # Copies have most of their prefixes in common; whatever this leaves out is compared below.
+    to_heads = entries.where("key != head").groupBy(F.col("key").alias("a"), F.col("head").alias("b"))
+    to_heads = to_heads.agg(F.count("*").alias("shared"), F.first("size").alias("size")).where("2 * shared >= size").select("a", "b")
     links = stored(similar(to_heads, sets, percent), "similar")
     groups = connected_components(links).withColumnRenamed("node", "key").withColumnRenamed("component", "part")
 
@@ -183,7 +183,7 @@ def cluster_documents(
     # Keys stand for all documents with that set; each is tied to the first of them.
     ends = links.join(first.select(F.col("key").alias("a"), F.col("doc_id").alias("x")), "a")
     ends = ends.join(first.select(F.col("key").alias("b"), F.col("doc_id").alias("y")), "b")
-    copies = keyed.join(first.withColumnRenamed("doc_id", "first_id"), "key", "left")
+    copies = keyed.drop("prefix", "least").join(first.withColumnRenamed("doc_id", "first_id"), "key", "left")
     copies = copies.withColumn("first_id", F.coalesce("first_id", "doc_id"))
     parts = connected_components(ends.select(F.col("x").alias("a"), F.col("y").alias("b")))
     parts = parts.select(F.col("node").alias("first_id"), "component")
