@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from riskframe.llm.batches import keep_rows, per_document
 from riskframe.llm.words import WordTable, sample_by_label
 
-#: Documents of each label, and the most characters of one, that a model learns from.
-SAMPLE_TOXIC = 1000
-SAMPLE_CLEAN = 2500
+#: Documents of each label, and the most characters of one, that a model learns from; many clean ones keep it from
+#: finding fault with them.
+SAMPLE_TOXIC = 600
+SAMPLE_CLEAN = 5000
 SAMPLE_CHARS = 20_000
 #: Words in a passage.
 PASSAGE = 16
@@ -31,7 +32,7 @@ PASSAGE = 16
 ONE_IN = 80
 BUCKETS = 1 << 16
 WIDTH = 8
-STEPS = 120
+STEPS = 100
 LEARNING_RATE = 0.05
 DECAY = 3e-5
 SIZES = (3, 4, 5)
