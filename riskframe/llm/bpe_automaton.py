@@ -30,7 +30,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]
 #: Characters that str.split() takes for white space and the vocabulary doesn't.
 SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 #: Pieces, words and table cells that a Python worker keeps; it starts anew beyond them.
-KEPT = 300_000
+KEPT = 200_000
 KEPT_CELLS = 1_000_000
 #: The state in which a word begins; every token can follow it.
 NOTHING = -1

@@ -149,18 +149,21 @@ def cluster_documents(
     heads = entries.groupBy("ngram").agg(F.min("key").alias("head"), F.max("key").alias("last")).where("head < last")
     entries = stored(entries.join(heads.drop("last"), "ngram"), "entries")
 
-    needed = small_or_shuffled(entries.select("key").distinct().join(first, "key").select("doc_id"))
-    sets = per_document(
-        source.join(needed, "doc_id", "left_semi"),
-        lambda texts: [(set_key(ngrams), ngrams.tolist()) for ngrams in (ngram_set(text, words) for text in texts)],
-        "key long, ngrams array<long>",
-    )
-    sets = stored(sets.drop("doc_id").dropDuplicates(["key"]), "sets")
+    def similar_pairs(pairs: DataFrame) -> DataFrame:
+        """The pairs of keys with similar sets; only the sets that they name are read."""
+        pairs = stored(pairs, "pairs")
+        named = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(first, "key").select("doc_id")
+        sets = per_document(
+            source.join(small_or_shuffled(stored(named, "named")), "doc_id", "left_semi"),
+            lambda texts: [(set_key(ngrams), ngrams.tolist()) for ngrams in (ngram_set(text, words) for text in texts)],
+            "key long, ngrams array<long>",
+        )
+        return similar(pairs, stored(sets.drop("doc_id"), "sets"), percent)
 
     # Copies have most of their prefixes in common; whatever this leaves out is compared below.
     to_heads = entries.where("key != head").groupBy(F.col("key").alias("a"), F.col("head").alias("b"))
     to_heads = to_heads.agg(F.count("*").alias("shared"), F.first("size").alias("size")).where("2 * shared >= size").select("a", "b")
-    links = stored(similar(to_heads, sets, percent), "similar")
+    links = stored(similar_pairs(to_heads), "similar")
     groups = connected_components(links).withColumnRenamed("node", "key").withColumnRenamed("component", "part")
 
     entries = entries.join(groups, "key", "left").withColumn("part", F.coalesce("part", "key"))
@@ -178,7 +181,7 @@ def cluster_documents(
         .where("shared >= least")
         .select("a", "b")
     )
-    links = links.union(similar(rest, sets, percent))
+    links = links.union(similar_pairs(rest))
 
     # Keys stand for all documents with that set; each is tied to the first of them.
     ends = links.join(first.select(F.col("key").alias("a"), F.col("doc_id").alias("x")), "a")

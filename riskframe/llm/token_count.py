@@ -22,7 +22,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 #: Rank of a pair that no merge joins.
 NO_MERGE = np.iinfo(np.int64).max
 #: Words whose counts a Python worker keeps; it starts anew beyond them.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 200_000
 #: Marks a piece that can't be counted apart from the white space around it.
 NOT_ALONE = -(1 << 60)
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Words whose numbers a Python worker keeps; it starts anew beyond them.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 150_000
 
 
 def id_remainder(doc_id: Column, divisor: int) -> Column:
