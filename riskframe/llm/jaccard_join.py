@@ -31,8 +31,10 @@ FREQUENT_IN_TASK = 4
 FREQUENT = 20
 #: Frequent n-grams that are sent to all tasks; the order of the rest does not need their numbers.
 MOST_FREQUENT = 200_000
+#: Other documents assumed for an n-gram that isn't frequent: common words meet by chance.
+CHANCE = 0.1
 #: Most prefix n-grams that a pair may have to share.
-MOST_SHARED = 4
+MOST_SHARED = 8
 #: What a comparison costs beside reading one prefix entry.
 COMPARISON = 20.0
 #: Sets whose ids may be broadcast.
@@ -77,7 +79,7 @@ class Prefixes:
             counts = np.where(self.ngrams[at] == ngrams, self.counts[at], 1)
         order = np.lexsort((ngrams, counts))
         overlap = -(-self.percent * len(ngrams) // 100)
-        others = np.cumsum(counts[order] - 1)
+        others = np.cumsum(np.maximum(counts[order] - 1, CHANCE))
         shortest = len(ngrams) - overlap
         costs = [
             shortest + shared + others[shortest + shared - 1] * (1 + COMPARISON / shared)
