@@ -184,7 +184,7 @@ class _Decoder:
     def __init__(self, specification: str) -> None:
         self.specification = specification
 
-    def __call__(self, ids):  # noqa: ANN001, ANN204
+    def __call__(self, ids):
         automaton = token_automaton(self.specification)
         return ids.map(lambda row: "" if row is None else automaton.decode(row))
 
