@@ -94,8 +94,10 @@ def in_ranges(documents: DataFrame) -> DataFrame:
     n = documents.count() // ROWS_IN_RANGE + 1
     cuts = documents.approxQuantile("doc_id", [at / n for at in range(1, n)], 0.2 / n) if n > 1 else []
     splits = [-float("inf"), *sorted(set(cuts)), float("inf")]
-    ranged = documents.withColumn("id_number", F.col("doc_id").cast("double"))
-    ranged = Bucketizer(splits=splits, inputCol="id_number", outputCol="range").transform(ranged).drop("id_number")
+    ranged = documents.withColumn("range", F.lit(0.0))
+    if cuts:
+        ranged = documents.withColumn("id_number", F.col("doc_id").cast("double"))
+        ranged = Bucketizer(splits=splits, inputCol="id_number", outputCol="range").transform(ranged).drop("id_number")
     heads = sorted((row.range, row.head) for row in ranged.groupBy("range").agg(F.max("doc_id").alias("head")).collect())
     followers = [(head, heads[(at + 1) % len(heads)][0]) for at, (_, head) in enumerate(heads)]
     lent = documents.sparkSession.createDataFrame(followers, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, lent_to double")
