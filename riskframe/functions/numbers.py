@@ -18,10 +18,10 @@ from riskframe.functions.columns import as_column
 NUMBER_TEXT = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 
 # The same form with no white space allowed, used to classify stored text.
-STRICT_NUMBER_TEXT = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+STRICT_NUMBER_TEXT = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 # An optional minus sign followed by digits only.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 POSITIVE_INFINITY = float("inf")
 
@@ -53,7 +53,8 @@ def read_truncated_int(text: Column | str) -> Column:
     '27.43' gives 27, '-27.43' gives -27, '1e2' gives 100 and ' 7 ' gives 7;
     'NA', '', 'NaN' and junk give null.
     """
-    return truncate_to_int(read_number(text))
+    # Infinity, from an exponent too large, fits no int and so needs no test of its own.
+    return truncate_to_int(F.regexp_extract(as_column(text), NUMBER_TEXT, 1).try_cast("double"))
 
 
 def is_integer_text(text: Column | str) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from riskframe.sources.storage import run_folder
 from riskframe.functions.columns import all_present, floating_columns, stack_columns
 from riskframe.functions.numbers import read_number, read_truncated_int
 
@@ -162,9 +163,6 @@ def category_variants(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-# Above this many non-canonical spellings the rewrite uses a join instead of an
-# inline lookup map.
-INLINE_MAP_LIMIT = 10000
 # Up to this many spellings the join broadcasts the spelling table; above it
 # the join shuffles (and adaptive execution splits a hot value's partition).
 BROADCAST_MAP_LIMIT = 2_000_000
@@ -173,26 +171,17 @@ BROADCAST_MAP_LIMIT = 2_000_000
 def normalize_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rewrite each non-null value of the listed columns to its canonical spelling.
 
-    The spelling table is small (one row per distinct spelling).  When its
-    non-canonical part is within `INLINE_MAP_LIMIT` rows it is applied as a
-    literal lookup map, with no shuffle of the data; otherwise each column is
-    rewritten through a left join with its part of the table, broadcast when
-    the table's row count is within `BROADCAST_MAP_LIMIT`, so a hot category
-    never gathers its rows in one join task.
+    The spelling table, one row per distinct spelling, is written once.  Each
+    column is rewritten through a left join with its part of it, broadcast
+    when the table's row count is within `BROADCAST_MAP_LIMIT`, so a hot
+    category never gathers its rows in one join task.
     """
     names = list(columns)
-    variants = category_variants(df, names).where(F.col("value") != F.col("canonical"))
-    rows = variants.select("column_name", "value", "canonical").limit(INLINE_MAP_LIMIT + 1).collect()
-    if len(rows) <= INLINE_MAP_LIMIT:
-        mapping: dict[str, dict[str, str]] = {n: {} for n in names}
-        for row in rows:
-            mapping[row["column_name"]][row["value"]] = row["canonical"]
-        updates = {}
-        for n in names:
-            if mapping[n]:
-                lookup = F.create_map(*[F.lit(x) for kv in sorted(mapping[n].items()) for x in kv])
-                updates[n] = F.coalesce(F.try_element_at(lookup, F.col(n)), F.col(n))
-        return df.withColumns(updates) if updates else df
+    spark = df.sparkSession
+    path = f"{run_folder(spark, 'spellings', None)}/variants"
+    found = category_variants(df, names).where(F.col("value") != F.col("canonical"))
+    found.select("column_name", "value", "canonical").write.parquet(path)
+    variants = spark.read.parquet(path)
     small = variants.count() <= BROADCAST_MAP_LIMIT
     out = df
     for i, n in enumerate(names):

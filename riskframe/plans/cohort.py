@@ -365,7 +365,8 @@ def cohort_csv_inferred_types(spark: SparkSession, sf_dir: str, out_dir: str | N
     """
     out = run_folder(spark, "cohort_csv", out_dir)
     path = f"{out}/cohort_exams_csv"
-    read_cohort_exams(spark, sf_dir).write.option("header", True).csv(path)
+    keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    read_cohort_exams(spark, sf_dir).write.options(header=True, **keep_spaces).csv(path)
     plain = read_csv(spark, path)
     na_null = read_csv(spark, path, null_value="NA")
     rows = [

@@ -5,15 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import profile
-from riskframe.sources import read_cohort_exams, read_survey_responses
+from riskframe.sources.tables import read_as_found
 
 
 def schema_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every column of the survey and cohort tables as read: position, type, nullability."""
-    return profile.schema_report(
-        spark,
-        {
-            "survey_responses": read_survey_responses(spark, sf_dir),
-            "cohort_exams": read_cohort_exams(spark, sf_dir),
-        },
-    )
+    names = ("survey_responses", "cohort_exams")
+    return profile.schema_report(spark, {name: read_as_found(spark, sf_dir, name) for name in names})

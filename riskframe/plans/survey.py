@@ -17,6 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from riskframe.functions.columns import all_present, unpivot_row
 from riskframe.functions.split import train_flag
+from riskframe.sources.tables import read_as_found
 from riskframe.operators import clean, features, metrics, profile, sampling
 from riskframe.sources import (
     SURVEY_CATEGORICAL,
@@ -177,7 +178,7 @@ def survey_numeric_by_class(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def survey_column_roles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Modelling role of every survey column: label, categorical, numeric or excluded."""
-    raw = read_survey_responses(spark, sf_dir)
+    raw = read_as_found(spark, sf_dir, "survey_responses")
     return features.column_roles_table(spark, raw, SURVEY_LABEL, SURVEY_EXCLUDED)
 
 

@@ -120,10 +120,31 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a Parquet table with a declared schema."""
+    """Read a Parquet table with a declared schema.
+
+    A declared column that the file lacks or holds as another type raises an
+    error that names it; further columns of the file are left out.
+    """
+    found = {field.name: field.dataType.simpleString() for field in spark.read.parquet(path).schema}
+    faults = [
+        f"{field.name} is {found.get(field.name, 'missing')}, not {field.dataType.simpleString()}"
+        for field in schema
+        # Files may hold timestamps without a time zone; they are read in the session's.
+        if found.get(field.name, "").removesuffix("_ntz") != field.dataType.simpleString()
+    ]
+    if faults:
+        raise ValueError(f"{path}: {'; '.join(faults)}")
     return spark.read.schema(schema).parquet(path)
 
 
+def read_as_found(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder with the columns and types that its file holds."""
+    with_zone = {"timestamp_ntz": "timestamp"}
+    table = spark.read.parquet(table_path(folder, name))
+    zoned = {f.name: table[f.name].cast(with_zone[f.dataType.simpleString()]) for f in table.schema if f.dataType.simpleString() in with_zone}
+    return table.withColumns(zoned) if zoned else table
+
+
 def read_survey_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The survey responses of a table folder, read with their declared schema."""
     return read_table(spark, table_path(folder, "survey_responses"), SURVEY_RESPONSES_SCHEMA)

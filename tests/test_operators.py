@@ -8,7 +8,11 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from riskframe.functions.numbers import is_integer_text, read_truncated_int
 from riskframe.operators import clean, features, metrics, models, profile, sampling
+from riskframe.plans.reports import schema_report
+from riskframe.plans.survey import survey_column_roles
+from riskframe.sources import read_cohort_exams
 
 
 def test_sentinel_to_null_is_exact(spark):
@@ -190,16 +194,13 @@ def test_category_variants_and_normalize(spark):
 
 
 @pytest.mark.parametrize("broadcast_limit", [2_000_000, 0])
-def test_normalize_categories_join_matches_inline_map(spark, monkeypatch, broadcast_limit):
+def test_normalize_categories_with_and_without_broadcast(spark, monkeypatch, broadcast_limit):
     # Made-up answers: a hot canonical value, its variants and a null.
     rows = [("No",)] * 50 + [("no",), (" No",), ("Yes",), ("yes ",), ("Yes",), (None,)]
     df = spark.createDataFrame(rows, "a string").withColumn("b", F.upper(F.col("a")))
-    inline = sorted(map(tuple, clean.normalize_categories(df, ["a", "b"]).collect()), key=repr)
-    monkeypatch.setattr(clean, "INLINE_MAP_LIMIT", 0)
     monkeypatch.setattr(clean, "BROADCAST_MAP_LIMIT", broadcast_limit)
-    joined = sorted(map(tuple, clean.normalize_categories(df, ["a", "b"]).collect()), key=repr)
-    assert joined == inline
-    assert len(joined) == len(rows)
+    found = clean.normalize_categories(df, ["a", "b"]).groupBy("a", "b").count().collect()
+    assert {tuple(row) for row in found} == {("No", "NO", 52), ("Yes", "YES", 3), (None, None, 1)}
 
 
 def test_unreadable_cells(spark):
@@ -256,3 +257,22 @@ def test_split_helpers_agree(spark):
     assert {r.k for r in test.collect()} == {k for k, t in flagged.items() if not t}
     seventy = {r.k for r in sampling.train_test_split(df, "k", 70)[0].collect()}
     assert seventy <= {k for k, t in flagged.items() if t}
+
+
+def test_integer_text_ends_at_the_last_character(spark):
+    df = spark.createDataFrame([("27",), ("27\n",), ("-3",), ("1e999",)], "t string")
+    assert [r[0] for r in df.select(is_integer_text("t")).collect()] == [True, False, True, False]
+    assert [r[0] for r in df.select(read_truncated_int("t")).collect()] == [27, 27, -3, None]
+
+
+def test_changed_files_are_named_and_reported(spark, sf001, scratch):
+    exams = spark.read.parquet(f"{sf001}/cohort_exams.parquet")
+    changed = exams.withColumnRenamed("BMI", "bmi_value").withColumn("age", F.col("age").cast("string"))
+    changed.write.parquet(f"{scratch}/cohort_exams.parquet")
+    spark.read.parquet(f"{sf001}/survey_responses.parquet").withColumn("extra", F.lit(1)).write.parquet(f"{scratch}/survey_responses.parquet")
+    with pytest.raises(ValueError, match="age is string, not int; BMI is missing"):
+        read_cohort_exams(spark, scratch)
+    reported = {(r.table_name, r.column_name): r.data_type for r in schema_report(spark, scratch).collect()}
+    assert reported["cohort_exams", "age"] == "string"
+    assert ("cohort_exams", "bmi_value") in reported and ("survey_responses", "extra") in reported
+    assert "extra" in {r.column_name for r in survey_column_roles(spark, scratch).collect()}
