@@ -5,14 +5,16 @@ number of n-grams near their beginnings.  A document with frequent n-grams
 there takes a longer prefix and must share more of it before it is compared,
 which pays where the prefix would otherwise bring many candidates.
 
-Equal sets count as one.  Links to each n-gram's first set are looked for
-before all others; sets that these already connect are not compared again, so
-a large group of near copies costs little more than its size.
+Equal sets count as one.  In a few rounds, each set is first compared with one
+other that holds many of the same n-grams; sets that these links already
+connect are not compared again, so a large group of near copies costs little
+more than its size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,10 @@ CHANCE = 0.1
 MOST_SHARED = 8
 #: What a comparison costs beside reading one prefix entry.
 COMPARISON = 20.0
+#: Rounds of single comparisons go on while more pairs than this for each prefix entry are left,
+#: and while a round leaves at most this share of the pairs before it.
+PAIRS_PER_ENTRY = 10
+WORTHWHILE = 0.7
 #: Sets whose ids may be broadcast.
 BROADCAST_ROWS = 1_000_000
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9))
@@ -69,10 +75,10 @@ class Prefixes:
         self.ngrams = np.array(sorted(frequent), np.int64)
         self.counts = np.array([frequent[ngram] for ngram in sorted(frequent)], np.int64)
 
-    def choose(self, ngrams: np.ndarray) -> tuple[list[int], int]:
-        """A set's prefix, and how many of its n-grams a similar set must share."""
+    def choose(self, ngrams: np.ndarray) -> tuple[list[int], float]:
+        """A set's prefix, and the share of rare n-grams in the set."""
         if not len(ngrams):
-            return [], 0
+            return [], 1.0
         counts = np.ones(len(ngrams), np.int64)
         if len(self.ngrams):
             at = np.minimum(np.searchsorted(self.ngrams, ngrams), len(self.ngrams) - 1)
@@ -86,7 +92,7 @@ class Prefixes:
             for shared in range(1, min(MOST_SHARED, overlap) + 1)
         ]
         shared = int(np.argmin(costs)) + 1
-        return ngrams[order[: shortest + shared]].tolist(), shared
+        return ngrams[order[: shortest + shared]].tolist(), float(np.mean(counts == 1))
 
 
 def frequent_ngrams(documents: DataFrame, size: int) -> dict[int, int]:
@@ -96,14 +102,14 @@ def frequent_ngrams(documents: DataFrame, size: int) -> dict[int, int]:
     order n-grams and set prefix lengths; no link depends on them.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for batch in batches for part in slices(batch, limit=16 << 20)):
             sets = [ngram_set(text or "", size) for text in batch.column("text").to_pylist()]
             ngrams, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *sets]), return_counts=True)
-            often = counts >= FREQUENT_IN_TASK
-            yield pa.RecordBatch.from_arrays([pa.array(ngrams[often]), pa.array(counts[often])], names=["ngram", "n"])
+            kept = counts >= FREQUENT_IN_TASK
+            yield pa.RecordBatch.from_arrays([pa.array(ngrams[kept]), pa.array(counts[kept])], names=["ngram", "n"])
 
-    counted = documents.select("text").mapInArrow(count, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
+    counted = documents.select("text").mapInArrow(often, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
     rows = counted.where(F.col("n") >= FREQUENT).orderBy(F.desc("n"), "ngram").limit(MOST_FREQUENT).collect()
     return {row.ngram: row.n for row in rows}
 
@@ -122,6 +128,35 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").where(100 * shared >= percent * union).select("a", "b")
 
 
+def across_parts(entries: DataFrame) -> DataFrame:
+    """The entries whose n-gram occurs in several parts."""
+    mixed = entries.groupBy("ngram").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    return entries.join(mixed.select("ngram"), "ngram")
+
+
+def pairs_across(entries: DataFrame) -> float:
+    """How many pairs of entries have one n-gram and different parts."""
+    counts = entries.groupBy("ngram", "part").agg(F.count("*").cast("double").alias("n"))
+    counts = counts.groupBy("ngram").agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
+    return counts.agg(F.sum("pairs")).first()[0] or 0.0
+
+
+def one_partner(entries: DataFrame, percent: int, turn: int) -> DataFrame:
+    """For each key at most one pair `a, b`, with a key of another part that has many of its n-grams.
+
+    Each n-gram offers one key.  At first it is the one with the fewest rare n-grams, as a copy with few changes of its
+    own is closest to all others of its group; later turns offer other keys.
+    """
+    place = F.xxhash64("key", F.lit(turn)) if turn else F.col("rare")
+    offers = entries.groupBy("ngram").agg(F.min(F.struct(place.alias("place"), "key", "part")).alias("offer"))
+    offers = offers.select("ngram", F.col("offer.key").alias("other"), F.col("offer.part").alias("other_part"))
+    shared = entries.join(offers, "ngram").where("part != other_part").groupBy("key", "other")
+    shared = shared.agg(F.count("*").alias("shared"), F.first("n").alias("n"), F.first("after").alias("after"))
+    shared = shared.where(100 * (F.col("shared") + F.col("after")) >= percent * F.col("n"))
+    best = shared.groupBy("key").agg(F.max_by("other", F.struct("shared", "other")).alias("other"))
+    return best.select(F.greatest("key", "other").alias("a"), F.least("key", "other").alias("b")).distinct()
+
+
 def cluster_documents(
     documents: DataFrame, words: int = WORDS, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -135,21 +170,25 @@ def cluster_documents(
 
     chooser = source.sparkSession.sparkContext.broadcast(Prefixes(frequent_ngrams(source, words), percent))
 
-    def describe(texts: list[str]) -> list[tuple[int, int, list[int], int]]:
+    def describe(texts: list[str]) -> list[tuple[int, int, list[int], float]]:
         rows = []
         for text in texts:
             ngrams = ngram_set(text, words)
             rows.append((set_key(ngrams), len(ngrams), *chooser.value.choose(ngrams)))
         return rows
 
-    keyed = stored(per_document(source, describe, "key long, n_shingles long, prefix array<long>, least int"), "keyed")
+    keyed = stored(per_document(source, describe, "key long, n_shingles long, prefix array<long>, rare double"), "keyed")
     first = stored(keyed.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id")), "first")
 
     entries = keyed.join(first, ["key", "doc_id"]).select(
-        "key", F.col("n_shingles").alias("n"), "least", F.size("prefix").alias("size"), F.explode("prefix").alias("ngram")
+        "key",
+        F.col("n_shingles").alias("n"),
+        (F.col("n_shingles") - F.size("prefix")).alias("after"),
+        "rare",
+        F.explode("prefix").alias("ngram"),
+        F.col("key").alias("part"),
     )
-    heads = entries.groupBy("ngram").agg(F.min("key").alias("head"), F.max("key").alias("last")).where("head < last")
-    entries = stored(entries.join(heads.drop("last"), "ngram"), "entries")
+    entries = stored(across_parts(entries), "entries")
 
     def similar_pairs(pairs: DataFrame) -> DataFrame:
         """The pairs of keys with similar sets; only the sets that they name are read."""
@@ -162,25 +201,30 @@ def cluster_documents(
         )
         return similar(pairs, stored(sets.drop("doc_id"), "sets"), percent)
 
-    # Copies have most of their prefixes in common; whatever this leaves out is compared below.
-    to_heads = entries.where("key != head").groupBy(F.col("key").alias("a"), F.col("head").alias("b"))
-    to_heads = to_heads.agg(F.count("*").alias("shared"), F.first("size").alias("size")).where("2 * shared >= size").select("a", "b")
-    links = stored(similar_pairs(to_heads), "similar")
-    groups = connected_components(links).withColumnRenamed("node", "key").withColumnRenamed("component", "part")
-
-    entries = entries.join(groups, "key", "left").withColumn("part", F.coalesce("part", "key"))
-    mixed = entries.groupBy("ngram").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    entries = stored(entries.join(mixed.select("ngram"), "ngram").drop("head"), "mixed")
-    left = entries.select("ngram", *(F.col(name).alias(f"a_{name}") for name in ("key", "n", "least", "part")))
-    right = entries.select("ngram", *(F.col(name).alias(f"b_{name}") for name in ("key", "n", "least", "part")))
+    links = None
+    open_pairs = pairs_across(entries)
+    for turn in count():
+        found = similar_pairs(one_partner(entries, percent, turn))
+        links = stored(found if links is None else links.union(found), "similar")
+        groups = connected_components(links).withColumnRenamed("node", "key").withColumnRenamed("component", "part")
+        entries = entries.drop("part").join(groups, "key", "left").withColumn("part", F.coalesce("part", "key"))
+        entries = stored(across_parts(entries), "entries")
+        before, open_pairs = open_pairs, pairs_across(entries)
+        if open_pairs <= PAIRS_PER_ENTRY * entries.count() or open_pairs > WORTHWHILE * before:
+            break
+
+    left = entries.select("ngram", *(F.col(name).alias(f"a_{name}") for name in ("key", "n", "after", "part")))
+    right = entries.select("ngram", *(F.col(name).alias(f"b_{name}") for name in ("key", "n", "after", "part")))
     fits = (F.col("a_part") != F.col("b_part")) & (F.col("a_n") * 100 >= F.col("b_n") * percent)
     fits &= (F.col("a_n") < F.col("b_n")) | ((F.col("a_n") == F.col("b_n")) & (F.col("a_key") < F.col("b_key")))
+    # The prefix that ends first has met all of the other set, so only n-grams after it can add to those shared.
+    most = F.count("*") + F.max(F.greatest("a_after", "b_after"))
     rest = (
         left.join(right, "ngram")
         .where(fits)
         .groupBy(F.col("a_key").alias("a"), F.col("b_key").alias("b"))
-        .agg(F.count("*").alias("shared"), F.min(F.least("a_least", "b_least")).alias("least"))
-        .where("shared >= least")
+        .agg(most.alias("most"), F.max(F.col("a_n") + F.col("b_n")).alias("sizes"))
+        .where((100 + percent) * F.col("most") >= percent * F.col("sizes"))
         .select("a", "b")
     )
     links = links.union(similar_pairs(rest))
@@ -188,7 +232,7 @@ def cluster_documents(
     # Keys stand for all documents with that set; each is tied to the first of them.
     ends = links.join(first.select(F.col("key").alias("a"), F.col("doc_id").alias("x")), "a")
     ends = ends.join(first.select(F.col("key").alias("b"), F.col("doc_id").alias("y")), "b")
-    copies = keyed.drop("prefix", "least").join(first.withColumnRenamed("doc_id", "first_id"), "key", "left")
+    copies = keyed.drop("prefix", "rare").join(first.withColumnRenamed("doc_id", "first_id"), "key", "left")
     copies = copies.withColumn("first_id", F.coalesce("first_id", "doc_id"))
     parts = connected_components(ends.select(F.col("x").alias("a"), F.col("y").alias("b")))
     parts = parts.select(F.col("node").alias("first_id"), "component")
