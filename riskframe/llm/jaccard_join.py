@@ -5,16 +5,14 @@ number of n-grams near their beginnings.  A document with frequent n-grams
 there takes a longer prefix and must share more of it before it is compared,
 which pays where the prefix would otherwise bring many candidates.
 
-Equal sets count as one.  In a few rounds, each set is first compared with one
-other that holds many of the same n-grams; sets that these links already
-connect are not compared again, so a large group of near copies costs little
-more than its size.
+Equal sets count as one.  Each set is first compared with one other that holds
+many of the same n-grams; sets that these links already connect are not
+compared again, so a large group of near copies costs little more than its size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -39,10 +37,6 @@ CHANCE = 0.1
 MOST_SHARED = 8
 #: What a comparison costs beside reading one prefix entry.
 COMPARISON = 20.0
-#: Rounds of single comparisons go on while more pairs than this for each prefix entry are left,
-#: and while a round leaves at most this share of the pairs before it.
-PAIRS_PER_ENTRY = 10
-WORTHWHILE = 0.7
 #: Sets whose ids may be broadcast.
 BROADCAST_ROWS = 1_000_000
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9))
@@ -134,23 +128,15 @@ def across_parts(entries: DataFrame) -> DataFrame:
     return entries.join(mixed.select("ngram"), "ngram")
 
 
-def pairs_across(entries: DataFrame) -> float:
-    """How many pairs of entries have one n-gram and different parts."""
-    counts = entries.groupBy("ngram", "part").agg(F.count("*").cast("double").alias("n"))
-    counts = counts.groupBy("ngram").agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
-    return counts.agg(F.sum("pairs")).first()[0] or 0.0
+def one_partner(entries: DataFrame, percent: int) -> DataFrame:
+    """For each key at most one pair `a, b`, with a key that has many of its n-grams.
 
-
-def one_partner(entries: DataFrame, percent: int, turn: int) -> DataFrame:
-    """For each key at most one pair `a, b`, with a key of another part that has many of its n-grams.
-
-    Each n-gram offers one key.  At first it is the one with the fewest rare n-grams, as a copy with few changes of its
-    own is closest to all others of its group; later turns offer other keys.
+    Each n-gram offers the key with the fewest rare n-grams: a copy with few changes of its own is closest to all others
+    of its group.
     """
-    place = F.xxhash64("key", F.lit(turn)) if turn else F.col("rare")
-    offers = entries.groupBy("ngram").agg(F.min(F.struct(place.alias("place"), "key", "part")).alias("offer"))
-    offers = offers.select("ngram", F.col("offer.key").alias("other"), F.col("offer.part").alias("other_part"))
-    shared = entries.join(offers, "ngram").where("part != other_part").groupBy("key", "other")
+    offers = entries.groupBy("ngram").agg(F.min(F.struct("rare", "key")).alias("offer"))
+    offers = offers.select("ngram", F.col("offer.key").alias("other"))
+    shared = entries.join(offers, "ngram").where("key != other").groupBy("key", "other")
     shared = shared.agg(F.count("*").alias("shared"), F.first("n").alias("n"), F.first("after").alias("after"))
     shared = shared.where(100 * (F.col("shared") + F.col("after")) >= percent * F.col("n"))
     best = shared.groupBy("key").agg(F.max_by("other", F.struct("shared", "other")).alias("other"))
@@ -201,17 +187,10 @@ def cluster_documents(
         )
         return similar(pairs, stored(sets.drop("doc_id"), "sets"), percent)
 
-    links = None
-    open_pairs = pairs_across(entries)
-    for turn in count():
-        found = similar_pairs(one_partner(entries, percent, turn))
-        links = stored(found if links is None else links.union(found), "similar")
-        groups = connected_components(links).withColumnRenamed("node", "key").withColumnRenamed("component", "part")
-        entries = entries.drop("part").join(groups, "key", "left").withColumn("part", F.coalesce("part", "key"))
-        entries = stored(across_parts(entries), "entries")
-        before, open_pairs = open_pairs, pairs_across(entries)
-        if open_pairs <= PAIRS_PER_ENTRY * entries.count() or open_pairs > WORTHWHILE * before:
-            break
+    links = stored(similar_pairs(one_partner(entries, percent)), "similar")
+    groups = connected_components(links).withColumnRenamed("node", "key").withColumnRenamed("component", "part")
+    entries = entries.drop("part", "rare").join(groups, "key", "left").withColumn("part", F.coalesce("part", "key"))
+    entries = stored(across_parts(entries), "mixed")
 
     left = entries.select("ngram", *(F.col(name).alias(f"a_{name}") for name in ("key", "n", "after", "part")))
     right = entries.select("ngram", *(F.col(name).alias(f"b_{name}") for name in ("key", "n", "after", "part")))
