@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Imputer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -95,15 +94,13 @@ def clean_typed(
     return typed.where(all_present(typed, required))
 
 
-def dedup_by_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """One row per key value.
+def drop_copies(df: DataFrame) -> DataFrame:
+    """One row for each group of rows that are equal in all columns.
 
-    Rows sharing a key are assumed to be copies, so any one may be kept.
     Spark plans this as a hash aggregate that drops copies inside each task
-    before shuffling on the key.
+    before the shuffle, without sorting whole rows.
     """
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+    return df.distinct()
 
 
 def unreadable_cells(df: DataFrame, key: str, columns: Sequence[str], sentinel: str = "NA") -> DataFrame:
@@ -129,15 +126,12 @@ def impute_mean(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill null and NaN in numeric columns with each column's mean.
 
     Columns become double first, so an integer column receives the exact mean
-    rather than a truncated one.  The means come from MLlib's `Imputer`, a
-    single distributed aggregate.
+    rather than a truncated one.  The means come from one aggregate; a column
+    without any value stays null.
     """
-    names = list(columns)
-    as_double = df.withColumns({n: F.col(n).cast("double") for n in names})
-    tmp = [f"__imputed_{i}" for i in range(len(names))]
-    model = Imputer(inputCols=names, outputCols=tmp, strategy="mean").fit(as_double)
-    filled = model.transform(as_double)
-    return filled.withColumns({n: F.col(t) for n, t in zip(names, tmp)}).drop(*tmp)
+    present = {n: F.nanvl(F.col(n).cast("double"), F.lit(None).cast("double")) for n in columns}
+    means = df.agg(*[F.avg(value).alias(n) for n, value in present.items()]).first()
+    return df.withColumns({n: F.coalesce(value, F.lit(means[n]).cast("double")) for n, value in present.items()})
 
 
 def fold_key(value: Column) -> Column:

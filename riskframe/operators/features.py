@@ -100,6 +100,7 @@ class CategoryEncoding:
     numeric: list[str]
     labels: dict[str, list[str]]
     features_col: str
+    keeps_unseen: bool = False
 
     @property
     def encoded(self) -> list[str]:
@@ -108,7 +109,7 @@ class CategoryEncoding:
 
     def feature_names(self) -> list[str]:
         """Name of every slot of the feature vector, 'column=value' for one-hot slots."""
-        names = [f"{c}={v}" for c in self.encoded for v in self.labels[c][:-1]]
+        names = [f"{c}={v}" for c in self.encoded for v in (self.labels[c] if self.keeps_unseen else self.labels[c][:-1])]
         return names + list(self.numeric)
 
     def transform(self, df: DataFrame) -> DataFrame:
@@ -128,7 +129,8 @@ def fit_category_encoding(
     Indices follow training frequency (most frequent first, ties by value);
     each column with m values gets m - 1 indicator slots and its last value is
     all zeros.  With `handle_invalid='skip'`, rows holding a value unseen in
-    training are left out when transforming.  A column with a single value
+    training are left out when transforming; with `'keep'` they are the last
+    value, all zeros, and each known value has its own slot.  A column with a single value
     carries no information and gets no block.  Blocks come in column order,
     then the numeric columns.
     """
@@ -149,7 +151,7 @@ def fit_category_encoding(
         )
     stages.append(VectorAssembler(inputCols=vec_cols + list(numeric), outputCol=features_col, handleInvalid="error"))
     model = Pipeline(stages=stages).fit(df)
-    return CategoryEncoding(model, cats, list(numeric), labels, features_col)
+    return CategoryEncoding(model, cats, list(numeric), labels, features_col, handle_invalid == "keep")
 
 
 def fit_minmax(df: DataFrame, columns: Sequence[str], features_col: str = "features") -> PipelineModel:

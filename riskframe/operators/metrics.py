@@ -146,29 +146,20 @@ def baseline_accuracy(df: DataFrame, label: Column | str, negative: str) -> Data
 OFFSETS_BROADCAST_LIMIT = 1_000_000
 
 
-def _range_bounds(
-    df: DataFrame, col: str, group_cols: Sequence[str], buckets: int, accuracy: int, rows_per_bucket: int
-) -> tuple[list[float], int]:
-    """Cut points that split the rows of `df` into ranges of `col` of similar size.
-
-    One aggregate pass gives the row count, `buckets` - 1 approximate
-    quantiles and an estimate of the number of groups; every k-th quantile is
-    kept so each range holds about `rows_per_bucket` rows (at most `buckets`
-    ranges, none for small input).  Returns the cut points and the estimate.
+def _range_bounds(df: DataFrame, col: str, group_cols: Sequence[str], rows_per_range: int) -> tuple[list[float], int]:
+    """Cut points that split the rows of `df` into ranges of `col` of about `rows_per_range` rows.
+
+    The number of ranges follows the number of rows; small input has one range
+    and no cut points.  Also returns an estimate of the number of groups.
     """
-    probs = [i / buckets for i in range(1, buckets)]
     groups = F.approx_count_distinct(F.struct(*group_cols)) if group_cols else F.lit(1)
-    row = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(col, probs, accuracy).alias("q"),
-        groups.alias("g"),
-    ).first()
-    ranges = min(buckets, -(-row["n"] // max(rows_per_bucket, 1)))
-    if ranges <= 1 or not row["q"]:
+    row = df.agg(F.count(F.lit(1)).alias("n"), groups.alias("g")).first()
+    ranges = -(-row["n"] // rows_per_range)
+    if ranges <= 1:
         return [], row["g"]
-    quantiles = row["q"]
-    picked = [quantiles[round(j * buckets / ranges) - 1] for j in range(1, ranges)]
-    return sorted({float(b) for b in picked if b is not None and math.isfinite(b)}), row["g"]
+    shares = [i / ranges for i in range(1, ranges)]
+    cuts = df.agg(F.percentile_approx(col, shares, max(10_000, 10 * ranges))).first()[0]
+    return sorted({float(cut) for cut in cuts if math.isfinite(cut)}), row["g"]
 
 
 def rank_auc(
@@ -176,16 +167,13 @@ def rank_auc(
     score: str,
     label: str,
     group_cols: Sequence[str] = (),
-    buckets: int = 1024,
-    accuracy: int = 10000,
     rows_per_bucket: int = 1_000_000,
 ) -> DataFrame:
     """Exact ROC area of a continuous score, per group: P(score+ > score-), ties half.
 
     Distributed rank-sum: rows collapse to (group, distinct score) counts of
     positives and negatives; the distinct scores are cut into ranges at
-    approximate quantiles, about `rows_per_bucket` distinct scores each and
-    at most `buckets` ranges; a window inside each range and a prefix over
+    approximate quantiles, about `rows_per_bucket` distinct scores each; a window inside each range and a prefix over
     the range totals give, for each score, the negatives ranked below it.
     No task ever holds more than one range of distinct scores, and the only
     data moved to every task is the table of range offsets, whose size is
@@ -204,7 +192,7 @@ def rank_auc(
     per_score = usable.groupBy(*g, s.cast("double").alias("_s")).agg(
         F.count_if(y == 1).alias("_npos"), F.count_if(y == 0).alias("_nneg")
     )
-    bounds, n_groups = _range_bounds(per_score, "_s", g, buckets, accuracy, rows_per_bucket)
+    bounds, n_groups = _range_bounds(per_score, "_s", g, rows_per_bucket)
     if bounds:
         cut = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="_s", outputCol="_b")
         keyed = cut.transform(per_score)

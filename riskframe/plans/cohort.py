@@ -139,7 +139,7 @@ def cohort_impute_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cohort_dedup_exams(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per participant id; repeated exam rows are identical copies."""
-    return clean.dedup_by_key(read_cohort_exams(spark, sf_dir), COHORT_KEY)
+    return clean.drop_copies(read_cohort_exams(spark, sf_dir))
 
 
 def cohort_train_test_split(spark: SparkSession, sf_dir: str) -> DataFrame:

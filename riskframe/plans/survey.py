@@ -191,7 +191,7 @@ def survey_filter_class(spark: SparkSession, sf_dir: str, value: str = POSITIVE)
 def survey_dedup_responses(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per response id, written as the de-duplicated response table."""
     out = run_folder(spark, "survey_dedup", out_dir)
-    deduped = clean.dedup_by_key(read_survey_responses(spark, sf_dir), SURVEY_KEY)
+    deduped = clean.drop_copies(read_survey_responses(spark, sf_dir))
     return write_and_read(spark, deduped, f"{out}/survey_responses_dedup")
 
 

@@ -144,12 +144,40 @@ def test_rank_auc_matches_brute_force_with_ties_and_groups(spark):
     # Scores on a coarse grid so that many ties occur.
     pairs = [((i * 37) % 23 / 4.0, 1 if (i * 7) % 5 < 2 else 0, i % 3) for i in range(400)]
     df = spark.createDataFrame(pairs, "score double, label int, g int")
-    got = {r.g: r.auc_score for r in metrics.rank_auc(df, "score", "label", ["g"], buckets=8, rows_per_bucket=10).collect()}
+    got = {r.g: r.auc_score for r in metrics.rank_auc(df, "score", "label", ["g"], rows_per_bucket=10).collect()}
     for g in range(3):
         expected = brute_force_auc([(s, y) for s, y, gg in pairs if gg == g])
         assert got[g] == pytest.approx(expected)
 
 
+def test_slot_names_cover_the_vector_when_unseen_values_are_kept(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("b", 3.0), ("c", 4.0)], "cat string, x double")
+    enc = features.fit_category_encoding(df, ["cat"], ["x"], handle_invalid="keep")
+    unseen = spark.createDataFrame([("z", 5.0)], "cat string, x double")
+    assert enc.transform(unseen).first().features.toArray().tolist() == [0.0, 0.0, 0.0, 5.0]
+    assert enc.feature_names() == ["cat=a", "cat=b", "cat=c", "x"]
+
+
+def test_dropping_copies_needs_no_sort(spark):
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (2, None)], "id int, v string")
+    out = clean.drop_copies(df)
+    assert sorted(tuple(row) for row in out.collect()) == [(1, "a"), (2, None)]
+    assert "Sort" not in out._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rank_auc_has_no_largest_number_of_ranges(spark):
+    pairs = [(i / 3000, (i * 7) % 5 % 2) for i in range(3000)]
+    df = spark.createDataFrame(pairs, "score double, label int")
+    bounds, _ = metrics._range_bounds(df, "score", [], 2)
+    assert len(bounds) > 1024
+    assert metrics.rank_auc(df, "score", "label", rows_per_bucket=2).first().auc_score == pytest.approx(brute_force_auc(pairs))
+
+
+def test_impute_mean_leaves_an_empty_column_null(spark):
+    df = spark.createDataFrame([(1, None), (None, None), (4, float("nan"))], "a int, b double")
+    assert [tuple(row) for row in clean.impute_mean(df, ["a", "b"]).collect()] == [(1.0, None), (2.5, None), (4.0, None)]
+
+
 def test_rank_auc_null_when_one_class(spark):
     df = spark.createDataFrame([(0.3, 0), (0.5, 0)], "score double, label int")
     assert metrics.rank_auc(df, "score", "label").first().auc_score is None
