@@ -189,20 +189,31 @@ def logistic_terms(model, names: Sequence[str]) -> list[tuple[str, float]]:
     return [("intercept", float(model.intercept))] + [(n, float(c)) for n, c in zip(names, coefs)]
 
 
-def naive_bayes_terms(model, names: Sequence[str], class_names: Sequence) -> list[tuple[object, str, float]]:
+def class_weights(df: DataFrame, weight_col: str | None = None, label_col: str = "label") -> list[float]:
+    """Total weight of the rows with label 0 and of those with label 1; rows weigh 1 without a weight column."""
+    weight = F.col(weight_col) if weight_col else F.lit(1.0)
+    sums = [F.coalesce(F.sum(F.when(F.col(label_col) == c, weight)), F.lit(0.0)) for c in (0, 1)]
+    return [float(total) for total in df.agg(*[s.alias(f"c{i}") for i, s in enumerate(sums)]).first()]
+
+
+def naive_bayes_terms(
+    model, names: Sequence[str], class_names: Sequence, weights: Sequence[float], smoothing: float = 1.0
+) -> list[tuple[object, str, float]]:
     """(class, 'prior', prior) and (class, feature, theta) as probabilities.
 
+    `weights` are the classes' total row weights in training.  The model knows
+    only classes that occurred there; one that did not has smoothed values.
+
     MLlib stores log-probabilities; priors are (n_c + s) / (n + k s) and thetas
     (sum of f in c + s) / (sum of all features in c + F s) for smoothing s.
     """
-    pi = model.pi.toArray().tolist()
-    theta = model.theta.toArray().tolist()
+    fitted = iter(model.theta.toArray().tolist())
+    total = sum(weights) + smoothing * len(class_names)
     rows = []
-    for k, cls in enumerate(class_names):
-        if k >= len(pi):
-            continue
-        rows.append((cls, "prior", math.exp(pi[k])))
-        rows += [(cls, n, math.exp(t)) for n, t in zip(names, theta[k])]
+    for cls, weight in zip(class_names, weights, strict=True):
+        theta = [math.exp(t) for t in next(fitted)] if weight > 0 else [1 / len(names)] * len(names)
+        rows.append((cls, "prior", (weight + smoothing) / total))
+        rows += [(cls, n, t) for n, t in zip(names, theta, strict=True)]
     return rows
 
 

@@ -1,23 +1,37 @@
-"""Layout of tables that iterative training reads many times."""
+"""Layout of tables that iterative training reads many times.
+
+The number of partitions is the session's `spark.sql.shuffle.partitions`, never
+the number of cores, so a model does not depend on the machines that fit it.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def training_partitions(df: DataFrame) -> int:
+    """How many partitions a table for training gets."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Deal rows out evenly, for work whose result does not depend on their places."""
+    return df.repartition(training_partitions(df))
 
 
-def balanced_for_training(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows evenly over at least `min_partitions` partitions before heavy work.
+def repeatable_layout(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Place each row by its content alone, however the input was divided.
 
-    Model fitting makes many passes over its input, one task per partition per
-    pass, so an input that arrives as a handful of large files would run on a
-    handful of cores.  Inputs that already have enough partitions, as any
-    large table does, are returned unchanged and cost no shuffle.  Rows are
-    dealt round-robin rather than hashed on a key: every copy of a record
-    shares its key, so a large group of copies would land in one partition.
-    Spark sorts each input partition before dealing, which keeps the layout
-    the same when a task is retried.
+    A forest draws its bootstrap samples by partition and position, so the same
+    rows in other places give another forest.  Equal rows are counted first and
+    dealt out in at most `partitions` shares, so many copies of one record do
+    not meet in one task.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    n = partitions or training_partitions(df)
+    columns = df.columns
+    counted = df.groupBy(*columns).agg(F.count("*").alias("__copies"))
+    shares = F.expr(f"transform(sequence(1, least(__copies, {n})), i -> (__copies - i) div {n} + 1)")
+    dealt = counted.select(*columns, F.posexplode(shares).alias("__share", "__times"))
+    placed = dealt.repartition(n, *columns, "__share").sortWithinPartitions(*columns, "__share")
+    return placed.withColumn("__copy", F.explode(F.expr("array_repeat(true, int(__times))"))).select(*columns)

@@ -28,7 +28,7 @@ from riskframe.functions.columns import all_present
 from riskframe.functions.numbers import read_number
 from riskframe.functions.split import train_flag
 from riskframe.operators import clean, features, metrics, models, profile, sampling
-from riskframe.operators.training import balanced_for_training
+from riskframe.operators.training import repeatable_layout, spread_rows
 from riskframe.sources import (
     COHORT_ALL_FEATURES,
     COHORT_FEATURES,
@@ -183,8 +183,9 @@ def cohort_score_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 @dataclass
 class CohortModelTable:
-    """Cleaned, split and scaled cohort rows, persisted for repeated fitting."""
+    """Cleaned, split and scaled cohort rows; `rows` are those before scaling, persisted for repeated fitting."""
 
+    rows: DataFrame
     table: DataFrame
     scaler: PipelineModel
     feature_names: list[str]
@@ -196,7 +197,7 @@ class CohortModelTable:
         return self.table.where(~F.col("is_train"))
 
     def release(self) -> None:
-        self.table.unpersist()
+        self.rows.unpersist()
 
 
 def cohort_model_table(
@@ -205,8 +206,8 @@ def cohort_model_table(
     """Usable rows with is_train, label (double) and min-max scaled features.
 
     The scaler is fitted on all usable rows, both splits, as the numeric
-    workflow does.  For training, the table is balanced over the cluster and
-    persisted, because every model reads it several times.
+    workflow does.  For training, the parsed rows get a repeatable layout and
+    are persisted, because the scaler and every model read them.
     """
     text_needed = [c for c in COHORT_TEXT_COLUMNS if c in feature_names]
     typed = clean.cast_strings(raw, text_needed, target="int")
@@ -216,10 +217,11 @@ def cohort_model_table(
         F.col(COHORT_LABEL).cast("double").alias("label"),
         *feature_names,
     )
-    usable = balanced_for_training(usable)
+    if persist:
+        usable = repeatable_layout(usable).persist()
     scaler = features.fit_minmax(usable, feature_names)
     table = features.scale_features(usable, scaler).select(COHORT_KEY, "is_train", "label", "features")
-    return CohortModelTable(table.persist() if persist else table, scaler, list(feature_names))
+    return CohortModelTable(usable, table, scaler, list(feature_names))
 
 
 def cohort_scaled_features(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -258,7 +260,7 @@ def cohort_naive_bayes(spark: SparkSession, sf_dir: str) -> DataFrame:
     prepared = cohort_model_table(read_cohort_exams(spark, sf_dir), COHORT_FEATURES)
     try:
         nb = models.naive_bayes().fit(prepared.train())
-        rows = models.naive_bayes_terms(nb, COHORT_FEATURES, [0, 1])
+        rows = models.naive_bayes_terms(nb, COHORT_FEATURES, [0, 1], models.class_weights(prepared.train()))
     finally:
         prepared.release()
     return spark.createDataFrame(rows, NB_COHORT_SCHEMA)
@@ -331,7 +333,7 @@ def cohort_significant_columns(spark: SparkSession, sf_dir: str, alpha: float =
         cleaned.select(F.col(COHORT_LABEL).cast("double").alias("label"), *COHORT_ALL_FEATURES)
     )
     # Each IRLS iteration is a pass over the rows, so they are read and parsed once.
-    prepared = balanced_for_training(assembled).persist()
+    prepared = spread_rows(assembled).persist()
     try:
         rows = models.significance(prepared, "features", "label", COHORT_ALL_FEATURES, alpha)
     finally:

@@ -10,14 +10,14 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from riskframe.plans.workflows import fit_mixed
-from riskframe.sources import SURVEY_RESPONSES_SCHEMA, read_survey_responses, run_folder, table_path
+from riskframe.sources import SURVEY_RESPONSES_SCHEMA, has_table, read_survey_responses, run_folder, table_path, write_table
 from riskframe.streaming.intake import (
     StreamRun,
     read_appended,
     read_ingested,
+    read_latest,
     read_survey_stream,
     run_to_end,
     start_class_counts,
@@ -44,44 +44,43 @@ def survey_stream_dedup(spark: SparkSession, sf_dir: str, out_dir: str | None =
     return read_appended(spark, run, SURVEY_RESPONSES_SCHEMA)
 
 
-CLASS_COUNT_SCHEMA = StructType([StructField("label", StringType()), StructField("n", LongType())])
-
-
 def survey_stream_class_counts(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running deliveries per exact label value while responses stream in."""
     run = stream_run(spark, "survey_stream_class_counts", out_dir)
     run_to_end(start_class_counts(read_survey_stream(spark, table_path(sf_dir, "survey_responses")), run))
-    return spark.read.schema(CLASS_COUNT_SCHEMA).parquet(run.output)
+    return read_latest(spark, run)
 
 
 def survey_stream_daily_intake(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Distinct responses, positives and late arrivals per UTC interview date, kept current."""
     run = stream_run(spark, "survey_stream_daily_intake", out_dir)
     run_to_end(start_daily_intake(read_survey_stream(spark, table_path(sf_dir, "survey_responses")), run))
-    return spark.read.parquet(run.output)
+    return read_latest(spark, run)
 
 
 def survey_stream_missing_counts(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running null and NaN counts per column while responses stream in."""
     run = stream_run(spark, "survey_stream_missing_counts", out_dir)
     run_to_end(start_missing_counts(read_survey_stream(spark, table_path(sf_dir, "survey_responses")), run))
-    return spark.read.parquet(run.output)
+    return read_latest(spark, run)
 
 
 def survey_stream_score(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit the mixed workflow's logistic regression, save it, then score the stream.
+    """Score the stream with the mixed workflow's logistic regression.
 
-    The saved pipeline (feature preparation plus classifier) is loaded back,
-    as a separately deployed scoring job would, and applied to deliveries as
-    they arrive.
+    The first run fits the pipeline (feature preparation plus classifier) and
+    saves it; a resumed one loads it, so all rows are scored by one model.
     """
     base = run_folder(spark, "survey_stream_score", out_dir)
-    m = fit_mixed(read_survey_responses(spark, sf_dir), ["logistic_regression"])
-    try:
-        pipeline = PipelineModel(stages=[*m.encoding.model.stages, m.fitted["logistic_regression"]])
-        pipeline.write().overwrite().save(f"{base}/model")
-    finally:
-        m.release()
+    # Written after the model: a run that stopped while saving it leaves no such table.
+    if not has_table(spark, f"{base}/model_saved"):
+        m = fit_mixed(read_survey_responses(spark, sf_dir), ["logistic_regression"])
+        try:
+            pipeline = PipelineModel(stages=[*m.encoding.model.stages, m.fitted["logistic_regression"]])
+            pipeline.write().overwrite().save(f"{base}/model")
+        finally:
+            m.release()
+        write_table(spark.range(1), f"{base}/model_saved")
     model = PipelineModel.load(f"{base}/model")
     run = StreamRun(f"{base}/table", f"{base}/checkpoint")
     run_to_end(start_scoring(read_survey_stream(spark, table_path(sf_dir, "survey_responses")), model, run))

@@ -19,14 +19,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.ml import Model
+from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from riskframe.functions.split import train_flag
 from riskframe.operators import clean, features, metrics, models, profile, sampling
-from riskframe.operators.training import balanced_for_training
+from riskframe.operators.training import repeatable_layout, spread_rows
 from riskframe.plans.cohort import COEFFICIENT_SCHEMA, cohort_model_table
 from riskframe.plans.survey import NEGATIVE, POSITIVE, complete_responses, fit_survey_encoding, survey_training
 from riskframe.sources import (
@@ -54,7 +54,11 @@ def _split_name() -> F.Column:
 def compare_on_cohort(
     spark: SparkSession, raw: DataFrame, feature_names: list[str], out: str, candidates: list[str] | None = None
 ) -> DataFrame:
-    """Fit each candidate on training rows; accuracy per model and split."""
+    """Fit each candidate on training rows; accuracy per model and split.
+
+    The most accurate one on the test rows is saved with its scaler, as one
+    pipeline over the cleaned columns, under `<out>/best_model`.
+    """
     names = candidates or models.CANDIDATE_MODELS
     prepared = cohort_model_table(raw, feature_names)
     try:
@@ -71,7 +75,12 @@ def compare_on_cohort(
         acc = metrics.accuracy_from_counts(counts).withColumn("model_order", order)
         best = metrics.mark_best(acc, "split", "accuracy", "model_order")
         table = best.select("model", "split", "rows", "correct", "accuracy", "is_best")
-        return write_and_read(spark, table, f"{out}/model_accuracy")
+        written = write_and_read(spark, table, f"{out}/model_accuracy")
+        winner = written.where("is_best").orderBy(F.col("split") == "train").first()
+        if winner:
+            best_model = PipelineModel(stages=[*prepared.scaler.stages, fitted[winner["model"]]])
+            best_model.write().overwrite().save(f"{out}/best_model")
+        return written
     finally:
         prepared.release()
 
@@ -133,10 +142,10 @@ def fit_mixed(
     enc = fit_survey_encoding(t.rebalanced)
     label = features.binary_label(SURVEY_LABEL, POSITIVE, NEGATIVE).alias("label")
     weight = sampling.rebalance_weight(SURVEY_LABEL, t.balance).alias("weight")
-    train = enc.transform(t.train).select(SURVEY_KEY, label, enc.features_col, weight)
-    train = balanced_for_training(train).persist()
+    placed = repeatable_layout(t.train.select(SURVEY_KEY, *enc.categorical, *enc.numeric, SURVEY_LABEL))
+    train = enc.transform(placed).select(SURVEY_KEY, label, enc.features_col, weight).persist()
     test = enc.transform(t.test).select(SURVEY_KEY, label, enc.features_col)
-    test = balanced_for_training(test).persist()
+    test = spread_rows(test).persist()
     replicated = sampling.replicate_rows(train, F.col("weight").cast("int")).select("label", enc.features_col)
     jobs = {}
     for name in candidates or models.CANDIDATE_MODELS:
@@ -249,7 +258,8 @@ def survey_naive_bayes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Naive Bayes priors and per-feature probabilities on rebalanced rows."""
     m = fit_mixed(read_survey_responses(spark, sf_dir), ["naive_bayes"])
     try:
-        rows = models.naive_bayes_terms(m.fitted["naive_bayes"], m.encoding.feature_names(), [NEGATIVE, POSITIVE])
+        weights = models.class_weights(m.train, "weight")
+        rows = models.naive_bayes_terms(m.fitted["naive_bayes"], m.encoding.feature_names(), [NEGATIVE, POSITIVE], weights)
     finally:
         m.release()
     return spark.createDataFrame(rows, NB_SURVEY_SCHEMA)

@@ -1,6 +1,6 @@
 """Readers, declared schemas and writers for the health tables."""
 
-from riskframe.sources.storage import run_folder, shared_folder, write_and_read, write_table
+from riskframe.sources.storage import has_table, run_folder, shared_folder, write_and_read, write_table
 from riskframe.sources.tables import (
     COHORT_ALL_FEATURES,
     COHORT_EXAMS_SCHEMA,
@@ -43,6 +43,7 @@ __all__ = [
     "SURVEY_RESPONSES_SCHEMA",
     "SURVEY_SOURCE_COLUMNS",
     "SURVEY_STATES_SCHEMA",
+    "has_table",
     "read_cohort_exams",
     "read_csv",
     "read_survey_responses",

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
@@ -39,6 +40,15 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
+def has_table(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table has been written to `path`."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:
+        return False
+    return True
+
+
 def write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write a result table, then hand back a DataFrame over the written files.
 

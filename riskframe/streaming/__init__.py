@@ -5,6 +5,7 @@ from riskframe.streaming.intake import (
     interview_date,
     read_appended,
     read_ingested,
+    read_latest,
     read_survey_stream,
     run_to_end,
     start_class_counts,
@@ -22,6 +23,7 @@ __all__ = [
     "interview_date",
     "read_appended",
     "read_ingested",
+    "read_latest",
     "read_survey_stream",
     "run_to_end",
     "start_class_counts",

@@ -7,9 +7,12 @@ losing or repeating rows:
 
 * append-only results (clean rows, first deliveries, scores) use the Parquet
   file sink, whose commit log makes each micro-batch land exactly once;
-* running aggregates are kept in the state store and the whole result table is
-  rewritten per micro-batch through `foreachBatch`, which is idempotent
-  because a replayed batch writes the same table again.
+* running aggregates are kept in the state store, and each micro-batch writes
+  the whole result as a new version of its own, which a replayed batch writes
+  again.  Readers take the newest complete version; older ones may be deleted.
+
+A backlog is worked off in micro-batches of a bounded number of files, so
+results appear as it goes.
 
 Re-delivered copies carry the same timestamps as the original but may arrive
 at any later point, so de-duplication keeps every seen response id in state
@@ -19,7 +22,8 @@ state store provider so that state lives off the JVM heap.  Streaming
 de-duplication has no map-side step, so it runs in two stages: first per
 (id, source partition), which spreads the copies of a hot id over as many
 tasks as the micro-batch has input partitions and leaves at most one copy
-per id and input partition, then per id.
+per id and input partition, then per id.  Only the second stage has to
+remember; ids of the first expire some time after they arrived.
 """
 
 from __future__ import annotations
@@ -38,6 +42,10 @@ from riskframe.operators import models
 from riskframe.sources import SURVEY_KEY, SURVEY_LABEL, SURVEY_RESPONSES_SCHEMA, SURVEY_SOURCE_COLUMNS, run_folder
 
 MICROS_PER_DAY = 86_400_000_000
+#: Files that one micro-batch takes unless a job says otherwise.
+FILES_PER_BATCH = 100
+#: How long the first de-duplication stage remembers an id after its arrival.
+FIRST_STAGE_MEMORY = "10 minutes"
 
 
 def stream_glob(path: str) -> str:
@@ -53,11 +61,9 @@ def stream_glob(path: str) -> str:
     return f"{p[:-1]}[{p[-1]}]"
 
 
-def read_survey_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_survey_stream(spark: SparkSession, source: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Survey deliveries under `source` as a stream, with the declared schema."""
-    reader = spark.readStream.schema(SURVEY_RESPONSES_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(SURVEY_RESPONSES_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_glob(source))
 
 
@@ -81,15 +87,26 @@ def _start(writer, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def _rewrite_table(path: str):
-    """foreachBatch sink that replaces the table with the batch's full result."""
+def _write_version(path: str):
+    """foreachBatch sink that writes the full result as a version named by the batch.
+
+    The results have a row for each label, date or column.  Each version is one
+    file, so it appears as a whole or not at all.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.repartition(1).write.mode("overwrite").parquet(f"{path}/version={batch_id}")
 
     return write
 
 
+def read_latest(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """The newest complete version of a running aggregate."""
+    versions = spark.read.parquet(run.output)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == F.lit(newest)).drop("version")
+
+
 # ------------------------------------------------------------------- ingest
 
 
@@ -137,11 +154,12 @@ def drop_copies(stream: DataFrame, key: str = SURVEY_KEY) -> DataFrame:
     The first stage keys on (key, input partition), so copies of one id are
     collapsed where they were read, spread over the tasks of the micro-batch;
     the second stage, keyed on the id alone, meets at most one copy per input
-    partition.  Both stages keep their keys in the state store for good, so a
-    copy arriving at any later time is still dropped.
+    partition.  The second stage keeps its keys in the state store for good, so
+    a copy arriving at any later time is still dropped.
     """
-    spread = stream.withColumn("_source_part", F.spark_partition_id())
-    return spread.dropDuplicates([key, "_source_part"]).drop("_source_part").dropDuplicates([key])
+    spread = stream.withColumns({"_source_part": F.spark_partition_id(), "_arrived": F.current_timestamp()})
+    firsts = spread.withWatermark("_arrived", FIRST_STAGE_MEMORY).dropDuplicatesWithinWatermark([key, "_source_part"])
+    return firsts.drop("_source_part", "_arrived").dropDuplicates([key])
 
 
 def start_dedup(stream: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
@@ -169,7 +187,7 @@ def start_class_counts(stream: DataFrame, run: StreamRun, available_now: bool =
     counts = stream.groupBy(F.col(SURVEY_LABEL).alias("label")).agg(F.count(F.lit(1)).alias("n"))
     writer = (
         counts.writeStream.outputMode("complete")
-        .foreachBatch(_rewrite_table(run.output))
+        .foreachBatch(_write_version(run.output))
         .option("checkpointLocation", run.checkpoint)
     )
     return _start(writer, available_now)
@@ -201,7 +219,7 @@ def start_daily_intake(
     )
     writer = (
         daily.writeStream.outputMode("complete")
-        .foreachBatch(_rewrite_table(run.output))
+        .foreachBatch(_write_version(run.output))
         .option("checkpointLocation", run.checkpoint)
     )
     return _start(writer, available_now)
@@ -219,10 +237,10 @@ def start_missing_counts(stream: DataFrame, run: StreamRun, available_now: bool
         entries.append((name, [F.col(f"null_{i}"), F.col(f"nan_{i}")]))
     wide = stream.agg(*aggs)
 
+    publish = _write_version(run.output)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(unpivot_row("column_name", entries, ["n_null", "n_nan"])).write.mode("overwrite").parquet(
-            run.output
-        )
+        publish(batch.select(unpivot_row("column_name", entries, ["n_null", "n_nan"])), batch_id)
 
     writer = wide.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", run.checkpoint)
     return _start(writer, available_now)

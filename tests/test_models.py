@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -145,8 +146,25 @@ def test_model_auc_score_bounds(spark, sf01):
     assert rows["random_forest"].auc_score >= 0.65 and rows["naive_bayes"].auc_score >= 0.65
 
 
+def test_forest_does_not_depend_on_partitions(spark, sf001):
+    raw = read_cohort_exams(spark, sf001)
+
+    def trees(table):
+        prepared = cohort.cohort_model_table(table, COHORT_FEATURES)
+        try:
+            return models.random_forest(num_trees=5).fit(prepared.train()).toDebugString.split("\n", 1)[1]
+        finally:
+            prepared.release()
+
+    assert trees(raw) == trees(raw.repartition(5))
+
+
 def test_numeric_workflow_choice(spark, sf01, scratch):
     rows = workflows.numeric_workflow(spark, sf01, out_dir=scratch).collect()
+    best = next(r for r in rows if r.is_best and r.split == "test")
+    usable = cohort.cohort_model_table(read_cohort_exams(spark, sf01), COHORT_FEATURES, persist=False).rows
+    scored = PipelineModel.load(f"{scratch}/best_model").transform(usable.where("not is_train"))
+    assert scored.where("label = prediction").count() == best.correct and scored.count() == best.rows
     assert len(rows) == 6
     for split in ["train", "test"]:
         part = [r for r in rows if r.split == split]

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from riskframe.functions.numbers import is_integer_text, read_truncated_int
-from riskframe.operators import clean, features, metrics, models, profile, sampling
+from riskframe.operators import clean, features, metrics, models, profile, sampling, training
 from riskframe.plans.reports import schema_report
 from riskframe.plans.survey import survey_column_roles
 from riskframe.sources import read_cohort_exams
@@ -112,12 +112,36 @@ def test_naive_bayes_closed_form(spark):
     rows = [(0.0, Vectors.dense([1.0, 2.0])), (0.0, Vectors.dense([3.0, 0.0])), (1.0, Vectors.dense([0.0, 4.0]))]
     df = spark.createDataFrame(rows, ["label", "features"])
     nb = models.naive_bayes().fit(df)
-    terms = {(c, t): p for c, t, p in models.naive_bayes_terms(nb, ["f1", "f2"], [0, 1])}
+    terms = {(c, t): p for c, t, p in models.naive_bayes_terms(nb, ["f1", "f2"], [0, 1], models.class_weights(df))}
     assert terms[(0, "prior")] == pytest.approx(0.6) and terms[(1, "prior")] == pytest.approx(0.4)
     assert terms[(0, "f1")] == pytest.approx(5 / 8) and terms[(0, "f2")] == pytest.approx(3 / 8)
     assert terms[(1, "f1")] == pytest.approx(1 / 6) and terms[(1, "f2")] == pytest.approx(5 / 6)
 
 
+def test_naive_bayes_with_one_class(spark):
+    from pyspark.ml.linalg import Vectors
+
+    df = spark.createDataFrame([(1.0, Vectors.dense([0.0, 4.0])), (1.0, Vectors.dense([1.0, 0.0]))], ["label", "features"])
+    found = models.naive_bayes_terms(models.naive_bayes().fit(df), ["f1", "f2"], [0, 1], models.class_weights(df))
+    terms = {(c, t): p for c, t, p in found}
+    assert terms[(0, "prior")] == pytest.approx(1 / 4) and terms[(1, "prior")] == pytest.approx(3 / 4)
+    assert terms[(0, "f1")] == terms[(0, "f2")] == pytest.approx(1 / 2)
+    assert terms[(1, "f1")] == pytest.approx(2 / 7) and terms[(1, "f2")] == pytest.approx(5 / 7)
+
+
+def test_layout_depends_on_content_only(spark):
+    rows = [(i % 50, float(i % 7)) for i in range(400)] + [(7, 1.0)] * 300
+    df = spark.createDataFrame(rows, "id int, x double")
+
+    def places(table):
+        return [[tuple(row) for row in part] for part in training.repeatable_layout(table, 4).rdd.glom().collect()]
+
+    found = places(df.repartition(3))
+    assert found == places(df.repartition(7, "x"))
+    assert sorted(row for part in found for row in part) == sorted(rows)
+    assert sum((7, 1.0) in part for part in found) > 1
+
+
 SCORES = [(0.9, 1), (0.7, 1), (0.4, 1), (0.7, 0), (0.3, 0), (0.2, 0), (0.1, 0)]
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from riskframe.plans import survey
@@ -13,6 +14,7 @@ from riskframe.streaming import (
     StreamRun,
     read_appended,
     read_ingested,
+    read_latest,
     read_survey_stream,
     run_to_end,
     start_class_counts,
@@ -112,7 +114,7 @@ def test_class_counts_restart(spark, deliveries, scratch):
     landing, chunks, all_rows = deliveries
     run = StreamRun(os.path.join(scratch, "out"), os.path.join(scratch, "ck"))
     run_twice(spark, landing, chunks, run, start_class_counts)
-    got = {r.label: r.n for r in spark.read.parquet(run.output).collect()}
+    got = {r.label: r.n for r in read_latest(spark, run).collect()}
     expected = {r.HeartDisease: r["count"] for r in all_rows.groupBy("HeartDisease").count().collect()}
     assert got == expected
 
@@ -121,7 +123,7 @@ def test_daily_intake_restart(spark, deliveries, scratch):
     landing, chunks, all_rows = deliveries
     run = StreamRun(os.path.join(scratch, "out"), os.path.join(scratch, "ck"))
     run_twice(spark, landing, chunks, run, start_daily_intake)
-    got = spark.read.parquet(run.output)
+    got = read_latest(spark, run)
     distinct = all_rows.dropDuplicates(["response_id"])
     assert got.agg(F.sum("n_responses")).first()[0] == distinct.count()
     late = distinct.where(
@@ -134,7 +136,7 @@ def test_missing_counts_restart(spark, deliveries, scratch):
     landing, chunks, all_rows = deliveries
     run = StreamRun(os.path.join(scratch, "out"), os.path.join(scratch, "ck"))
     run_twice(spark, landing, chunks, run, start_missing_counts)
-    got = {r.column_name: (r.n_null, r.n_nan) for r in spark.read.parquet(run.output).collect()}
+    got = {r.column_name: (r.n_null, r.n_nan) for r in read_latest(spark, run).collect()}
     for name in ["HeartDisease", "BMI", "state_code"]:
         n_null = all_rows.where(F.col(name).isNull()).count()
         assert got[name][0] == n_null
@@ -159,11 +161,13 @@ def test_stream_jobs_equal_batch_jobs(spark, sf01):
     assert ok, why
 
 
-def test_stream_score_matches_batch_score(spark, sf01):
+def test_stream_score_matches_batch_score(spark, sf01, scratch):
     from riskframe.plans import streams, workflows
 
-    streamed = {r.response_id: r.p_yes for r in streams.survey_stream_score(spark, sf01).collect()}
+    streamed = {r.response_id: r.p_yes for r in streams.survey_stream_score(spark, sf01, scratch).collect()}
+    saved = PipelineModel.load(f"{scratch}/model").uid
+    resumed = {r.response_id: r.p_yes for r in streams.survey_stream_score(spark, sf01, scratch).collect()}
+    assert resumed == streamed and PipelineModel.load(f"{scratch}/model").uid == saved
     batch = {r.response_id: r.p_yes for r in workflows.survey_batch_score(spark, sf01).collect()}
     assert set(streamed) == set(batch)
-    for k in list(batch)[:500]:
-        assert streamed[k] == pytest.approx(batch[k], rel=1e-9)
+    assert streamed == pytest.approx(batch, rel=1e-9)
