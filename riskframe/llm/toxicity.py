@@ -2,8 +2,9 @@
 
 A word's vector is the mean of its character n-grams' vectors, a passage's the
 mean of its words', and a document is as toxic as its worst passage.
-Embeddings and softmax are fitted together, so a misspelt insult gets most of
-its vector from the n-grams it shares with the usual form.
+Embeddings and softmax are fitted together, so a misspelt insult, or one with
+an ending never seen before, gets most of its vector from the n-grams it shares
+with known forms.
 """
 
 from __future__ import annotations
@@ -28,12 +29,12 @@ SAMPLE_CLEAN = 5000
 SAMPLE_CHARS = 20_000
 #: Words in a passage.
 PASSAGE = 16
-#: A word teaches the model when at least one in so many sampled documents has it.
-ONE_IN = 80
-BUCKETS = 1 << 16
+#: An n-gram teaches the model when at least so many sampled documents have it, in whatever words.
+MIN_DOCUMENTS = 5
+BUCKETS = 1 << 18
 WIDTH = 8
 STEPS = 100
-LEARNING_RATE = 0.05
+LEARNING_RATE = 0.2
 DECAY = 3e-5
 SIZES = (3, 4, 5)
 #: A document is toxic from this score.
@@ -48,11 +49,6 @@ def subwords(word: str) -> list[int]:
     return [crc32(part.encode()) % BUCKETS for part in parts]
 
 
-def group_sums(values: np.ndarray, groups: np.ndarray, n: int) -> np.ndarray:
-    """Sum the rows of `values` by group number."""
-    return np.stack([np.bincount(groups, column, n) for column in values.T], axis=1)
-
-
 class ToxicityModel:
     """Bucket embeddings and softmax weights, fitted to (label, text) pairs with labels "0" and "1"."""
 
@@ -64,57 +60,58 @@ class ToxicityModel:
             self.fit(samples, steps)
 
     def fit(self, samples: list[tuple[str, str]], steps: int) -> None:
-        """Minimise the weighted cross-entropy of each document's worst passage by Adam over the whole sample."""
+        """Minimise the cross-entropy of each document's worst passage by Adam over the whole sample."""
         numbers: dict[str, int] = {}
         texts = [
             np.array([numbers.setdefault(word, len(numbers)) for word in LETTERS.findall(text.lower())], np.int64)
             for _, text in samples
         ]
-        spread = np.bincount(np.concatenate([np.unique(words) for words in texts]), minlength=len(numbers))
-        taught = spread >= max(3, len(samples) // ONE_IN)
-        places = [word for word, number in numbers.items() if taught[number]]
-
-        # Words by passage, passages by document, and n-gram buckets by word.
+        parts = [np.array(subwords(word), np.int32) for word in numbers]
+        spread = np.zeros(BUCKETS, np.int64)
+        for words in texts:
+            if len(words):
+                spread[np.unique(np.concatenate([parts[word] for word in np.unique(words)]))] += 1
+        taught = spread >= MIN_DOCUMENTS
+
+        # Words by passage, passages by document, and taught n-gram buckets by word.
         sizes = np.array([len(words) // PASSAGE + 1 for words in texts])
         passage_document = np.repeat(np.arange(len(texts)), sizes)
         firsts = np.cumsum(sizes) - sizes
         word = np.concatenate(texts)
         word_passage = np.concatenate([first + np.arange(len(words)) // PASSAGE for first, words in zip(firsts, texts, strict=True)])
-        word_passage, word = word_passage[taught[word]], (np.cumsum(taught) - 1)[word[taught[word]]]
-        parts = [subwords(word) for word in places]
-        lengths = [len(part) for part in parts]
+        lengths = np.array([len(part) for part in parts], np.int64)
         part_word = np.repeat(np.arange(len(parts)), lengths)
-        share = 1 / np.repeat(lengths, lengths)[:, None]
-        buckets, part_bucket = np.unique(np.array([bucket for part in parts for bucket in part], np.int64), return_inverse=True)
+        part_bucket = np.concatenate([np.zeros(0, np.int32), *parts])
+        del parts
+        part_word, part_bucket = part_word[taught[part_bucket]], (np.cumsum(taught) - 1)[part_bucket[taught[part_bucket]]]
+        buckets = np.flatnonzero(taught)
 
-        truth = np.array([[label == "0", label == "1"] for label, _ in samples], float)
+        truth = np.array([label == "1" for label, _ in samples], float)
         random = np.random.default_rng(7)
         embeddings = random.normal(0, 0.01, (len(buckets), WIDTH))
         self.weights = random.normal(0, 0.1, (WIDTH, 2))
         adam = Adam([embeddings, self.weights, self.bias])
+        # With two labels only the difference of their weights counts, so one number for each n-gram, word and passage
+        # gives the same slopes as whole vectors.
         for _ in range(steps):
-            words = group_sums(embeddings[part_bucket] * share, part_word, len(parts))
-            passages = group_sums(words[word], word_passage, len(passage_document)) / PASSAGE
-            order = np.lexsort((passages @ (self.weights[:, 1] - self.weights[:, 0]), passage_document))
-            worst = order[np.cumsum(sizes) - 1]
-            error = (self.softmax(passages[worst]) - truth) / len(samples)
-            passage_slope = np.zeros_like(passages)
-            passage_slope[worst] = error @ self.weights.T / PASSAGE
-            word_slope = group_sums(passage_slope[word_passage], word, len(parts))
+            towards = self.weights[:, 1] - self.weights[:, 0]
+            words = np.bincount(part_word, (embeddings @ towards)[part_bucket], len(lengths)) / lengths
+            passages = np.bincount(word_passage, words[word], len(passage_document)) / PASSAGE
+            worst = np.lexsort((passages, passage_document))[np.cumsum(sizes) - 1]
+            error = (1 / (1 + np.exp(-(passages[worst] + self.bias[1] - self.bias[0]))) - truth) / len(samples)
+            passage_slope = np.zeros(len(passages))
+            passage_slope[worst] = error / PASSAGE
+            word_slope = np.bincount(word, passage_slope[word_passage], len(lengths)) / lengths
+            slope = np.bincount(part_bucket, word_slope[part_word], len(buckets))
+            weight_slope = slope @ embeddings
             adam.step(
-                group_sums(word_slope[part_word] * share, part_bucket, len(buckets)) + DECAY * embeddings,
-                passages[worst].T @ error + DECAY * self.weights,
-                error.sum(axis=0),
+                np.outer(slope, towards) + DECAY * embeddings,
+                np.stack([-weight_slope, weight_slope], axis=1) + DECAY * self.weights,
+                np.array([-error.sum(), error.sum()]),
             )
         for bucket, power in zip(buckets, embeddings @ (self.weights[:, 1] - self.weights[:, 0]), strict=True):
             self.buckets[bucket] = float(power)
 
-    def softmax(self, vectors: np.ndarray) -> np.ndarray:
-        """Probabilities of both labels for each passage vector."""
-        powers = vectors @ self.weights + self.bias
-        powers = np.exp(powers - powers.max(axis=1, keepdims=True))
-        return powers / powers.sum(axis=1, keepdims=True)
-
     def piece_power(self, piece: str) -> tuple[float]:
         """How far the words of a piece of text without white space move a passage towards toxic.
 
