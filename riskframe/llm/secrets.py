@@ -4,7 +4,8 @@ Three patterns find assigned secrets, access key ids and long hexadecimal
 strings.  Values given for a password, key or the like are also measured: the
 cheapest way to put a value together from common words, dates, repeats,
 keyboard walks and single characters tells how many guesses it would take, so
-`password: example` passes and a made-up password does not.
+`password: example` passes and a made-up password does not.  Common words are a
+short list and those that the documents themselves use most.
 """
 
 from __future__ import annotations
@@ -12,15 +13,17 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskframe.llm.batches import per_document, slices
+from riskframe.llm.components import stored
 
 #: Kinds of findings in the order in which those that start together are listed.
 KINDS = ("assign", "access", "hex", "guess")
@@ -40,6 +43,13 @@ HINT = r"(?i:(word|wd|phrase|code|pass|secret|token|key|credentials?|auth|login|
 MIN_GUESSES = 10.0
 ACCESS_LENGTH = 18
 ASSIGNED_LENGTH = 12
+#: Words of the documents that count as common: the most widespread ones, up to so many, that so many documents use.
+MOST_WORDS = 200_000
+FEWEST_DOCUMENTS = 3
+LONGEST_WORD = 24
+WORD = re.compile(rf"\b[^\W\d_]{{3,{LONGEST_WORD}}}\b")
+#: Different words that a task counts before it passes them on.
+COUNTED_WORDS = 500_000
 
 #: Words common in passwords and in examples of them, most common first.
 COMMON_WORDS = (
@@ -65,19 +75,58 @@ class Finding(NamedTuple):
     end: int
 
 
-@lru_cache(maxsize=1)
-def word_costs() -> dict[str, float]:
-    return {word: math.log10(rank + 1) for rank, word in enumerate(COMMON_WORDS, 1)}
+def word_costs(words: list[str]) -> dict[str, float]:
+    """Guesses for each word, as powers of ten, by its place in the short list or in `words`."""
+    costs = {word: math.log10(rank + 1) for rank, word in enumerate(words, 1)}
+    return costs | {word: math.log10(rank + 1) for rank, word in enumerate(COMMON_WORDS, 1)}
 
 
-def spans(value: str) -> Iterator[tuple[int, int, float]]:
+COMMON_COSTS = word_costs([])
+
+
+def common_words(documents: DataFrame, text_col: str = "text", most: int = MOST_WORDS) -> list[str]:
+    """At most `most` words that several documents use, the most widespread first.
+
+    Values given for credentials are left out, so a secret in many copies of a
+    document does not become a word.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[str] = Counter()
+
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
+
+        for batch in batches:
+            for part in slices(batch):
+                texts = part.column("text")
+                for text, likely in zip(texts.to_pylist(), hinted(texts), strict=True):
+                    counts.update(set(WORD.findall((CREDENTIAL.sub(" ", text) if likely else text or "").lower())))
+                if len(counts) > COUNTED_WORDS:
+                    yield counted()
+                    counts.clear()
+        yield counted()
+
+    texts = documents.select(F.col(text_col).alias("text"))
+    counts = texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = stored(counts.where(F.col("n") >= FEWEST_DOCUMENTS), "words")
+    # The words of one spread are taken together or not at all, which needs no sorting of all words.
+    total, least = 0, None
+    for row in sorted(counts.groupBy("n").agg(F.count("*").alias("words")).collect(), reverse=True):
+        total += row.words
+        if total > most:
+            break
+        least = row.n
+    rows = counts.where(F.col("n") >= least).collect() if least else []
+    return [row.word for row in sorted(rows, key=lambda row: (-row.n, row.word))]
+
+
+def spans(value: str, costs: dict[str, float]) -> Iterator[tuple[int, int, float]]:
     """Spans of a value that a guesser would try as one, with their guesses as powers of ten."""
     lower = value.lower()
     plain = lower.translate(PLAIN)
-    costs = word_costs()
-    longest = max(map(len, costs))
     for start in range(len(value)):
-        for end in range(start + 2, min(len(value), start + longest) + 1):
+        for end in range(start + 2, min(len(value), start + LONGEST_WORD) + 1):
             if (cost := costs.get(lower[start:end], costs.get(plain[start:end]))) is not None:
                 as_is = value[start:end] in costs
                 yield start, end, cost + (0 if as_is else 0.6)
@@ -103,14 +152,14 @@ def spans(value: str) -> Iterator[tuple[int, int, float]]:
         start = max(start + 1, end - 1)
 
 
-def guesses(value: str) -> float:
+def guesses(value: str, costs: dict[str, float] = COMMON_COSTS) -> float:
     """The power of ten of the guesses that the cheapest division of `value` takes.
 
     A character outside any cheaper span costs a factor of ten, and each span
     but the first a factor of two for where it begins.
     """
     ending: dict[int, list[tuple[int, float]]] = {}
-    for start, end, cost in spans(value):
+    for start, end, cost in spans(value, costs):
         ending.setdefault(end, []).append((start, cost))
     best = [0.0]
     for end in range(1, len(value) + 1):
@@ -120,12 +169,12 @@ def guesses(value: str) -> float:
     return best[-1]
 
 
-def find_secrets(text: str, min_guesses: float = MIN_GUESSES) -> list[Finding]:
+def find_secrets(text: str, min_guesses: float = MIN_GUESSES, costs: dict[str, float] = COMMON_COSTS) -> list[Finding]:
     """All findings in a text by start, then kind; those of one kind do not overlap."""
     found = [Finding(m.start(), 0, m.end()) for m in ASSIGNED.finditer(text) if len(m[2]) >= ASSIGNED_LENGTH]
     found += [Finding(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= ACCESS_LENGTH]
     found += [Finding(m.start(), 2, m.end()) for m in HEXADECIMAL.finditer(text)]
-    found += [Finding(m.start(1), 3, m.end(1)) for m in CREDENTIAL.finditer(text) if guesses(m[1]) >= min_guesses]
+    found += [Finding(m.start(1), 3, m.end(1)) for m in CREDENTIAL.finditer(text) if guesses(m[1], costs) >= min_guesses]
     return sorted(found)
 
 
@@ -147,11 +196,12 @@ def scan_secrets(
     `base_sha256` digests the same list without the guess-cost findings.  A null
     text counts as empty and has none; repeated rows are scanned each.
     """
+    costs = documents.sparkSession.sparkContext.broadcast(word_costs(common_words(documents, text_col)))
 
     def scan(texts: list[str]) -> list[tuple[int, int, int, int, str, str]]:
         rows = []
         for text, likely in zip(texts, hinted(pa.array(texts, pa.string())), strict=True):
-            findings = find_secrets(text, min_guesses) if likely else []
+            findings = find_secrets(text, min_guesses, costs.value) if likely else []
             kinds = [finding.kind for finding in findings]
             base = listed([finding for finding in findings if finding.kind < 3])
             rows.append((*map(kinds.count, range(4)), hashlib.sha256(base.encode()).hexdigest(), listed(findings)))
@@ -161,10 +211,12 @@ def scan_secrets(
     return per_document(documents, scan, schema, id_col, text_col)
 
 
-def mask(text: str, min_guesses: float = MIN_GUESSES, label: str = "[secret]") -> str:
+def mask(
+    text: str, min_guesses: float = MIN_GUESSES, label: str = "[secret]", costs: dict[str, float] = COMMON_COSTS
+) -> str:
     """The text with each finding, or run of overlapping ones, replaced by `label`."""
     kept, at = [], 0
-    for start, _, end in find_secrets(text, min_guesses):
+    for start, _, end in find_secrets(text, min_guesses, costs):
         if start >= at:
             kept += [text[at:start], label]
         at = max(at, end)
@@ -173,13 +225,14 @@ def mask(text: str, min_guesses: float = MIN_GUESSES, label: str = "[secret]") -
 
 def mask_secrets(documents: DataFrame, min_guesses: float = MIN_GUESSES, text_col: str = "text") -> DataFrame:
     """Return all rows and columns with the secrets in `text_col` masked; null texts stay null."""
+    costs = documents.sparkSession.sparkContext.broadcast(word_costs(common_words(documents, text_col)))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, text_col):
                 texts = part.column(text_col)
                 masked = [
-                    mask(text, min_guesses) if likely else text
+                    mask(text, min_guesses, costs=costs.value) if likely else text
                     for text, likely in zip(texts.to_pylist(), hinted(texts), strict=True)
                 ]
                 at = part.schema.get_field_index(text_col)
