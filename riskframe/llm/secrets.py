@@ -50,6 +50,8 @@ LONGEST_WORD = 24
 WORD = re.compile(rf"\b[^\W\d_]{{3,{LONGEST_WORD}}}\b")
 #: Different words that a task counts before it passes them on.
 COUNTED_WORDS = 500_000
+#: Kinds of characters, and how many of each a guesser has to try.
+ALPHABETS = ((re.compile(r"[0-9]"), 10), (re.compile(r"[a-z]"), 26), (re.compile(r"[A-Z]"), 26), (re.compile(r"[^0-9a-zA-Z]"), 33))
 
 #: Words common in passwords and in examples of them, most common first.
 COMMON_WORDS = (
@@ -155,15 +157,17 @@ def spans(value: str, costs: dict[str, float]) -> Iterator[tuple[int, int, float
 def guesses(value: str, costs: dict[str, float] = COMMON_COSTS) -> float:
     """The power of ten of the guesses that the cheapest division of `value` takes.
 
-    A character outside any cheaper span costs a factor of ten, and each span
-    but the first a factor of two for where it begins.
+    A character outside any cheaper span costs as many guesses as there are
+    characters of the kinds in `value`, and each span but the first a factor of
+    two for where it begins.
     """
+    single = math.log10(sum(size for kind, size in ALPHABETS if kind.search(value)) or 1)
     ending: dict[int, list[tuple[int, float]]] = {}
     for start, end, cost in spans(value, costs):
         ending.setdefault(end, []).append((start, cost))
     best = [0.0]
     for end in range(1, len(value) + 1):
-        options = [best[end - 1] + 1.0]
+        options = [best[end - 1] + single]
         options += [best[start] + cost + (0.3 if start else 0.0) for start, cost in ending.get(end, ())]
         best.append(min(options))
     return best[-1]
