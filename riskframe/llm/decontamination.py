@@ -9,15 +9,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache, reduce
-from typing import NamedTuple
+from functools import lru_cache
+from typing import Any, NamedTuple
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.batches import keep_rows, per_document
+from riskframe.llm.batches import slices
 
 #: Words in a window; an item with fewer is one window.
 WINDOW = 13
@@ -32,6 +33,12 @@ NORMAL = bytes(
 )
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
+#: What a row's hits are kept in.
+HITS = "struct<n_words: long, runs: array<long>, items: array<string>, spans: array<string>>"
+ARROW_HITS = pa.struct(
+    [("n_words", pa.int64()), ("runs", pa.list_(pa.int64())), ("items", pa.list_(pa.string())), ("spans", pa.list_(pa.string()))]
+)
+
 Items = tuple[tuple[str, str], ...]
 
 
@@ -42,14 +49,6 @@ class Hits(NamedTuple):
     runs: list[tuple[int, int]]
     items: set[str]
 
-    @property
-    def n_hit(self) -> int:
-        return sum(last - first + 1 for first, last in self.runs)
-
-    @property
-    def contaminated(self) -> bool:
-        return self.n_hit > 0 and ONE_IN * self.n_hit >= self.n_words
-
 
 def words_of(text: str) -> list[bytes]:
     """The normalised words of a text."""
@@ -85,13 +84,19 @@ def find_hits(text: str, items: Items, window: int = WINDOW) -> Hits:
     # The space that ends word k is number k + 1.
     spaces = np.flatnonzero(np.frombuffer(normal.encode("utf-32-le"), np.uint32) == 32)
     lasts = np.searchsorted(spaces, [end for end, _ in found]) - 1
+    runs = joined_runs([(int(last) - size + 1, int(last)) for last, (_, (size, _)) in zip(lasts, found, strict=True)])
+    return Hits(len(words), runs, set().union(*(names for _, (_, names) in found)))
+
+
+def joined_runs(parts: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The runs in order, those that overlap or touch made one."""
     runs: list[tuple[int, int]] = []
-    for first, last in sorted((int(last) - size + 1, int(last)) for last, (_, (size, _)) in zip(lasts, found, strict=True)):
+    for first, last in sorted(parts):
         if runs and first <= runs[-1][1] + 1:
             runs[-1] = runs[-1][0], max(runs[-1][1], last)
         else:
             runs.append((first, last))
-    return Hits(len(words), runs, set().union(*(names for _, (_, names) in found)))
+    return runs
 
 
 def original_spans(text: str, hits: Hits) -> list[tuple[int, int]]:
@@ -111,6 +116,55 @@ def item_blocks(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "
         yield tuple((row.item, row.text) for row in rows)
 
 
+def search_items(
+    documents: DataFrame, benchmark: DataFrame, window: int, text_col: str, with_spans: bool = True
+) -> tuple[DataFrame, str]:
+    """Search the documents for one block of items after another.
+
+    Returns all rows and columns, and the name of a column added to them: a
+    struct of `n_words, runs, items, spans` that each block adds its hits to.
+    So every row keeps its own hits, whatever its id.
+    """
+    name = "hits"
+    while name.lower() in (column.lower() for column in documents.columns):
+        name += "_"
+    found = documents.withColumn(name, F.lit(None).cast(HITS))
+    schema = found.schema
+    for items in item_blocks(benchmark):
+        found = found.mapInArrow(_AddHits(items, window, text_col, name, with_spans), schema)
+    return found, name
+
+
+class _AddHits:
+    """Adds the hits of a block of items to those that each row has."""
+
+    def __init__(self, items: Items, window: int, text_col: str, name: str, with_spans: bool) -> None:
+        self.items, self.window, self.text_col, self.name, self.with_spans = items, window, text_col, name, with_spans
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, self.text_col):
+                texts, before = part.column(self.text_col).to_pylist(), part.column(self.name).to_pylist()
+                hits = [self.add(text or "", old) for text, old in zip(texts, before, strict=True)]
+                at = part.schema.get_field_index(self.name)
+                yield part.set_column(at, pa.field(self.name, ARROW_HITS), pa.array(hits, ARROW_HITS))
+
+    def add(self, text: str, before: dict[str, Any] | None) -> dict[str, Any]:
+        hits = find_hits(text, self.items, self.window)
+        if before:
+            if not hits.runs:
+                return before
+            runs = [(run >> 32, run & 0xFFFFFFFF) for run in before["runs"]]
+            hits = Hits(hits.n_words, joined_runs([*runs, *hits.runs]), hits.items.union(before["items"]))
+        spans = [f"{start}:{end}" for start, end in original_spans(text, hits)] if self.with_spans else []
+        return {
+            "n_words": hits.n_words,
+            "runs": [first << 32 | last for first, last in hits.runs],
+            "items": sorted(hits.items) if self.with_spans else [],
+            "spans": spans,
+        }
+
+
 def find_contamination(
     documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -119,31 +173,11 @@ def find_contamination(
     `n_hit` counts the words inside any occurrence of a window of `window` item
     words, `n_items` the items with such windows, and `spans` gives the hit
     passages of the original text as `start:end`.  Null and empty texts have no
-    words and are clean.  Items are read in blocks of bounded size; with more
-    than one block, each document's results are put together by id, so repeated
-    ids are then one document.
+    words and are clean.  Repeated rows are searched each.
     """
-
-    def search(items: Items) -> DataFrame:
-        def rows(texts: list[str]) -> list[tuple[int, list[int], list[str], list[str]]]:
-            found = []
-            for text in texts:
-                hits = find_hits(text, items, window)
-                spans = [f"{start}:{end}" for start, end in original_spans(text, hits)]
-                found.append((hits.n_words, [first << 32 | last for first, last in hits.runs], sorted(hits.items), spans))
-            return found
-
-        schema = "n_words long, runs array<long>, items array<string>, spans array<string>"
-        return per_document(documents, rows, schema, id_col, text_col)
-
-    found, *others = [search(items) for items in item_blocks(benchmark)]
-    if others:
-        found = reduce(DataFrame.unionByName, others, found).groupBy("doc_id").agg(
-            F.max("n_words").alias("n_words"),
-            F.array_sort(F.flatten(F.collect_list("runs"))).alias("runs"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-            F.array_distinct(F.flatten(F.collect_list("spans"))).alias("spans"),
-        )
+    source = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    found, name = search_items(source, benchmark, window, "text")
+    found = found.select("doc_id", f"{name}.*")
     n_hit = covered_words(F.col("runs"))
     return found.select(
         "doc_id",
@@ -151,38 +185,27 @@ def find_contamination(
         n_hit.alias("n_hit"),
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
-        ((n_hit > 0) & (n_hit * ONE_IN >= F.col("n_words"))).alias("contaminated"),
+        is_contaminated(n_hit, F.col("n_words")).alias("contaminated"),
         F.concat_ws(",", "spans").alias("spans"),
     )
 
 
-def covered_words(runs: Column) -> Column:
-    """Words in sorted runs that may overlap; each is its first word times 2**32 plus its last."""
+def is_contaminated(n_hit: Column, n_words: Column) -> Column:
+    """Whether enough of a document's words are hit."""
+    return (n_hit > 0) & (n_hit * ONE_IN >= n_words)
 
-    def add(seen: Column, run: Column) -> Column:
-        first, last = F.shiftright(run, 32), run.bitwiseAND(F.lit((1 << 32) - 1))
-        new = F.greatest(last - F.greatest(first, seen["next"]) + 1, F.lit(0).cast("long"))
-        return F.struct((seen["n"] + new).alias("n"), F.greatest(seen["next"], last + 1).alias("next"))
 
-    nothing = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("next"))
-    return F.aggregate(runs, nothing, add, lambda seen: seen["n"])
+def covered_words(runs: Column) -> Column:
+    """Words in runs that do not overlap; each is its first word times 2**32 plus its last."""
+    size = lambda run: run.bitwiseAND(F.lit((1 << 32) - 1)) - F.shiftright(run, 32) + 1
+    return F.aggregate(runs, F.lit(0).cast("long"), lambda total, run: total + size(run))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, text_col: str = "text") -> DataFrame:
-    """Return the rows, with all columns, that are not contaminated by any block of items.
+    """Return the rows, with all columns, that the benchmark's items together do not contaminate.
 
     Null texts are clean.
     """
-    for items in item_blocks(benchmark):
-        documents = keep_rows(documents, _CleanOf(items, window), text_col)
-    return documents
-
-
-class _CleanOf:
-    """Tells which texts a block of items leaves clean."""
-
-    def __init__(self, items: Items, window: int) -> None:
-        self.items, self.window = items, window
-
-    def __call__(self, texts: list[str]) -> list[bool]:
-        return [not find_hits(text, self.items, self.window).contaminated for text in texts]
+    found, name = search_items(documents, benchmark, window, text_col, with_spans=False)
+    clean = ~is_contaminated(covered_words(F.col(f"{name}.runs")), F.col(f"{name}.n_words"))
+    return found.where(clean).drop(name)
