@@ -223,7 +223,21 @@ def cluster_documents(
 def drop_near_duplicates(
     documents: DataFrame, words: int = WORDS, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Return the first document, by id, of each group of similar ones, with all columns."""
-    clusters = cluster_documents(documents, words, percent, id_col, text_col)
-    removed = clusters.where("doc_id != component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    return documents.join(small_or_shuffled(removed), id_col, "left_anti").select(documents.columns)
+    """Return the first document, by id, of each group of similar ones, with all columns.
+
+    Rows are told apart by id and text: of rows that share an id but not a text,
+    each stays or goes for its own text, and of rows that share both, one stays.
+    """
+    name = "row_key"
+    while name.lower() in (column.lower() for column in documents.columns):
+        name += "_"
+    keyed = documents.withColumn(name, F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")))
+    clusters = cluster_documents(keyed, words, percent, name, text_col).groupBy("doc_id")
+    clusters = clusters.agg(F.min("component_id").alias("component_id"), F.count("*").alias("copies"))
+    marked = stored(clusters.where("doc_id != component_id or copies > 1").withColumnRenamed("doc_id", name), "marked")
+    kept = keyed.join(small_or_shuffled(marked.select(name)), name, "left_anti")
+    repeated = marked.where(F.col(name) == F.col("component_id")).select(name)
+    if not repeated.isEmpty():
+        copies = keyed.join(small_or_shuffled(repeated), name, "left_semi").dropDuplicates([name])
+        kept = kept.unionByName(copies)
+    return kept.select(documents.columns)

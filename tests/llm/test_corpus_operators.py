@@ -59,6 +59,17 @@ def test_clusters_equal_brute_force(spark):
     assert {row.doc_id: (row.n_shingles, row.component_id) for row in found.collect()} == {d: (len(sets[d]), part[d]) for d in sets}
 
 
+def test_near_duplicates_with_repeated_ids(spark):
+    first, second, third = (" ".join(f"{letter}{at}" for at in range(60)) for letter in "abc")
+    rows = [
+        (1, first), (2, first + " more"), (2, second), (3, third), (3, third), (3, third), (4, third),
+        (5, None), (5, None), (6, None), (None, "alone in the table"),
+    ]
+    kept = jaccard_join.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    wanted = [(1, first), (2, second), (3, third), (5, None), (6, None), (None, "alone in the table")]
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, wanted))
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, key string")
     assert jaccard_join.drop_near_duplicates(empty).count() == 0
