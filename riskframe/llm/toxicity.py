@@ -179,8 +179,7 @@ def fit_toxicity(
     is, or 0.
     """
     labelled = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("label"))
-    per_label = F.when(F.col("label") == "1", most_toxic).otherwise(most_clean)
-    return ToxicityModel(sample_by_label(labelled, documents, per_label, max_chars))
+    return ToxicityModel(sample_by_label(labelled, documents, {"0": most_clean, "1": most_toxic}, max_chars))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -17,17 +18,30 @@ def id_remainder(doc_id: Column, divisor: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")), F.lit(0)) % divisor
 
 
-def sample_by_label(labelled: DataFrame, documents: DataFrame, per_label: Column | int, max_chars: int) -> list[tuple[str, str]]:
+def first_by_label(labelled: DataFrame, per_label: Mapping[str, int] | int) -> DataFrame:
+    """Return `doc_id, label` of at most `per_label` documents of each label, in a lasting order that ids give.
+
+    With a number for each label, every task keeps only the first of its own documents.
+    """
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    labelled = labelled.select("doc_id", F.col("label").cast("string").alias("label")).where("label is not null")
+    if isinstance(per_label, int):
+        place = F.row_number().over(Window.partitionBy("label").orderBy(*order))
+        return labelled.withColumn("place", place).where(F.col("place") <= per_label).drop("place")
+    firsts = [labelled.where(F.col("label") == label).orderBy(*order).limit(most) for label, most in per_label.items()]
+    return reduce(DataFrame.union, firsts)
+
+
+def sample_by_label(
+    labelled: DataFrame, documents: DataFrame, per_label: Mapping[str, int] | int, max_chars: int
+) -> list[tuple[str, str]]:
     """Read (label, text) of at most `per_label` documents of each label, the same ones on every run.
 
-    `per_label` may depend on the column `label`.  `labelled` has `doc_id` and `label`; documents of over `max_chars`
+    `per_label` may give a number for each label; others are then left out.  `labelled` has `doc_id` and `label`; documents of over `max_chars`
     characters are left out, so the sample's size is bounded.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("doc_id", F.col("label").cast("string").alias("label")).where("label is not null")
-    chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label).drop("place")
     texts = documents.where((F.length("text") <= max_chars) & (F.length("text") > 0)).select("doc_id", "text")
-    rows = texts.join(F.broadcast(chosen), "doc_id").collect()
+    rows = texts.join(F.broadcast(first_by_label(labelled, per_label)), "doc_id").collect()
     return sorted((row.label, row.text) for row in rows)
 
 
