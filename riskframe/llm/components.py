@@ -8,6 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Rows of a table of ids or digests that may be broadcast.
+BROADCAST_ROWS = 1_000_000
+
+
+def small_or_shuffled(table: DataFrame) -> DataFrame:
+    """Mark a table of a few short columns for broadcast if it has few enough rows."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def stored(table: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared folder in spark.checkpoint.dir and read it back, which ends its lineage."""
     session: SparkSession = table.sparkSession

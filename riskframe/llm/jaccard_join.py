@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.batches import per_document, slices
-from riskframe.llm.components import connected_components, stored
+from riskframe.llm.components import connected_components, small_or_shuffled, stored
 
 #: Words in an n-gram, and the percentage of the union that similar sets share.
 WORDS = 5
@@ -37,8 +37,6 @@ CHANCE = 0.1
 MOST_SHARED = 8
 #: What a comparison costs beside reading one prefix entry.
 COMPARISON = 20.0
-#: Sets whose ids may be broadcast.
-BROADCAST_ROWS = 1_000_000
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9))
 
 
@@ -108,11 +106,6 @@ def frequent_ngrams(documents: DataFrame, size: int) -> dict[int, int]:
     return {row.ngram: row.n for row in rows}
 
 
-def small_or_shuffled(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if it is small enough."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-
-
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The `a, b` pairs of keys whose sets share `percent` of their union."""
     first = sets.select(F.col("key").alias("a"), F.col("ngrams").alias("a_ngrams"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm import (
+    archives,
     bpe_automaton,
     decontamination,
     jaccard_join,
@@ -25,6 +26,7 @@ from riskframe.llm import (
     url_filter,
 )
 from riskframe.llm.words import id_remainder
+from riskframe.sources.storage import run_folder
 
 #: Reviewed verdicts for parts of the crawl.
 URL_RULES = (
@@ -107,3 +109,18 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, and whether they exceed a training sequence."""
     return token_count.count_tokens(read_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"))
+
+
+def page_archives(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write every crawled page into WARC archives and read all records back."""
+    out = run_folder(spark, "page_archives", out_dir)
+    index = archives.write_archives(read_table(spark, folder, "pages"), out)
+    found = archives.read_archives(index, f"{out}/archives", with_payload=False)
+    page = lambda name: F.regexp_extract(name, "^<urn:page:(-?[0-9]+)>$", 1).try_cast("long")
+    return found.select(
+        page("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        page("refers_to").alias("refers_to"),
+    )
