@@ -52,6 +52,7 @@ def turn_rows(turns: DataFrame, conversations: DataFrame | None, columns: int) -
 
     # A row without a turn only says that the conversation exists, and takes no place.
     in_order = Window.partitionBy("conv_id").orderBy(F.col("said").isNotNull(), F.col("turn").asc_nulls_first(), "said")
+    in_order = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     place = F.count("said").over(in_order) - 1
     placed = found.withColumn("place", F.greatest(place, F.lit(0)))
     slots = [F.max(F.when(F.col("place") % columns == at, F.col("said"))).alias(f"turn_{at + 1}") for at in range(columns)]

@@ -177,6 +177,7 @@ def principal_directions(factor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         q, e = diagonal[part] ** 2, above[first : end - 1] ** 2
         values[part] = squared_singular_values(q, e)
         vectors[part, part] = eigenvectors(q, e, values[part])
+    values[values < EPS**3] = 0
     order = np.argsort(-values, kind="stable")
     return values[order] * scale**2, right @ (signs[:, None] * vectors[:, order])
 
