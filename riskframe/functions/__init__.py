@@ -9,7 +9,7 @@ from riskframe.functions.numbers import (
     read_truncated_int,
     truncate_to_int,
 )
-from riskframe.functions.split import hash_bucket, train_flag
+from riskframe.functions.split import hash_bucket, row_text, train_flag
 
 __all__ = [
     "all_present",
@@ -22,6 +22,7 @@ __all__ = [
     "is_missing",
     "read_number",
     "read_truncated_int",
+    "row_text",
     "stack_columns",
     "train_flag",
     "truncate_to_int",

@@ -57,6 +57,11 @@ def read_truncated_int(text: Column | str) -> Column:
     return truncate_to_int(F.regexp_extract(as_column(text), NUMBER_TEXT, 1).try_cast("double"))
 
 
+def truncated_int_sql(name: str) -> str:
+    """`read_truncated_int` of a column as SQL text, for transformers that are saved with a model."""
+    return f"try_cast(try_cast(regexp_extract(`{name}`, r'{NUMBER_TEXT}', 1) AS DOUBLE) AS INT)"
+
+
 def is_integer_text(text: Column | str) -> Column:
     """Stored text that is an optional minus sign and digits fitting 32 bits."""
     t = as_column(text)

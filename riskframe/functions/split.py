@@ -8,6 +8,8 @@ below other operators and that gives the same answer on any cluster layout.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,3 +31,13 @@ def train_flag(key: Column | str, train_percent: int = 75, salt: str = "split")
     if not 0 <= train_percent <= 100:
         raise ValueError(f"train_percent must lie in [0, 100], got {train_percent}")
     return hash_bucket(key, salt, 100) < F.lit(train_percent)
+
+
+def row_text(columns: Sequence[str]) -> Column:
+    """A whole row as one text that only an equal row has; stands in for a key where there is none.
+
+    Each value comes with its length, and null as a dash, so null, an empty
+    text and values moved to the next column all differ.
+    """
+    texts = [F.col(name).cast("string") for name in columns]
+    return F.concat_ws(",", *[F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts])

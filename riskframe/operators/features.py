@@ -7,11 +7,11 @@ lists, minima and maxima) reach the driver.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import MinMaxScaler, OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import MinMaxScaler, OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ from pyspark.sql.types import (
 )
 
 from riskframe.functions.columns import stack_columns
+from riskframe.functions.numbers import truncated_int_sql
 
 NUMERIC_TYPES = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType)
 
@@ -78,15 +79,16 @@ def binary_label(label: Column | str, positive: str, negative: str) -> Column:
     return F.when(c == F.lit(positive), F.lit(1.0)).when(c == F.lit(negative), F.lit(0.0))
 
 
-def category_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def category_frequencies(df: DataFrame, columns: Sequence[str], times: Column | None = None) -> DataFrame:
     """Count of each exact value of each column and its frequency rank.
 
-    idx counts from 0 by count descending, ties by value ascending; this is
+    With `times`, a whole number, a row counts as that many copies.  idx counts from 0 by count descending, ties by value ascending; this is
     the order `StringIndexer` uses with `frequencyDesc`.  One aggregate pass;
     the rank window runs per column over its distinct values only.
     """
-    cells = df.select(stack_columns(list(columns), "column_name", "category")).where(F.col("category").isNotNull())
-    counts = cells.groupBy("column_name", "category").agg(F.count(F.lit(1)).alias("n"))
+    copies = F.lit(1) if times is None else times
+    cells = df.select(copies.cast("long").alias("copies"), stack_columns(list(columns), "column_name", "category"))
+    counts = cells.where(F.col("category").isNotNull()).groupBy("column_name", "category").agg(F.sum("copies").alias("n"))
     w = Window.partitionBy("column_name").orderBy(F.desc("n"), F.asc("category"))
     return counts.withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
 
@@ -123,6 +125,7 @@ def fit_category_encoding(
     numeric: Sequence[str],
     features_col: str = "features",
     handle_invalid: str = "skip",
+    times: Column | None = None,
 ) -> CategoryEncoding:
     """Fit category indexers, one-hot encoders and a vector assembler.
 
@@ -132,14 +135,19 @@ def fit_category_encoding(
     training are left out when transforming; with `'keep'` they are the last
     value, all zeros, and each known value has its own slot.  A column with a single value
     carries no information and gets no block.  Blocks come in column order,
-    then the numeric columns.
+    then the numeric columns.  With `times`, a row counts as that many copies,
+    so the order is that of replicated rows without making them.
     """
     cats = list(categorical)
-    idx_cols = [f"{c}__idx" for c in cats]
-    indexer: StringIndexerModel = StringIndexer(
-        inputCols=cats, outputCols=idx_cols, stringOrderType="frequencyDesc", handleInvalid=handle_invalid
-    ).fit(df)
-    labels = {c: list(ls) for c, ls in zip(cats, indexer.labelsArray)}
+    labels: dict[str, list[str]] = {c: [] for c in cats}
+    for row in sorted(category_frequencies(df, cats, times).collect(), key=lambda row: row.idx) if cats else ():
+        labels[row.column_name].append(row.category)
+    indexer = PipelineModel(
+        stages=[
+            StringIndexerModel.from_labels(labels[c], inputCol=c, outputCol=f"{c}__idx", handleInvalid=handle_invalid)
+            for c in cats
+        ]
+    )
     encoded = [c for c in cats if len(labels[c]) >= 2]
     stages: list = [indexer]
     vec_cols = [f"{c}__vec" for c in encoded]
@@ -168,6 +176,43 @@ def fit_minmax(df: DataFrame, columns: Sequence[str], features_col: str = "featu
     ).fit(df)
 
 
+def number_reader(df: DataFrame, columns: Sequence[str]) -> SQLTransformer:
+    """A transformer that adds `<column>__number`: each column as a double, null where it holds no number.
+
+    Text columns are read as numbers truncated toward zero; NaN is null too.
+    """
+    text = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
+    numbers = [
+        f"CAST({truncated_int_sql(c)} AS DOUBLE)" if c in text else f"nanvl(CAST(`{c}` AS DOUBLE), NULL)" for c in columns
+    ]
+    named = ", ".join(f"{number} AS `{c}__number`" for c, number in zip(columns, numbers, strict=True))
+    return SQLTransformer(statement=f"SELECT *, {named} FROM __THIS__")
+
+
+def column_ranges(df: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """Aggregates for the smallest and largest value of each column, as `clipped_minmax` takes them."""
+    return [F.struct(F.min(c).alias("low"), F.max(c).alias("high")).alias(c) for c in columns]
+
+
+def clipped_minmax(ranges: Mapping[str, tuple[float, float]], features_col: str = "features") -> PipelineModel:
+    """Scale each column by a known range to [0, 1]; values outside it become 0 or 1.
+
+    For ranges learned on training rows alone, which other rows may leave.  A
+    range of one value scales all to 0.5.  Rows with a null are left out.
+    """
+    scaled = []
+    for name, (low, high) in ranges.items():
+        inside = f"(`{name}` - {low!r}D) / {high - low!r}D"
+        clipped = f"CASE WHEN `{name}` < {low!r}D THEN 0D WHEN `{name}` > {high!r}D THEN 1D ELSE {inside} END"
+        scaled.append(f"CASE WHEN `{name}` IS NOT NULL THEN {clipped if high > low else '0.5D'} END AS `{name}__scaled`")
+    return PipelineModel(
+        stages=[
+            SQLTransformer(statement=f"SELECT *, {', '.join(scaled)} FROM __THIS__"),
+            VectorAssembler(inputCols=[f"{name}__scaled" for name in ranges], outputCol=features_col, handleInvalid="skip"),
+        ]
+    )
+
+
 def scale_features(df: DataFrame, model: PipelineModel, features_col: str = "features") -> DataFrame:
     """Apply a fitted min-max pipeline and drop its unscaled vector."""
     return model.transform(df).drop(f"{features_col}__raw")

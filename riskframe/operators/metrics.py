@@ -219,3 +219,46 @@ def rank_auc(
         F.col("_u") / (F.col("n_pos").cast("double") * F.col("n_neg").cast("double")),
     )
     return out.withColumn("auc_score", auc).drop("_u")
+
+
+def threshold_counts(df: DataFrame, score: str = "p_positive", label: str = "label") -> DataFrame:
+    """Confusion counts at each whole-percent threshold from 1 to 99, for scores above it: `threshold_pct, tn, fp, fn, tp`.
+
+    Rows are first counted by the highest threshold that their score exceeds, so the rows are read once and all thresholds
+    follow from at most a hundred counts per class.  Rows with a null score or label don't count.
+    """
+    p = F.col(score)
+    percent = F.ceil(p * 100).cast("int") - 1
+    # Rounding in p * 100 can miss by one; the comparison with the threshold itself decides.
+    exceeded = percent + F.when(p > (percent + 1) / F.lit(100.0), 1).when(p <= percent / F.lit(100.0), -1).otherwise(0)
+    rows = df.where(p.isNotNull() & F.col(label).isNotNull())
+    levels = rows.groupBy(exceeded.alias("exceeded")).agg(
+        F.count_if(F.col(label) == 1).alias("positives"), F.count_if(F.col(label) == 0).alias("negatives")
+    )
+    cells = levels.withColumn("threshold_pct", F.explode(F.sequence(F.lit(1), F.lit(99))))
+    above = F.col("exceeded") >= F.col("threshold_pct")
+    total = lambda cell, counted: F.sum(F.when(counted, F.col(cell)).otherwise(0))
+    return cells.groupBy("threshold_pct").agg(
+        total("negatives", ~above).alias("tn"),
+        total("negatives", above).alias("fp"),
+        total("positives", ~above).alias("fn"),
+        total("positives", above).alias("tp"),
+    )
+
+
+def precision_expr() -> Column:
+    """tp / (tp + fp): the share of predicted positives that are right; null without predictions."""
+    return _ratio(F.col("tp"), F.col("tp") + F.col("fp"))
+
+
+def undo_rebalancing(p: Column, negative_copies: int, positive_copies: int) -> Column:
+    """The probability of class 1 among the original rows, from a model that learned from copies of one class."""
+    return p * negative_copies / (p * negative_copies + (1 - p) * positive_copies)
+
+
+def calibration(df: DataFrame, risk: str, label: str = "label", bands: int = 10) -> DataFrame:
+    """Predicted beside observed share of class 1 per band of equal width: `band, n, mean_risk, observed_share`."""
+    band = F.least(F.floor(F.col(risk) * bands), F.lit(bands - 1)).cast("int")
+    return df.groupBy(band.alias("band")).agg(
+        F.count("*").alias("n"), F.avg(risk).alias("mean_risk"), F.avg((F.col(label) == 1).cast("double")).alias("observed_share")
+    )

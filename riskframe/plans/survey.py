@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -251,6 +251,11 @@ class SurveyTraining:
     balance: sampling.ClassBalance
     rebalanced: DataFrame
 
+    @property
+    def copies(self) -> Column:
+        """How often a training row occurs in the rebalanced rows."""
+        return sampling.rebalance_weight(SURVEY_LABEL, self.balance)
+
 
 def survey_training(raw: DataFrame, train_percent: int = 75) -> SurveyTraining:
     """Split complete rows and oversample the rarer label of the training side."""
@@ -311,7 +316,7 @@ def survey_oversample_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def survey_index_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Category counts and frequency indices learned from rebalanced training rows."""
     t = survey_training(read_survey_responses(spark, sf_dir))
-    return features.category_frequencies(t.rebalanced, SURVEY_CATEGORICAL)
+    return features.category_frequencies(t.train, SURVEY_CATEGORICAL, t.copies)
 
 
 def survey_index_label(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -321,15 +326,15 @@ def survey_index_label(spark: SparkSession, sf_dir: str) -> DataFrame:
     return coded.where(F.col("label").isNotNull())
 
 
-def fit_survey_encoding(rebalanced: DataFrame) -> features.CategoryEncoding:
-    """The mixed workflow's feature preparation, fitted on rebalanced rows."""
-    return features.fit_category_encoding(rebalanced, SURVEY_CATEGORICAL, SURVEY_NUMERIC)
+def fit_survey_encoding(t: SurveyTraining) -> features.CategoryEncoding:
+    """The mixed workflow's feature preparation, fitted as on rebalanced rows."""
+    return features.fit_category_encoding(t.train, SURVEY_CATEGORICAL, SURVEY_NUMERIC, times=t.copies)
 
 
 def survey_one_hot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Slot of each test row's category per column; the last index has none."""
     t = survey_training(read_survey_responses(spark, sf_dir))
-    enc = fit_survey_encoding(t.rebalanced)
+    enc = fit_survey_encoding(t)
     indexed = enc.model.stages[0].transform(t.test)
     entries = []
     for c in SURVEY_CATEGORICAL:
@@ -342,5 +347,5 @@ def survey_one_hot(spark: SparkSession, sf_dir: str) -> DataFrame:
 def survey_assemble_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Flat feature vectors of test rows: one-hot blocks, then the measurements."""
     t = survey_training(read_survey_responses(spark, sf_dir))
-    enc = fit_survey_encoding(t.rebalanced)
+    enc = fit_survey_encoding(t)
     return enc.transform(t.test).select(SURVEY_KEY, features.features_as_array(enc.features_col))

@@ -17,7 +17,7 @@ metrics table is written and returned.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -28,11 +28,12 @@ from riskframe.functions.split import train_flag
 from riskframe.operators import clean, features, metrics, models, profile, sampling
 from riskframe.operators.training import repeatable_layout, spread_rows
 from riskframe.plans.cohort import COEFFICIENT_SCHEMA, cohort_model_table
-from riskframe.plans.survey import NEGATIVE, POSITIVE, complete_responses, fit_survey_encoding, survey_training
+from riskframe.plans.survey import NEGATIVE, POSITIVE, complete_responses
 from riskframe.sources import (
     COHORT_ALL_FEATURES,
     COHORT_FEATURES,
     COHORT_UNUSED_COLUMNS,
+    SURVEY_CATEGORICAL,
     SURVEY_KEY,
     SURVEY_LABEL,
     SURVEY_NUMERIC,
@@ -51,6 +52,31 @@ def _split_name() -> F.Column:
 # ------------------------------------------------------------------ numeric
 
 
+def compare_candidates(
+    spark: SparkSession, table: DataFrame, out: str, candidates: list[str] | None = None
+) -> tuple[DataFrame, Model | None]:
+    """Fit each candidate on the training rows of `is_train, label, features`; accuracy per model and split.
+
+    Writes the accuracy table to `<out>/model_accuracy`, and also returns the
+    model that is most accurate on the test rows.
+    """
+    names = candidates or models.CANDIDATE_MODELS
+    train = table.where(F.col("is_train"))
+    fitted = models.fit_all({name: (models.candidate(name), train) for name in names})
+    scored = [models.score(fitted[name], table, ["is_train", "label"], name) for name in names]
+    combos = [(name, split) for name in names for split in ("train", "test")]
+    counts = metrics.confusion_counts_for(
+        sampling.union_all(*scored).withColumn("split", _split_name()), "label", "prediction", ["model", "split"], combos
+    )
+    order = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("model")) - 1
+    acc = metrics.accuracy_from_counts(counts).withColumn("model_order", order)
+    best = metrics.mark_best(acc, "split", "accuracy", "model_order")
+    report = best.select("model", "split", "rows", "correct", "accuracy", "is_best")
+    written = write_and_read(spark, report, f"{out}/model_accuracy")
+    winner = written.where("is_best").orderBy(F.col("split") == "train").first()
+    return written, fitted[winner["model"]] if winner else None
+
+
 def compare_on_cohort(
     spark: SparkSession, raw: DataFrame, feature_names: list[str], out: str, candidates: list[str] | None = None
 ) -> DataFrame:
@@ -59,27 +85,11 @@ def compare_on_cohort(
     The most accurate one on the test rows is saved with its scaler, as one
     pipeline over the cleaned columns, under `<out>/best_model`.
     """
-    names = candidates or models.CANDIDATE_MODELS
     prepared = cohort_model_table(raw, feature_names)
     try:
-        scored = []
-        train = prepared.train()
-        fitted = models.fit_all({name: (models.candidate(name), train) for name in names})
-        for name in names:
-            scored.append(models.score(fitted[name], prepared.table, ["is_train", "label"], name))
-        combos = [(name, split) for name in names for split in ("train", "test")]
-        counts = metrics.confusion_counts_for(
-            sampling.union_all(*scored).withColumn("split", _split_name()), "label", "prediction", ["model", "split"], combos
-        )
-        order = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("model")) - 1
-        acc = metrics.accuracy_from_counts(counts).withColumn("model_order", order)
-        best = metrics.mark_best(acc, "split", "accuracy", "model_order")
-        table = best.select("model", "split", "rows", "correct", "accuracy", "is_best")
-        written = write_and_read(spark, table, f"{out}/model_accuracy")
-        winner = written.where("is_best").orderBy(F.col("split") == "train").first()
+        written, winner = compare_candidates(spark, prepared.table, out, candidates)
         if winner:
-            best_model = PipelineModel(stages=[*prepared.scaler.stages, fitted[winner["model"]]])
-            best_model.write().overwrite().save(f"{out}/best_model")
+            PipelineModel(stages=[*prepared.scaler.stages, winner]).write().overwrite().save(f"{out}/best_model")
         return written
     finally:
         prepared.release()
@@ -114,7 +124,8 @@ class MixedModels:
     encoding: features.CategoryEncoding
     train: DataFrame
     test: DataFrame
-    fitted: dict[str, Model] = field(default_factory=dict)
+    fitted: dict[str, Model]
+    balance: sampling.ClassBalance
 
     def release(self) -> None:
         self.train.unpersist()
@@ -128,9 +139,24 @@ def fit_mixed(
     lr_max_iter: int = 100,
     lr_tol: float = 1e-6,
 ) -> MixedModels:
-    """Split, rebalance, fit one feature preparation and every candidate.
+    """`fit_rebalanced` on the complete survey responses, split by response id."""
+    train, test = sampling.train_test_split(complete_responses(raw), SURVEY_KEY, train_percent)
+    return fit_rebalanced(train, test, SURVEY_CATEGORICAL, SURVEY_NUMERIC, [SURVEY_KEY], candidates, lr_max_iter, lr_tol)
+
+
+def fit_rebalanced(
+    train: DataFrame,
+    test: DataFrame,
+    categorical: list[str],
+    numeric: list[str],
+    keep: list[str],
+    candidates: list[str] | None = None,
+    lr_max_iter: int = 100,
+    lr_tol: float = 1e-6,
+) -> MixedModels:
+    """Rebalance the training rows, fit one feature preparation and every candidate.
 
-    The preparation is fitted on rebalanced training rows; test rows holding a
+    The preparation counts categories as the rebalanced rows would; test rows holding a
     category unseen in training are left out by the indexers.  Labels are
     coded 'Yes' 1.0, 'No' 0.0.  Logistic regression and naive Bayes train on
     the training rows once each, weighted by the replication factor, which
@@ -138,13 +164,13 @@ def fit_mixed(
     the forest, whose bootstrap would treat a weight differently from copies,
     trains on the replicated rows themselves.
     """
-    t = survey_training(raw, train_percent)
-    enc = fit_survey_encoding(t.rebalanced)
+    balance = sampling.class_balance(train, SURVEY_LABEL, POSITIVE, NEGATIVE)
+    weight = sampling.rebalance_weight(SURVEY_LABEL, balance)
+    enc = features.fit_category_encoding(train, categorical, numeric, times=weight)
     label = features.binary_label(SURVEY_LABEL, POSITIVE, NEGATIVE).alias("label")
-    weight = sampling.rebalance_weight(SURVEY_LABEL, t.balance).alias("weight")
-    placed = repeatable_layout(t.train.select(SURVEY_KEY, *enc.categorical, *enc.numeric, SURVEY_LABEL))
-    train = enc.transform(placed).select(SURVEY_KEY, label, enc.features_col, weight).persist()
-    test = enc.transform(t.test).select(SURVEY_KEY, label, enc.features_col)
+    placed = repeatable_layout(train.select(*keep, *enc.categorical, *enc.numeric, SURVEY_LABEL))
+    train = enc.transform(placed).select(*keep, label, enc.features_col, weight.alias("weight")).persist()
+    test = enc.transform(test).select(*keep, label, enc.features_col)
     test = spread_rows(test).persist()
     replicated = sampling.replicate_rows(train, F.col("weight").cast("int")).select("label", enc.features_col)
     jobs = {}
@@ -156,7 +182,7 @@ def fit_mixed(
         else:
             jobs[name] = (models.candidate(name), replicated)
     fitted = models.fit_all(jobs)
-    return MixedModels(enc, train, test, fitted)
+    return MixedModels(enc, train, test, fitted, balance)
 
 
 def _scored_test(m: MixedModels) -> DataFrame:
@@ -164,7 +190,7 @@ def _scored_test(m: MixedModels) -> DataFrame:
     return sampling.union_all(*frames)
 
 
-def _test_metrics(m: MixedModels, scored: DataFrame | None = None) -> DataFrame:
+def test_metrics(m: MixedModels, scored: DataFrame | None = None) -> DataFrame:
     """Confusion counts and rates of every fitted candidate on the test rows, in candidate order.
 
     `scored` is the candidates' scored test rows when they are already at
@@ -193,7 +219,7 @@ def _score_report(spark: SparkSession, m: MixedModels, job: str, out_dir: str |
     out = run_folder(spark, job, out_dir)
     scored = write_and_read(spark, _scored_test(m), f"{out}/scored_test")
     auc = metrics.rank_auc(scored, "p_positive", "label", ["model"])
-    return _test_metrics(m, scored).join(auc, "model", "left"), out
+    return test_metrics(m, scored).join(auc, "model", "left"), out
 
 
 def mixed_workflow(spark: SparkSession, sf_dir: str, out_dir: str | None = None, train_percent: int = 75) -> DataFrame:
@@ -201,7 +227,7 @@ def mixed_workflow(spark: SparkSession, sf_dir: str, out_dir: str | None = None,
     out = run_folder(spark, "mixed_workflow", out_dir)
     m = fit_mixed(read_survey_responses(spark, sf_dir), train_percent=train_percent)
     try:
-        table = _test_metrics(m).orderBy("model_order").select(
+        table = test_metrics(m).orderBy("model_order").select(
             "model", "tn", "fp", "fn", "tp", "accuracy", "auc_hard", "sensitivity"
         )
         return write_and_read(spark, table, f"{out}/model_metrics")
@@ -225,7 +251,7 @@ def mixed_session_report(spark: SparkSession, sf_dir: str, out_dir: str | None =
         test_rows = complete.where(~train_flag(SURVEY_KEY, 70))
         baseline = metrics.baseline_accuracy(test_rows, SURVEY_LABEL, NEGATIVE).first()["baseline_accuracy"]
         table = (
-            _test_metrics(m)
+            test_metrics(m)
             .withColumn("baseline_accuracy", F.lit(baseline).cast("double"))
             .orderBy("model_order")
             .select("model", "accuracy", "auc_hard", "sensitivity", "baseline_accuracy")
@@ -347,3 +373,37 @@ def survey_model_metrics_by_state(spark: SparkSession, sf_dir: str, out_dir: str
         return _publish(spark, table, "survey_model_metrics_by_state", out_dir)
     finally:
         m.release()
+
+
+def survey_threshold_report(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What each cut-off of the mixed workflow's logistic regression finds and falsely reports on test rows."""
+    m = fit_mixed(read_survey_responses(spark, sf_dir), ["logistic_regression"])
+    try:
+        scored = models.score(m.fitted["logistic_regression"], m.test, ["label"])
+        rates = {
+            "sensitivity": metrics.sensitivity_expr(),
+            "specificity": metrics.specificity_expr(),
+            "precision": metrics.precision_expr(),
+        }
+        return _publish(spark, metrics.threshold_counts(scored).withColumns(rates), "survey_threshold_report", out_dir)
+    finally:
+        m.release()
+
+
+def survey_risk_calibration(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Predicted against observed share of positives per band of risk, on test rows.
+
+    The model learned from copies of the rarer label, which its probabilities
+    reflect; the risk is what they mean for respondents as they are.  The test
+    rows are written with their risk in `scored_test`.
+    """
+    out = run_folder(spark, "survey_risk_calibration", out_dir)
+    m = fit_mixed(read_survey_responses(spark, sf_dir), ["logistic_regression"])
+    try:
+        scored = models.score(m.fitted["logistic_regression"], m.test, [SURVEY_KEY, "label"])
+        copies = m.balance.factor(NEGATIVE), m.balance.factor(POSITIVE)
+        risk = metrics.undo_rebalancing(F.col("p_positive"), *copies).alias("risk")
+        scored = write_and_read(spark, scored.select(SURVEY_KEY, "label", "p_positive", risk), f"{out}/scored_test")
+        return write_and_read(spark, metrics.calibration(scored, "risk"), f"{out}/result")
+    finally:
+        m.release()
