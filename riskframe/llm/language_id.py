@@ -12,7 +12,9 @@ import math
 import pickle
 import re
 from collections import Counter, defaultdict
+from collections.abc import Mapping
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -30,6 +32,7 @@ MIN_WORD = 3
 #: What a language without a word or n-gram gets, in occurrences.
 SMOOTHING = 0.1
 UNDETERMINED = "und"
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -39,6 +42,34 @@ def ngrams(word: str, size: int) -> list[str]:
     return [bordered[at : at + size] for at in range(len(bordered) - size + 1)]
 
 
+class NgramRows:
+    """The rows of numbers of character n-grams of one length, found by the n-grams' hashes."""
+
+    def __init__(self, size: int, rows: Mapping[str, list[float]]) -> None:
+        self.size = size
+        hashes = self.hashes(np.frombuffer("".join(rows).encode("utf-32-le"), np.uint32).astype(np.uint64))[::size]
+        order = np.argsort(hashes)
+        self.known, self.rows = hashes[order], np.array(list(rows.values()))[order]
+
+    def hashes(self, letters: np.ndarray) -> np.ndarray:
+        """A hash of the n-gram that begins at each letter."""
+        mixed = np.zeros(max(len(letters) - self.size + 1, 0), np.uint64)
+        for at in range(self.size):
+            mixed = mixed * MULTIPLIER + letters[at : at + len(mixed)]
+        return mixed
+
+    def sums(self, letters: np.ndarray, word: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each word the sum of its known n-grams' rows, and their number; `word` tells whose each letter is."""
+        whole = np.flatnonzero(word[: len(word) - self.size + 1] == word[self.size - 1 :]) if len(word) >= self.size else []
+        if not len(whole) or not len(self.known):
+            return np.zeros((n_words, 1)), np.zeros(n_words, np.int64)
+        hashes = self.hashes(letters)[whole]
+        places = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
+        hit = self.known[places] == hashes
+        owner, rows = word[whole[hit]], self.rows[places[hit]]
+        return np.stack([np.bincount(owner, column, n_words) for column in rows.T], axis=1), np.bincount(owner, minlength=n_words)
+
+
 class LanguageModel:
     """Log frequencies of words and of character n-grams in each language."""
 
@@ -53,8 +84,11 @@ class LanguageModel:
                 for size in range(1, LONGEST + 1):
                     for part in ngrams(word, size):
                         parts[size - 1][language][part] += n
-        self.words = self.frequencies(counts, MIN_WORD)
-        self.parts = [self.frequencies(part, 1) for part in parts]
+        known = self.frequencies(counts, MIN_WORD)
+        # Unknown words have a row of their own, which their n-grams replace.
+        self.words = dict(zip(known, range(1, len(known) + 1), strict=True))
+        self.word_rows = np.array([[0.0] * len(self.languages), *known.values()])
+        self.parts = [NgramRows(size, self.frequencies(part, 1)) for size, part in enumerate(parts, 1)]
 
     def frequencies(self, counts: dict[str, Counter[str]], least: int) -> dict[str, list[float]]:
         """Smoothed log frequency in each language of what occurs `least` times in all."""
@@ -66,20 +100,28 @@ class LanguageModel:
             if n >= least
         }
 
-    def word_scores(self, word: str) -> np.ndarray:
-        """A word's score in each language."""
-        if word in self.words:
-            return np.array(self.words[word])
-        for size in range(LONGEST, 0, -1):
-            known = self.parts[size - 1]
-            if found := [known[part] for part in ngrams(word, size) if part in known]:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages))
-
-    def piece_scores(self, piece: str) -> np.ndarray:
-        """Scores and number of the words in a piece of text without white space."""
-        words = LETTERS.findall(piece)
-        return np.append(sum(map(self.word_scores, words), np.zeros(len(self.languages))), len(words))
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """The score of each word in each language."""
+        places = np.array([self.words.get(word, 0) for word in words], np.int64)
+        scores = self.word_rows[places]
+        unknown = np.flatnonzero(places == 0)
+        text = "".join(f"<{words[at]}>" for at in unknown)
+        letters = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+        word = np.repeat(unknown, [len(words[at]) + 2 for at in unknown])
+        for part in reversed(self.parts):
+            totals, found = part.sums(letters, word, len(words))
+            scores[found > 0] = totals[found > 0] / found[found > 0, None]
+            still = found[word] == 0
+            letters, word = letters[still], word[still]
+        return scores
+
+    def piece_scores(self, pieces: list[str]) -> np.ndarray:
+        """Scores and number of the words in each piece of text without white space."""
+        words = [[piece] if piece.isalpha() else LETTERS.findall(piece) for piece in pieces]
+        piece = np.repeat(np.arange(len(pieces)), [len(inside) for inside in words])
+        scores = self.word_scores(list(chain.from_iterable(words)))
+        columns = [*scores.T, np.ones(len(scores))]
+        return np.stack([np.bincount(piece, column, len(pieces)) for column in columns], axis=1)
 
     def predict(self, scores: np.ndarray) -> tuple[str, float]:
         """The likeliest language, the first by name on a tie, and its share of the likelihood."""

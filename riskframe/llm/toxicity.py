@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import pickle
 import re
-from collections import Counter
 from functools import lru_cache
 from zlib import crc32
 
@@ -112,17 +111,18 @@ class ToxicityModel:
         for bucket, power in zip(buckets, embeddings @ (self.weights[:, 1] - self.weights[:, 0]), strict=True):
             self.buckets[bucket] = float(power)
 
-    def piece_power(self, piece: str) -> tuple[float]:
-        """How far the words of a piece of text without white space move a passage towards toxic.
+    def piece_power(self, pieces: list[str]) -> np.ndarray:
+        """How far the words of each piece of text without white space move a passage towards toxic.
 
         The softmax is linear in a word's vector, so each bucket's share of it
         is worked out once, after the fit.
         """
-        total = 0.0
-        for word in LETTERS.findall(piece):
-            parts = subwords(word)
-            total += sum(map(self.buckets.__getitem__, parts)) / len(parts)
-        return (total,)
+        totals = np.zeros((len(pieces), 1))
+        for at, piece in enumerate(pieces):
+            for word in LETTERS.findall(piece):
+                parts = subwords(word)
+                totals[at] += sum(map(self.buckets.__getitem__, parts)) / len(parts)
+        return totals
 
     def score(self, powers: np.ndarray) -> float:
         """The worst passage's probability of being toxic, from the powers of a document's words."""

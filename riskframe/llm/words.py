@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 import numpy as np
@@ -48,23 +48,24 @@ def sample_by_label(
 class WordTable:
     """A row of numbers for each word, worked out when a text first holds it.
 
-    Words are what white space divides in lower-cased text.
+    Words are what white space divides in lower-cased text.  `rows_of` gives
+    the rows of several words at once.
     """
 
-    def __init__(self, width: int, row_of: Callable[[str], Sequence[float]]) -> None:
-        self.width, self.row_of = width, row_of
+    def __init__(self, width: int, rows_of: Callable[[list[str]], np.ndarray]) -> None:
+        self.width, self.rows_of = width, rows_of
         self.clear()
 
     def clear(self) -> None:
         self.places: dict[str, int] = {}
         self.rows = np.zeros((4096, self.width), np.float32)
 
-    def place(self, word: str) -> int:
-        at = self.places[word] = len(self.places)
-        if at == len(self.rows):
+    def add(self, words: list[str]) -> None:
+        first = len(self.places)
+        self.places.update(zip(words, range(first, first + len(words)), strict=True))
+        while len(self.places) > len(self.rows):
             self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
-        self.rows[at] = self.row_of(word)
-        return at
+        self.rows[first : len(self.places)] = self.rows_of(words)
 
     def values(self, text: str) -> np.ndarray:
         """The rows of all words of a text, in order."""
@@ -73,8 +74,6 @@ class WordTable:
         words = text.lower().split()
         places = list(map(self.places.get, words))
         if None in places:
-            for word in set(words):
-                if word not in self.places:
-                    self.place(word)
+            self.add([word for word in dict.fromkeys(words) if word not in self.places])
             places = list(map(self.places.__getitem__, words))
         return self.rows[np.array(places, np.int64)]
