@@ -59,15 +59,17 @@ def per_document(
 
 
 def keep_rows(documents: DataFrame, keep: Callable[[list[str]], list[bool]], text_col: str = "text") -> DataFrame:
-    """Return the rows, with all their columns, for whose texts `keep` says yes; it sees nulls as empty texts."""
+    """Return the rows, with all their columns, for whose texts `keep` says yes; it sees nulls as empty texts.
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, text_col):
-                kept = keep([text or "" for text in part.column(text_col).to_pylist()])
-                yield part.filter(pa.array(kept, pa.bool_()))
+    Only the texts go to Python, and only the answers come back.
+    """
+
+    @F.arrow_udf("boolean")
+    def kept(texts: pa.Array) -> pa.Array:
+        parts = slices(pa.RecordBatch.from_arrays([texts], ["text"]))
+        return pa.array([answer for part in parts for answer in keep([text or "" for text in part.column("text").to_pylist()])], pa.bool_())
 
-    return documents.mapInArrow(apply, documents.schema)
+    return documents.where(kept(text_col))
 
 
 #: Arrow types of the column types that `per_document` can return.

@@ -7,25 +7,29 @@ document finds every occurrence; word numbers lead back to the original text.
 
 from __future__ import annotations
 
+import pickle
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import repeat
 from typing import Any, NamedTuple
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.batches import slices
+from riskframe.llm.components import stored
 
 #: Words in a window; an item with fewer is one window.
 WINDOW = 13
 #: A document is contaminated when at least one in so many of its words is hit.
 ONE_IN = 20
-#: Characters of items that one automaton takes; more items are searched in several passes.
-ITEM_CHARS = 8_000_000
+#: Characters of items that one automaton takes, which is about 200 MB in memory; more items are searched in several passes.
+ITEM_CHARS = 1_000_000
+#: Stands for all words that no item has.
+UNKNOWN = "\0\0"
 #: Keeps digits, letters and all bytes of other scripts; turns the rest of ASCII into spaces and A-Z into a-z.
 NORMAL = bytes(
     byte if byte >= 128 or chr(byte).isdigit() or chr(byte).islower() else byte + 32 if chr(byte).isupper() else 32
@@ -55,37 +59,42 @@ def words_of(text: str) -> list[bytes]:
     return text.encode().translate(NORMAL).split()
 
 
-@lru_cache(maxsize=2)
-def window_automaton(items: Items, window: int) -> ahocorasick.Automaton:
-    """The automaton of all windows, built once in each Python worker."""
-    owners: dict[str, tuple[int, set[str]]] = {}
-    for item, text in items:
+class WindowSearch:
+    """The automaton of all windows of some items, over words instead of letters.
+
+    Each word of the items gets a code of two characters, from two ranges, so a match can't begin within a code.
+    """
+
+    def __init__(self, items: Items, window: int) -> None:
+        texts = [(item, words_of(text)) for item, text in items]
+        known = {word for _, words in texts for word in words}
+        self.codes = {word: chr(1 + at // 256) + chr(0x2000 + at % 256) for at, word in enumerate(sorted(known))}
+        owners: dict[str, tuple[int, set[str]]] = {}
+        for item, words in texts:
+            size = min(window, len(words))
+            for first in range(len(words) - size + 1) if size else ():
+                owners.setdefault(self.coded(words[first : first + size]), (size, set()))[1].add(item)
+        self.automaton = ahocorasick.Automaton()
+        for key, owner in owners.items():
+            self.automaton.add_word(key, owner)
+        if owners:
+            self.automaton.make_automaton()
+
+    def coded(self, words: list[bytes]) -> str:
+        return "".join(map(self.codes.get, words, repeat(UNKNOWN)))
+
+    def hits(self, text: str) -> Hits:
+        """Search one document."""
         words = words_of(text)
-        size = min(window, len(words))
-        for first in range(len(words) - size + 1) if size else ():
-            key = f" {b' '.join(words[first : first + size]).decode()} "
-            owners.setdefault(key, (size, set()))[1].add(item)
-    automaton = ahocorasick.Automaton()
-    for key, owner in owners.items():
-        automaton.add_word(key, owner)
-    if owners:
-        automaton.make_automaton()
-    return automaton
-
-
-def find_hits(text: str, items: Items, window: int = WINDOW) -> Hits:
-    """Search one document."""
-    words = words_of(text)
-    automaton = window_automaton(items, window)
-    normal = f" {b' '.join(words).decode()} "
-    found = list(automaton.iter(normal)) if words and len(automaton) else []
-    if not found:
-        return Hits(len(words), [], set())
-    # The space that ends word k is number k + 1.
-    spaces = np.flatnonzero(np.frombuffer(normal.encode("utf-32-le"), np.uint32) == 32)
-    lasts = np.searchsorted(spaces, [end for end, _ in found]) - 1
-    runs = joined_runs([(int(last) - size + 1, int(last)) for last, (_, (size, _)) in zip(lasts, found, strict=True)])
-    return Hits(len(words), runs, set().union(*(names for _, (_, names) in found)))
+        found = list(self.automaton.iter(self.coded(words))) if words and self.codes else []
+        runs = joined_runs([(end // 2 - size + 1, end // 2) for end, (size, _) in found])
+        return Hits(len(words), runs, set().union(*(names for _, (_, names) in found)))
+
+
+@lru_cache(maxsize=1)
+def loaded(items: bytes, window: int) -> WindowSearch:
+    """The search that this Python worker uses, built once."""
+    return WindowSearch(pickle.loads(items), window)
 
 
 def joined_runs(parts: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -123,47 +132,46 @@ def search_items(
 
     Returns all rows and columns, and the name of a column added to them: a
     struct of `n_words, runs, items, spans` that each block adds its hits to.
-    So every row keeps its own hits, whatever its id.
+    So every row keeps its own hits, whatever its id.  Between blocks the rows
+    are written to the shared folder, so no task holds more than one automaton.
     """
     name = "hits"
     while name.lower() in (column.lower() for column in documents.columns):
         name += "_"
     found = documents.withColumn(name, F.lit(None).cast(HITS))
-    schema = found.schema
-    for items in item_blocks(benchmark):
-        found = found.mapInArrow(_AddHits(items, window, text_col, name, with_spans), schema)
+    for at, items in enumerate(item_blocks(benchmark)):
+        if at:
+            found = stored(found, "hits")
+        shipped = documents.sparkSession.sparkContext.broadcast(pickle.dumps(items))
+        found = found.withColumn(name, added_hits(shipped, window, with_spans)(text_col, name))
     return found, name
 
 
-class _AddHits:
-    """Adds the hits of a block of items to those that each row has."""
+def added_hits(items: Broadcast[bytes], window: int, with_spans: bool) -> Callable[..., Column]:
+    """A function of a text and the hits that its row has, which adds those of a block of items."""
 
-    def __init__(self, items: Items, window: int, text_col: str, name: str, with_spans: bool) -> None:
-        self.items, self.window, self.text_col, self.name, self.with_spans = items, window, text_col, name, with_spans
-
-    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, self.text_col):
-                texts, before = part.column(self.text_col).to_pylist(), part.column(self.name).to_pylist()
-                hits = [self.add(text or "", old) for text, old in zip(texts, before, strict=True)]
-                at = part.schema.get_field_index(self.name)
-                yield part.set_column(at, pa.field(self.name, ARROW_HITS), pa.array(hits, ARROW_HITS))
-
-    def add(self, text: str, before: dict[str, Any] | None) -> dict[str, Any]:
-        hits = find_hits(text, self.items, self.window)
+    def add(search: WindowSearch, text: str, before: dict[str, Any] | None) -> dict[str, Any]:
+        hits = search.hits(text)
         if before:
             if not hits.runs:
                 return before
             runs = [(run >> 32, run & 0xFFFFFFFF) for run in before["runs"]]
             hits = Hits(hits.n_words, joined_runs([*runs, *hits.runs]), hits.items.union(before["items"]))
-        spans = [f"{start}:{end}" for start, end in original_spans(text, hits)] if self.with_spans else []
         return {
             "n_words": hits.n_words,
             "runs": [first << 32 | last for first, last in hits.runs],
-            "items": sorted(hits.items) if self.with_spans else [],
-            "spans": spans,
+            "items": sorted(hits.items) if with_spans else [],
+            "spans": [f"{start}:{end}" for start, end in original_spans(text, hits)] if with_spans else [],
         }
 
+    @F.arrow_udf(HITS)
+    def added(texts: pa.Array, before: pa.Array) -> pa.Array:
+        search = loaded(items.value, window)
+        rows = zip(texts, before, strict=True)
+        return pa.array([add(search, text.as_py() or "", old.as_py()) for text, old in rows], ARROW_HITS)
+
+    return added
+
 
 def find_contamination(
     documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text"

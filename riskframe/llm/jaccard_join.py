@@ -26,8 +26,9 @@ from riskframe.llm.components import connected_components, small_or_shuffled, st
 #: Words in an n-gram, and the percentage of the union that similar sets share.
 WORDS = 5
 PERCENT = 80
-#: An n-gram counts as frequent from so many documents of one task, and in all.
+#: An n-gram counts as frequent from so many documents among those with so many bytes, and from so many in all.
 FREQUENT_IN_TASK = 4
+COUNTED_BYTES = 16 << 20
 FREQUENT = 20
 #: Frequent n-grams that are sent to all tasks; the order of the rest does not need their numbers.
 MOST_FREQUENT = 200_000
@@ -95,9 +96,15 @@ def frequent_ngrams(documents: DataFrame, size: int) -> dict[int, int]:
     """
 
     def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for batch in batches for part in slices(batch, limit=16 << 20)):
-            sets = [ngram_set(text or "", size) for text in batch.column("text").to_pylist()]
-            ngrams, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *sets]), return_counts=True)
+        for batch in (part for batch in batches for part in slices(batch, limit=COUNTED_BYTES)):
+            sets = [ngram_set(text.as_py() or "", size) for text in batch.column("text")]
+            # Cells that n-grams share count at least as many documents as each of them has, so they rule most out.
+            cells = np.zeros(1 << 22, np.uint16)
+            for ngrams in sets:
+                at = ngrams & (len(cells) - 1)
+                cells[at] = np.minimum(cells[at], FREQUENT_IN_TASK - 1) + 1
+            likely = [ngrams[cells[ngrams & (len(cells) - 1)] >= FREQUENT_IN_TASK] for ngrams in sets]
+            ngrams, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *likely]), return_counts=True)
             kept = counts >= FREQUENT_IN_TASK
             yield pa.RecordBatch.from_arrays([pa.array(ngrams[kept]), pa.array(counts[kept])], names=["ngram", "n"])
 
