@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.batches import per_document, slices
@@ -36,8 +36,8 @@ MOST_FREQUENT = 200_000
 CHANCE = 0.1
 #: Most prefix n-grams that a pair may have to share.
 MOST_SHARED = 8
-#: What a comparison costs beside reading one prefix entry.
-COMPARISON = 20.0
+#: What an n-gram that two prefixes share costs beside reading it; most such pairs are never compared.
+COMPARISON = 0.5
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9))
 
 
@@ -64,14 +64,14 @@ class Prefixes:
     """Chooses prefixes by the documents that hold each frequent n-gram."""
 
     def __init__(self, frequent: dict[int, int], percent: int) -> None:
-        self.percent = percent
+        self.percent, self.comparison = percent, COMPARISON
         self.ngrams = np.array(sorted(frequent), np.int64)
         self.counts = np.array([frequent[ngram] for ngram in sorted(frequent)], np.int64)
 
-    def choose(self, ngrams: np.ndarray) -> tuple[list[int], float]:
-        """A set's prefix, and the share of rare n-grams in the set."""
+    def choose(self, ngrams: np.ndarray) -> tuple[list[int], int, float]:
+        """A set's prefix, the documents that hold its last n-gram, and the share of rare n-grams in the set."""
         if not len(ngrams):
-            return [], 1.0
+            return [], 0, 1.0
         counts = np.ones(len(ngrams), np.int64)
         if len(self.ngrams):
             at = np.minimum(np.searchsorted(self.ngrams, ngrams), len(self.ngrams) - 1)
@@ -81,11 +81,12 @@ class Prefixes:
         others = np.cumsum(np.maximum(counts[order] - 1, CHANCE))
         shortest = len(ngrams) - overlap
         costs = [
-            shortest + shared + others[shortest + shared - 1] * (1 + COMPARISON / shared)
+            shortest + shared + others[shortest + shared - 1] * (1 + self.comparison / shared)
             for shared in range(1, min(MOST_SHARED, overlap) + 1)
         ]
         shared = int(np.argmin(costs)) + 1
-        return ngrams[order[: shortest + shared]].tolist(), float(np.mean(counts == 1))
+        prefix = order[: shortest + shared]
+        return ngrams[prefix].tolist(), int(counts[prefix[-1]]), float(np.mean(counts == 1))
 
 
 def frequent_ngrams(documents: DataFrame, size: int) -> dict[int, int]:
@@ -143,6 +144,29 @@ def one_partner(entries: DataFrame, percent: int) -> DataFrame:
     return best.select(F.greatest("key", "other").alias("a"), F.least("key", "other").alias("b")).distinct()
 
 
+def candidates(entries: DataFrame, percent: int) -> DataFrame:
+    """The `a, b` pairs of keys from different parts that share enough entries early enough to be similar.
+
+    Two similar sets share a number of n-grams that their sizes give.  The first of these can't stand late in either set,
+    as all others follow it; so a pair meets only on n-grams whose places leave room for the rest.  It must meet on as
+    many as both prefixes were lengthened for.
+    """
+    sides = ("key", "n", "after", "part", "end", "most", "place")
+    left = entries.select("ngram", *(F.col(name).alias(f"a_{name}") for name in sides))
+    right = entries.select("ngram", *(F.col(name).alias(f"b_{name}") for name in sides))
+    both = F.col("a_n") + F.col("b_n")
+    overlap = F.ceil(percent * both / (100 + percent))
+    asked = F.least(*(F.ceil(F.col(f"{side}_n") * percent / 100) - F.col(f"{side}_after") for side in "ab"))
+    # The prefix that ends first, in the order of n-grams, has met all of the other set, so that set's bound holds for both.
+    bound = F.when(F.col("a_end") <= F.col("b_end"), F.col("a_most")).otherwise(F.col("b_most"))
+    fits = (F.col("a_part") != F.col("b_part")) & (F.col("a_n") * 100 >= F.col("b_n") * percent) & (bound >= overlap)
+    fits &= (F.col("a_n") < F.col("b_n")) | ((F.col("a_n") == F.col("b_n")) & (F.col("a_key") < F.col("b_key")))
+    for side in "ab":
+        fits &= F.col(f"{side}_place") < F.col(f"{side}_n") - overlap + asked
+    met = left.join(right, "ngram").where(fits).groupBy(F.col("a_key").alias("a"), F.col("b_key").alias("b"))
+    return met.agg(F.count("*").alias("shared"), F.first(asked).alias("asked")).where("shared >= asked").select("a", "b")
+
+
 def cluster_documents(
     documents: DataFrame, words: int = WORDS, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -156,14 +180,14 @@ def cluster_documents(
 
     chooser = source.sparkSession.sparkContext.broadcast(Prefixes(frequent_ngrams(source, words), percent))
 
-    def describe(texts: list[str]) -> list[tuple[int, int, list[int], float]]:
+    def describe(texts: list[str]) -> list[tuple[int, int, list[int], int, float]]:
         rows = []
         for text in texts:
             ngrams = ngram_set(text, words)
             rows.append((set_key(ngrams), len(ngrams), *chooser.value.choose(ngrams)))
         return rows
 
-    keyed = stored(per_document(source, describe, "key long, n_shingles long, prefix array<long>, rare double"), "keyed")
+    keyed = stored(per_document(source, describe, "key long, n_shingles long, prefix array<long>, last long, rare double"), "keyed")
     first = stored(keyed.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id")), "first")
 
     entries = keyed.join(first, ["key", "doc_id"]).select(
@@ -171,7 +195,8 @@ def cluster_documents(
         F.col("n_shingles").alias("n"),
         (F.col("n_shingles") - F.size("prefix")).alias("after"),
         "rare",
-        F.explode("prefix").alias("ngram"),
+        F.struct("last", F.element_at("prefix", -1).alias("ngram")).alias("end"),
+        F.posexplode("prefix").alias("place", "ngram"),
         F.col("key").alias("part"),
     )
     entries = stored(across_parts(entries), "entries")
@@ -190,28 +215,15 @@ def cluster_documents(
     links = stored(similar_pairs(one_partner(entries, percent)), "similar")
     groups = connected_components(links).withColumnRenamed("node", "key").withColumnRenamed("component", "part")
     entries = entries.drop("part", "rare").join(groups, "key", "left").withColumn("part", F.coalesce("part", "key"))
-    entries = stored(across_parts(entries), "mixed")
-
-    left = entries.select("ngram", *(F.col(name).alias(f"a_{name}") for name in ("key", "n", "after", "part")))
-    right = entries.select("ngram", *(F.col(name).alias(f"b_{name}") for name in ("key", "n", "after", "part")))
-    fits = (F.col("a_part") != F.col("b_part")) & (F.col("a_n") * 100 >= F.col("b_n") * percent)
-    fits &= (F.col("a_n") < F.col("b_n")) | ((F.col("a_n") == F.col("b_n")) & (F.col("a_key") < F.col("b_key")))
-    # The prefix that ends first has met all of the other set, so only n-grams after it can add to those shared.
-    most = F.count("*") + F.max(F.greatest("a_after", "b_after"))
-    rest = (
-        left.join(right, "ngram")
-        .where(fits)
-        .groupBy(F.col("a_key").alias("a"), F.col("b_key").alias("b"))
-        .agg(most.alias("most"), F.max(F.col("a_n") + F.col("b_n")).alias("sizes"))
-        .where((100 + percent) * F.col("most") >= percent * F.col("sizes"))
-        .select("a", "b")
-    )
-    links = links.union(similar_pairs(rest))
+    # A set shares with other parts at most these entries and what comes after its prefix.
+    most = F.count("*").over(Window.partitionBy("key")) + F.col("after")
+    entries = stored(across_parts(entries).withColumn("most", most), "mixed")
+    links = links.union(similar_pairs(candidates(entries, percent)))
 
     # Keys stand for all documents with that set; each is tied to the first of them.
     ends = links.join(first.select(F.col("key").alias("a"), F.col("doc_id").alias("x")), "a")
     ends = ends.join(first.select(F.col("key").alias("b"), F.col("doc_id").alias("y")), "b")
-    copies = keyed.drop("prefix", "rare").join(first.withColumnRenamed("doc_id", "first_id"), "key", "left")
+    copies = keyed.drop("prefix", "last", "rare").join(first.withColumnRenamed("doc_id", "first_id"), "key", "left")
     copies = copies.withColumn("first_id", F.coalesce("first_id", "doc_id"))
     parts = connected_components(ends.select(F.col("x").alias("a"), F.col("y").alias("b")))
     parts = parts.select(F.col("node").alias("first_id"), "component")

@@ -35,7 +35,12 @@ def test_repeats_equal_brute_force(spark, monkeypatch, many):
     assert {row.doc_id: (row.n_bytes, row.n_removed, row.n_spans, row.kept_sha256) for row in found} == wanted
 
 
-def test_clusters_equal_brute_force(spark):
+@pytest.mark.parametrize("comparison", [0.5, 50.0])
+def test_clusters_equal_brute_force(spark, monkeypatch, comparison):
+    # Costly comparisons make prefixes longer, so that more n-grams must be shared.
+    monkeypatch.setattr(jaccard_join, "COMPARISON", comparison)
+    monkeypatch.setattr(jaccard_join, "FREQUENT", 4)
+    monkeypatch.setattr(jaccard_join, "one_partner", lambda entries, percent: entries.selectExpr("key a", "key b").limit(0))
     choose = random.Random(5)
     rows = []
     for _ in range(12):
@@ -59,6 +64,28 @@ def test_clusters_equal_brute_force(spark):
     assert {row.doc_id: (row.n_shingles, row.component_id) for row in found.collect()} == {d: (len(sets[d]), part[d]) for d in sets}
 
 
+def test_large_group_of_edited_copies(spark):
+    choose = random.Random(9)
+    template = [f"w{at}" for at in range(80)]
+    rows = []
+    for at in range(150):
+        words = list(template)
+        for _ in range(choose.randint(1, 6)):
+            words[choose.randrange(80)] = choose.choice(["x", "y", f"own{at}"])
+        rows.append((at, " ".join(words)))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    sets = [{tuple(text.split()[at : at + 4]) for at in range(77)} for _, text in rows]
+    part = list(range(150))
+    for a in range(150):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((part[a], part[b]))
+                part = [low if at == high else at for at in part]
+    assert 2 < len(set(part)) < 140
+    found = jaccard_join.cluster_documents(documents, words=4, percent=80).collect()
+    assert [row.component_id for row in sorted(found)] == part
+
+
 def test_near_duplicates_with_repeated_ids(spark):
     first, second, third = (" ".join(f"{letter}{at}" for at in range(60)) for letter in "abc")
     rows = [
