@@ -57,6 +57,12 @@ def read_truncated_int(text: Column | str) -> Column:
     return truncate_to_int(F.regexp_extract(as_column(text), NUMBER_TEXT, 1).try_cast("double"))
 
 
+def read_truncated(text: Column | str) -> Column:
+    """Text to a double truncated toward zero, of any size; null when it isn't a finite number."""
+    value = read_number(text)
+    return value - value % 1
+
+
 def truncated_int_sql(name: str) -> str:
     """`read_truncated_int` of a column as SQL text, for transformers that are saved with a model."""
     return f"try_cast(try_cast(regexp_extract(`{name}`, r'{NUMBER_TEXT}', 1) AS DOUBLE) AS INT)"

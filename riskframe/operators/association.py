@@ -1,8 +1,9 @@
-"""How strongly conditions go with an outcome, with other differences between people accounted for."""
+"""How strongly columns go together: odds ratios of conditions with an outcome, and correlations."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,3 +56,27 @@ def odds_ratios(df: DataFrame, factors: Mapping[str, Column], outcome: Column, s
         (ratio * F.exp(-width)).alias("ci_low"),
         (ratio * F.exp(width)).alias("ci_high"),
     )
+
+
+def correlations(df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Pearson's correlation of every pair of numeric columns: `column_a, column_b, n, correlation`.
+
+    Each pair uses the `n` rows that have both values, so a gap costs no other pair anything.  The correlation is null
+    below two rows and where either column has a single value.  A null is a gap; NaN must be made null before.
+
+    A row becomes one short row per pair, which each task sums up before anything is shuffled.  Pairs without any row
+    are listed too.
+    """
+    names = list(values)
+    numbers = df.select(*(values[name].cast("double").alias(name) for name in names))
+    pairs = [(i, [F.lit(j), F.col(names[i]), F.col(names[j])]) for i, j in combinations(range(len(names)), 2)]
+    cells = numbers.select(unpivot_row("i", pairs, ["j", "x", "y"])).dropna()
+    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    correlation = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    # Rounding may lead just beyond 1.
+    inside = F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation)
+    found = cells.groupBy("i", "j").agg(F.count("*").alias("n"), F.when(varies, inside).alias("correlation"))
+    listed = df.sparkSession.createDataFrame(
+        [(i, j, names[i], names[j]) for i, j in combinations(range(len(names)), 2)], "i int, j int, column_a string, column_b string"
+    )
+    return listed.join(found, ["i", "j"], "left").select("column_a", "column_b", F.coalesce("n", F.lit(0)).alias("n"), "correlation")

@@ -144,6 +144,11 @@ def survey_prevalence_by_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def lower_age(band: Column) -> Column:
+    """The leading number of an age band: 18 for '18-24', 80 for '80 or older'."""
+    return F.regexp_extract(band, r"^\s*([0-9]+)", 1).try_cast("int")
+
+
 def survey_prevalence_by_age(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows, positives and positive share per age band, with the band's lower age.
 
@@ -157,10 +162,9 @@ def survey_prevalence_by_age(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.count_if(F.col(SURVEY_LABEL) == F.lit(POSITIVE)).alias("n_yes"),
         F.count_if(F.col(SURVEY_LABEL) == F.lit(NEGATIVE)).alias("n_no"),
     )
-    lower = F.regexp_extract(F.col("age_band"), r"^\s*([0-9]+)", 1).try_cast("int")
     return per_band.select(
         "age_band",
-        lower.alias("lower_age"),
+        lower_age(F.col("age_band")).alias("lower_age"),
         "n_rows",
         "n_yes",
         "n_no",

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from riskframe.plans import cohort, reports, rules, streams, survey, survey_quality, workflows
+from riskframe.plans import cohort, population, reports, rules, streams, survey, survey_quality, workflows
 from riskframe.plans.sql import reference_sql
 from tests.conftest import data_root
 from tests.helpers import duckdb_result, normalize_rows, same_bag
 
-MODULES = [cohort, survey, rules, workflows, streams, reports, survey_quality]
+MODULES = [cohort, survey, rules, workflows, streams, reports, survey_quality, population]
 ORDERED = {"survey_rule_sorted_predictions", "survey_preview"}
 
 
