@@ -26,6 +26,13 @@ def first_by_label(labelled: DataFrame, per_label: Mapping[str, int] | int) -> D
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     labelled = labelled.select("doc_id", F.col("label").cast("string").alias("label")).where("label is not null")
     if isinstance(per_label, int):
+        # The first ranges of the hash that hold enough rows; only these rows are sorted, however many a label has.
+        part = F.shiftright(order[0], 52)
+        earlier = Window.partitionBy("label").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+        counts = labelled.groupBy("label", part.alias("part")).agg(F.count("*").alias("n"))
+        counts = counts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+        last = counts.where(F.col("before") < per_label).groupBy("label").agg(F.max("part").alias("last"))
+        labelled = labelled.join(F.broadcast(last), "label").where(part <= F.col("last")).select("doc_id", "label")
         place = F.row_number().over(Window.partitionBy("label").orderBy(*order))
         return labelled.withColumn("place", place).where(F.col("place") <= per_label).drop("place")
     firsts = [labelled.where(F.col("label") == label).orderBy(*order).limit(most) for label, most in per_label.items()]
