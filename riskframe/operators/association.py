@@ -21,17 +21,22 @@ def odds_ratios(df: DataFrame, factors: Mapping[str, Column], outcome: Column, s
     `crude_or`; and the Mantel-Haenszel ratio over the strata, `adjusted_or`, with its 95 % limits.  Rows with a null in
     the factor, the outcome or a stratum don't count.  What would need a division by zero is null.
 
-    Rows are counted per factor and stratum in one pass; all else is worked out from these counts.
+    Rows with the same answers are counted first.  Only these counts are dealt to the factors, and all else is worked out
+    from them.
     """
     names = [f"stratum_{at}" for at in range(len(strata))]
+    answers = {f"factor_{at}": value for at, value in enumerate(factors.values())}
     rows = df.select(
         outcome.alias("outcome"),
         *(stratum.alias(name) for stratum, name in zip(strata, names, strict=True)),
-        unpivot_row("factor", [(name, [value]) for name, value in factors.items()], ["exposed"]),
-    ).dropna()
+        *(value.alias(name) for name, value in answers.items()),
+    ).dropna(subset=["outcome", *names])
+    alike = rows.groupBy("outcome", *names, *answers).agg(F.count("*").alias("rows"))
+    exposures = [(factor, [F.col(name)]) for factor, name in zip(factors, answers, strict=True)]
+    exposed = alike.select("outcome", *names, "rows", unpivot_row("factor", exposures, ["exposed"])).dropna()
     cells = [("a", F.col("exposed") & F.col("outcome")), ("b", F.col("exposed") & ~F.col("outcome"))]
     cells += [("c", ~F.col("exposed") & F.col("outcome")), ("d", ~F.col("exposed") & ~F.col("outcome"))]
-    counts = rows.groupBy("factor", *names).agg(*(F.count_if(cell).alias(name) for name, cell in cells))
+    counts = exposed.groupBy("factor", *names).agg(*(F.sum(F.when(cell, F.col("rows")).otherwise(0)).alias(name) for name, cell in cells))
 
     # Robins, Breslow and Greenland's variance of the logarithm of the ratio.
     a, b, c, d = (F.col(name).cast("double") for name in "abcd")

@@ -74,7 +74,10 @@ def said_yes(answer: Column) -> Column:
 
 def survey_risk_factors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Odds ratios of the yes/no conditions with the label, crude and with age and sex accounted for."""
-    responses = clean.drop_copies(read_survey_responses(spark, sf_dir))
-    factors = {name: said_yes(F.col(name)) for name in YES_NO_FACTORS}
-    strata = [clean.fold_key(F.col(name)) for name in ("AgeCategory", "Sex")]
-    return association.odds_ratios(responses, factors, said_yes(F.col(SURVEY_LABEL)), strata)
+    strata = ["AgeCategory", "Sex"]
+    # Answers are read before copies are dropped, so that flags are shuffled and not texts.
+    answers = {name: said_yes(F.col(name)).alias(name) for name in [*YES_NO_FACTORS, SURVEY_LABEL]}
+    people = [clean.fold_key(F.col(name)).alias(name) for name in strata]
+    responses = clean.drop_copies(read_survey_responses(spark, sf_dir).select(SURVEY_KEY, *answers.values(), *people))
+    factors = {name: F.col(name) for name in YES_NO_FACTORS}
+    return association.odds_ratios(responses, factors, F.col(SURVEY_LABEL), [F.col(name) for name in strata])

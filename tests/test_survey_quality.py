@@ -56,6 +56,14 @@ def test_odds_ratios_by_hand(spark):
     assert tuple(found["unknown"])[1:] == (0, 0, 0, 0, None, None, None, None)
 
 
+def test_equal_answers_are_counted_before_factors_are_listed(spark):
+    df = spark.createDataFrame([("m", True, True)] * 9 + [("m", False, False)], "sex string, smokes boolean, ill boolean")
+    ratios = association.odds_ratios(df, {"smokes": F.col("smokes"), "other": ~F.col("smokes")}, F.col("ill"), [F.col("sex")])
+    steps = ratios._jdf.queryExecution().optimizedPlan().toString()
+    assert steps.rindex("Generate inline") < steps.rindex("Aggregate")
+    assert {tuple(r)[:5] for r in ratios.collect()} == {("smokes", 9, 0, 0, 1), ("other", 0, 1, 9, 0)}
+
+
 def test_thresholds_equal_direct_counts(spark):
     scores = [at / 100 for at in range(101)] + [0.29 + 1e-16, 0.57, 0.070000000000000007, 1e-300, 1 - 1e-16]
     rows = [(p, float(at % 3 == 0)) for at, p in enumerate(scores)] + [(None, 1.0), (0.5, None)]
