@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import unpivot_row
@@ -63,24 +65,53 @@ def odds_ratios(df: DataFrame, factors: Mapping[str, Column], outcome: Column, s
     )
 
 
+#: Of the rows of a batch that have both columns of a pair: number, means, sums of products around the means, ranges.
+MOMENTS = "i int, j int, n long, mean_x double, mean_y double, xx double, xy double, yy double, low_x double, high_x double, low_y double, high_y double"
+
+
+def pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """`MOMENTS` of each pair of columns in each batch, for pairs that share a row there."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = np.column_stack([column.to_numpy(zero_copy_only=False).astype(float) for column in batch.columns])
+        known = ~np.isnan(values)
+        has = known.astype(float)
+        centre = np.where(known, values, 0).sum(axis=0) / np.maximum(has.sum(axis=0), 1)
+        near = np.where(known, values - centre, 0)
+        # Row i, column j: column i over the rows that have column j too.
+        n, sums, squares, products = has.T @ has, near.T @ has, (near * near).T @ has, near.T @ near
+        low = np.array([np.where(known & known[:, [i]], values[:, [i]], np.inf).min(axis=0) for i in range(values.shape[1])])
+        high = np.array([np.where(known & known[:, [i]], values[:, [i]], -np.inf).max(axis=0) for i in range(values.shape[1])])
+        i, j = np.nonzero(np.triu(n, 1))
+        count, x, y = n[i, j], sums[i, j], sums[j, i]
+        found = [i.astype("int32"), j.astype("int32"), count.astype("int64"), centre[i] + x / count, centre[j] + y / count]
+        found += [squares[i, j] - x * x / count, products[i, j] - x * y / count, squares[j, i] - y * y / count]
+        found += [low[i, j], high[i, j], low[j, i], high[j, i]]
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in found], [part.split()[0] for part in MOMENTS.split(", ")])
+
+
 def correlations(df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     """Pearson's correlation of every pair of numeric columns: `column_a, column_b, n, correlation`.
 
     Each pair uses the `n` rows that have both values, so a gap costs no other pair anything.  The correlation is null
     below two rows and where either column has a single value.  A null is a gap; NaN must be made null before.
 
-    A row becomes one short row per pair, which each task sums up before anything is shuffled.  Pairs without any row
-    are listed too.
+    Each batch of rows gives the moments of all pairs, around its own means; these few rows are then put together.  Pairs
+    without any row are listed too.
     """
     names = list(values)
-    numbers = df.select(*(values[name].cast("double").alias(name) for name in names))
-    pairs = [(i, [F.lit(j), F.col(names[i]), F.col(names[j])]) for i, j in combinations(range(len(names)), 2)]
-    cells = numbers.select(unpivot_row("i", pairs, ["j", "x", "y"])).dropna()
-    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    correlation = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    numbers = df.select(*(values[name].cast("double").alias(f"value_{at}") for at, name in enumerate(names)))
+    batches = numbers.mapInArrow(pair_moments, MOMENTS)
+    pair = Window.partitionBy("i", "j")
+    away = {c: F.col(f"mean_{c}") - F.sum(F.col("n") * F.col(f"mean_{c}")).over(pair) / F.sum("n").over(pair) for c in "xy"}
+    moved = batches.withColumns({f"away_{c}": value for c, value in away.items()})
+    total = lambda c, d: F.sum(F.col(c + d) + F.col("n") * F.col(f"away_{c}") * F.col(f"away_{d}"))
+    varies = (F.min("low_x") < F.max("high_x")) & (F.min("low_y") < F.max("high_y"))
+    correlation = F.try_divide(total("x", "y"), F.sqrt(total("x", "x")) * F.sqrt(total("y", "y")))
     # Rounding may lead just beyond 1.
     inside = F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation)
-    found = cells.groupBy("i", "j").agg(F.count("*").alias("n"), F.when(varies, inside).alias("correlation"))
+    found = moved.groupBy("i", "j").agg(F.sum("n").alias("n"), F.when(varies, inside).alias("correlation"))
     listed = df.sparkSession.createDataFrame(
         [(i, j, names[i], names[j]) for i, j in combinations(range(len(names)), 2)], "i int, j int, column_a string, column_b string"
     )

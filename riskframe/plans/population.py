@@ -14,6 +14,7 @@ from riskframe.operators.association import NORMAL_95
 from riskframe.plans.survey import NEGATIVE, POSITIVE
 from riskframe.plans.survey_quality import said_yes
 from riskframe.sources import (
+    COHORT_KEY,
     COHORT_SOURCE_COLUMNS,
     COHORT_TEXT_COLUMNS,
     SURVEY_KEY,
@@ -28,9 +29,10 @@ from riskframe.sources import (
 
 def cohort_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Correlation of every pair of exam columns, the outcome included."""
-    exams = clean.drop_copies(read_cohort_exams(spark, sf_dir))
     number = lambda name: read_truncated(name) if name in COHORT_TEXT_COLUMNS else F.nanvl(F.col(name).cast("double"), F.lit(None))
-    return association.correlations(exams, {name: number(name) for name in COHORT_SOURCE_COLUMNS})
+    numbers = [number(name).cast("double").alias(name) for name in COHORT_SOURCE_COLUMNS]
+    exams = clean.drop_copies(read_cohort_exams(spark, sf_dir).select(COHORT_KEY, *numbers))
+    return association.correlations(exams, {name: F.col(name) for name in COHORT_SOURCE_COLUMNS})
 
 
 def survey_regional_burden(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -32,6 +32,18 @@ def test_correlations_equal_numpy(spark):
     assert {r.n for r in association.correlations(df.limit(0), {c: F.col(c) for c in "abcd"}).collect()} == {0}
 
 
+def test_correlations_of_many_batches_far_from_zero(spark):
+    choose = random.Random(4)
+    rows = [(at, 1e9 + at + choose.gauss(0, 500), None if at % 7 else -1e9 - at) for at in range(2000)]
+    df = spark.createDataFrame(rows, "id int, a double, b double").repartitionByRange(9, "id")
+    found = association.correlations(df, {"a": F.col("a"), "b": F.col("b"), "id": F.col("id")})
+    steps = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in steps
+    both = np.array([row[1:] for row in rows if row[2] is not None])
+    pair = next(r for r in found.collect() if (r.column_a, r.column_b) == ("a", "b"))
+    assert pair.n == len(both) and pair.correlation == pytest.approx(np.corrcoef(both.T)[0, 1], rel=1e-9)
+
+
 def test_exam_correlations_equal_pandas(spark, sf001):
     found = population.cohort_correlations(spark, sf001).collect()
     assert len(found) == 120
