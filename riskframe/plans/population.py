@@ -73,9 +73,8 @@ def survey_matched_controls(spark: SparkSession, sf_dir: str, out_dir: str | Non
     """Each respondent with heart disease beside up to four without it, of the same area, age band and sex."""
     out = run_folder(spark, "survey_matched_controls", out_dir)
     strata = ["state_code", "AgeCategory", "Sex"]
-    answers = clean.drop_copies(read_survey_responses(spark, sf_dir).select(SURVEY_KEY, SURVEY_LABEL, *strata))
-    people = answers.select(
+    people = read_survey_responses(spark, sf_dir).select(
         SURVEY_KEY, said_yes(F.col(SURVEY_LABEL)).alias("is_case"), *(clean.fold_key(F.col(name)).alias(name) for name in strata)
     )
-    people = write_and_read(spark, people, f"{out}/people")
+    people = write_and_read(spark, clean.drop_copies(people), f"{out}/people")
     return write_and_read(spark, matching.match_controls(people, SURVEY_KEY, "is_case", strata), f"{out}/matched")

@@ -52,13 +52,14 @@ def test_exam_correlations_equal_pandas(spark, sf001):
     assert pair.correlation == pytest.approx(exams.corr().iloc[0, 1]) and pair.n == len(exams.dropna())
 
 
-def test_matched_controls_equal_direct_dealing(spark):
+@pytest.mark.parametrize("range_rows", [250_000, 50])
+def test_matched_controls_equal_direct_dealing(spark, range_rows):
     choose = random.Random(5)
     # One stratum holds most of the people; another has no cases, another no controls.
     people = [(at, choose.random() < 0.1, "big") for at in range(3000)]
     people += [(3000 + at, at % 2 == 0, choose.choice(["x", "y", None])) for at in range(60)]
     people += [(4000, True, "cases only"), (4001, False, "controls only"), (4002, None, "big")]
-    found = matching.match_controls(spark.createDataFrame(people, "id long, ill boolean, area string"), "id", "ill", ["area"])
+    found = matching.match_controls(spark.createDataFrame(people, "id long, ill boolean, area string"), "id", "ill", ["area"], range_rows=range_rows)
     groups = defaultdict(lambda: ([], []))
     for key, ill, area in sorted(people, key=lambda row: hashlib.md5(f"match:{row[0]}".encode()).hexdigest()):
         if ill is not None and area is not None:
