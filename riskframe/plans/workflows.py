@@ -26,7 +26,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from riskframe.functions.split import train_flag
 from riskframe.operators import clean, features, metrics, models, profile, sampling
-from riskframe.operators.training import repeatable_layout, spread_rows
+from riskframe.operators.training import repeatable_layout, spread_rows, training_partitions
 from riskframe.plans.cohort import COEFFICIENT_SCHEMA, cohort_model_table
 from riskframe.plans.survey import NEGATIVE, POSITIVE, complete_responses
 from riskframe.sources import (
@@ -154,7 +154,7 @@ def fit_rebalanced(
     lr_max_iter: int = 100,
     lr_tol: float = 1e-6,
 ) -> MixedModels:
-    """Rebalance the training rows, fit one feature preparation and every candidate.
+    """Rebalance the training rows, fit one feature preparation and every candidate; with an empty list, only prepare.
 
     The preparation counts categories as the rebalanced rows would; test rows holding a
     category unseen in training are left out by the indexers.  Labels are
@@ -168,13 +168,14 @@ def fit_rebalanced(
     weight = sampling.rebalance_weight(SURVEY_LABEL, balance)
     enc = features.fit_category_encoding(train, categorical, numeric, times=weight)
     label = features.binary_label(SURVEY_LABEL, POSITIVE, NEGATIVE).alias("label")
-    placed = repeatable_layout(train.select(*keep, *enc.categorical, *enc.numeric, SURVEY_LABEL))
+    partitions = training_partitions(train, balance.n_negative + balance.n_positive)
+    placed = repeatable_layout(train.select(*keep, *enc.categorical, *enc.numeric, SURVEY_LABEL), partitions)
     train = enc.transform(placed).select(*keep, label, enc.features_col, weight.alias("weight")).persist()
     test = enc.transform(test).select(*keep, label, enc.features_col)
-    test = spread_rows(test).persist()
+    test = spread_rows(test, partitions).persist()
     replicated = sampling.replicate_rows(train, F.col("weight").cast("int")).select("label", enc.features_col)
     jobs = {}
-    for name in candidates or models.CANDIDATE_MODELS:
+    for name in models.CANDIDATE_MODELS if candidates is None else candidates:
         if name == "logistic_regression":
             jobs[name] = (models.logistic_regression(max_iter=lr_max_iter, tol=lr_tol, weight_col="weight"), train)
         elif name in models.WEIGHT_EXACT:

@@ -328,3 +328,9 @@ def test_changed_files_are_named_and_reported(spark, sf001, scratch):
     assert reported["cohort_exams", "age"] == "string"
     assert ("cohort_exams", "bmi_value") in reported and ("survey_responses", "extra") in reported
     assert "extra" in {r.column_name for r in survey_column_roles(spark, scratch).collect()}
+
+
+def test_more_rows_get_more_partitions(spark):
+    few = training.training_partitions(spark.range(9))
+    assert few == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert training.training_partitions(spark.range(9), few * training.ROWS_PER_PARTITION + 1) == few + 1
