@@ -189,6 +189,16 @@ def test_dropping_copies_needs_no_sort(spark):
     assert "Sort" not in out._jdf.queryExecution().executedPlan().toString()
 
 
+def test_copies_are_dropped_in_as_many_partitions_as_rows_need(spark, monkeypatch):
+    monkeypatch.setattr(training, "ROWS_PER_PARTITION", 10)
+    rows = [(i % 200, x) for i, x in enumerate([0.0, -0.0] * 200)] + [(i % 7, float("nan")) for i in range(70)]
+    df = spark.createDataFrame(rows, "id int, x double").repartition(5)
+    out = clean.drop_copies(df)
+    assert out.rdd.getNumPartitions() == 47
+    assert sorted(row.id for row in out.where("not isnan(x)").collect()) == list(range(200))
+    assert sorted(row.id for row in out.where("isnan(x)").collect()) == list(range(7))
+
+
 def test_rank_auc_has_no_largest_number_of_ranges(spark):
     pairs = [(i / 3000, (i * 7) % 5 % 2) for i in range(3000)]
     df = spark.createDataFrame(pairs, "score double, label int")
