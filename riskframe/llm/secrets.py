@@ -49,7 +49,7 @@ FEWEST_DOCUMENTS = 3
 LONGEST_WORD = 24
 WORD = re.compile(rf"\b[^\W\d_]{{3,{LONGEST_WORD}}}\b")
 #: Different words that a task counts before it passes them on.
-COUNTED_WORDS = 500_000
+COUNTED_WORDS = 100_000
 #: Kinds of characters, and how many of each a guesser has to try.
 ALPHABETS = ((re.compile(r"[0-9]"), 10), (re.compile(r"[a-z]"), 26), (re.compile(r"[A-Z]"), 26), (re.compile(r"[^0-9a-zA-Z]"), 33))
 
