@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import pytest
 from pyspark.ml.functions import vector_to_array
@@ -182,6 +183,30 @@ def test_slot_names_cover_the_vector_when_unseen_values_are_kept(spark):
     assert enc.feature_names() == ["cat=a", "cat=b", "cat=c", "x"]
 
 
+def test_rows_are_counted_in_the_same_places_after_one_shuffle(spark):
+    rows = [(i % 50, "ab"[i % 2], float(i % 3)) for i in range(600)] + [(1, "b", 1.0)] * 400
+
+    def places(table):
+        return [[tuple(row) for row in part] for part in training.counted_layout(table, 4).rdd.glom().collect()]
+
+    df = spark.createDataFrame(rows, "id int, v string, x double")
+    found = places(df.repartition(3))
+    assert found == places(spark.createDataFrame(rows[::-1], df.schema).repartition(7))
+    assert Counter({row[:3]: row[3] for part in found for row in part}) == Counter(rows)
+    plan = training.counted_layout(df, 4)._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("== Initial Plan ==")[-1].count("Exchange") == 1
+
+
+def test_categories_by_label_rank_like_rebalanced_rows(spark):
+    rows = [("a", "Yes"), ("b", "No"), ("b", "No"), ("b", "Yes"), (None, "No"), ("c", None)]
+    df = spark.createDataFrame(rows, "cat string, y string")
+    found = {(row.label, row.column_name, row.category): row.n for row in features.categories_by_label(df, ["cat"], "y").collect()}
+    assert found == {
+        ("Yes", "cat", "a"): 1, ("No", "cat", "b"): 2, ("Yes", "cat", "b"): 1, (None, "cat", "c"): 1,
+        ("Yes", "y", "Yes"): 2, ("No", "y", "No"): 3,
+    }
+
+
 def test_dropping_copies_needs_no_sort(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (2, None)], "id int, v string")
     out = clean.drop_copies(df)
